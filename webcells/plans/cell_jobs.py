@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from webcells.operators import cells as C
 from webcells.operators.users import decode_rows, encode_rows
+from webcells.plans.sql_fragments import int32 as _i32
+from webcells.plans.sql_fragments import int32_bytes as _i32b
+from webcells.plans.sql_fragments import utf8 as _utf8
 from webcells.plans.storage import JobRun
 from webcells.sources.tables import cell_mutations, cellstore, webtable
 
@@ -173,3 +176,110 @@ def decode_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed user rows encoded back into binary cells."""
     return encode_rows(decode_values(spark, tables_dir), USER_TABLE)
+
+
+# Reference SQL (DuckDB) over the stored tables, one statement per job.
+
+_CELL = "table_name, row_key, family, qualifier"
+_NEWEST = (f"SELECT {_CELL}, max(ts) AS ts, arg_max(value, ts) AS value "
+           f"FROM {{src}} GROUP BY {_CELL}")
+_VERSIONS = f"SELECT DISTINCT {_CELL}, ts, value FROM cellstore"
+_TOP_VERSIONS = (f"SELECT {_CELL}, ts, value FROM (SELECT *, dense_rank() OVER "
+                 f"(PARTITION BY {_CELL} ORDER BY ts DESC) AS r FROM ({{src}})) WHERE r <= {{limit}}")
+
+SCAN_NEWEST_CELLS_SQL = _NEWEST.format(src="cellstore")
+
+GET_ROW_SQL = _NEWEST.format(
+    src="(SELECT * FROM cellstore WHERE table_name = 'crm:user' AND row_key = '1000'::BLOB)")
+
+GET_ROWS_BATCH_SQL = _NEWEST.format(
+    src="(SELECT * FROM cellstore WHERE (table_name, row_key) IN "
+        "(SELECT (table_name, row_key) FROM cell_mutations))")
+
+FILTER_ROWS_BY_KEY_SQL = _NEWEST.format(
+    src="(SELECT * FROM cellstore WHERE table_name = 'crm:user' AND row_key > '1000'::BLOB)")
+
+FILTER_BY_FAMILY_SQL = _NEWEST.format(
+    src="(SELECT * FROM cellstore WHERE regexp_matches(family, '^info'))")
+
+GET_VERSIONS_SQL = _TOP_VERSIONS.format(
+    src=f"{_VERSIONS} WHERE (table_name, row_key) IN (SELECT (table_name, row_key) FROM cell_mutations)",
+    limit=3)
+
+SCAN_CELL_VERSIONS_SQL = _TOP_VERSIONS.format(src=_VERSIONS, limit=3)
+
+RETAIN_VERSIONS_SQL = (
+    f"SELECT {_CELL}, ts, value FROM (SELECT *, dense_rank() OVER (PARTITION BY {_CELL} "
+    f"ORDER BY ts DESC) AS r FROM ({_VERSIONS})) "
+    "WHERE r <= CASE WHEN family = 'hist' THEN 5 ELSE 1 END"
+)
+
+_PUTS = f"SELECT DISTINCT {_CELL}, ts, value FROM cell_mutations WHERE op = 'put'"
+
+PUT_CELLS_UPSERT_SQL = f"""
+SELECT {_CELL}, ts, arg_max(value, (src, value)) AS value FROM (
+  SELECT {_CELL}, ts, value, 0 AS src FROM cellstore
+  UNION ALL SELECT {_CELL}, ts, value, 1 AS src FROM ({_PUTS}))
+GROUP BY {_CELL}, ts"""
+
+DELETE_ROWS_SQL = f"""
+SELECT DISTINCT {_CELL}, ts, value FROM cellstore
+WHERE (table_name, row_key) NOT IN
+  (SELECT (table_name, row_key) FROM cell_mutations WHERE op = 'delete')"""
+
+APPLY_MUTATION_BATCH_SQL = f"""
+WITH muts AS (SELECT DISTINCT * FROM cell_mutations),
+last_delete AS (
+  SELECT table_name, row_key, max(mutation_id) AS del_id FROM muts WHERE op = 'delete'
+  GROUP BY table_name, row_key),
+survivors AS (
+  SELECT {_CELL}, ts, value, -1 AS mut_at FROM cellstore c
+  WHERE NOT EXISTS (SELECT 1 FROM last_delete d
+                    WHERE d.table_name = c.table_name AND d.row_key = c.row_key)
+  UNION ALL
+  SELECT m.table_name, m.row_key, m.family, m.qualifier, m.ts, m.value, m.mutation_id AS mut_at
+  FROM muts m LEFT JOIN last_delete d ON d.table_name = m.table_name AND d.row_key = m.row_key
+  WHERE m.op = 'put' AND (d.del_id IS NULL OR m.mutation_id > d.del_id))
+SELECT {_CELL}, ts, arg_max(value, mut_at) AS value FROM survivors GROUP BY {_CELL}, ts"""
+
+TAG_ROWS_SQL = f"""
+SELECT {_CELL}, ts, arg_max(value, src) AS value FROM (
+  SELECT DISTINCT {_CELL}, ts, value, 0 AS src FROM cellstore WHERE table_name = 'crm:user'
+  UNION ALL
+  SELECT DISTINCT table_name, row_key, 't', 'tag', 1790812800000, 'p'::BLOB, 1
+  FROM cellstore WHERE table_name = 'crm:user')
+GROUP BY {_CELL}, ts"""
+
+PRESPLIT_BULK_LOAD_SQL = f"""
+SELECT ((row_key >= '1000'::BLOB)::INT + (row_key >= '2000'::BLOB)::INT
+        + (row_key >= '3000'::BLOB)::INT)::INTEGER AS region, {_CELL}, ts, value
+FROM (SELECT DISTINCT {_CELL}, ts, value FROM cellstore WHERE table_name = 'crm:user')"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT table_name, count(DISTINCT row_key)::BIGINT AS n_rows FROM cellstore GROUP BY table_name
+UNION ALL SELECT 'webtable', count(DISTINCT row_key)::BIGINT FROM webtable HAVING count(*) > 0"""
+
+_USER_PIVOT = f"""
+WITH newest AS ({_NEWEST.format(src="(SELECT * FROM cellstore WHERE table_name = 'crm:user')")}),
+raw AS (
+  SELECT row_key,
+    max(value) FILTER (WHERE family = 'info' AND qualifier = 'name') AS name,
+    max(value) FILTER (WHERE family = 'info' AND qualifier = 'city') AS city,
+    max(value) FILTER (WHERE family = 'info' AND qualifier = 'email') AS email,
+    max(value) FILTER (WHERE family = 'stat' AND qualifier = 'age') AS age,
+    max(value) FILTER (WHERE family = 'stat' AND qualifier = 'income') AS income
+  FROM newest GROUP BY row_key),
+users AS (
+  SELECT row_key, {_utf8('name')} AS name, {_utf8('city')} AS city, {_utf8('email')} AS email,
+         {_i32('age')} AS age, {_i32('income')} AS income FROM raw)"""
+
+DECODE_VALUES_SQL = _USER_PIVOT + " SELECT * FROM users"
+
+ENCODE_VALUES_SQL = _USER_PIVOT + """
+SELECT 'crm:user' AS table_name, row_key, family, qualifier, value FROM (
+  SELECT row_key, 'info' AS family, 'name' AS qualifier, encode(name) AS value FROM users
+  UNION ALL SELECT row_key, 'info', 'city', encode(city) FROM users
+  UNION ALL SELECT row_key, 'info', 'email', encode(email) FROM users
+  UNION ALL SELECT row_key, 'stat', 'age', """ + _i32b("age") + """ FROM users
+  UNION ALL SELECT row_key, 'stat', 'income', """ + _i32b("income") + """ FROM users)
+WHERE value IS NOT NULL"""

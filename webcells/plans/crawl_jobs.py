@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from webcells.operators import cells as C
 from webcells.operators import crawl as W
+from webcells.plans.sql_fragments import float32 as _f32
+from webcells.plans.sql_fragments import int32 as _i32
+from webcells.plans.sql_fragments import utf8 as _utf8
 from webcells.plans.storage import JobRun
 from webcells.sources.tables import webtable
 
 HUB_KEY = "example.quillhaven.bbs:https/"
+# The page-key URL form, spelled for DuckDB's regular expressions.
+URL_PATTERN_SQL = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/]+)/(.*)$"
 EXTRACTED_COLUMNS = [("f", "bas"), ("f", "st"), ("p", "t")]
 
 
@@ -82,3 +87,99 @@ def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages per newest status code, a crawl health report (null: no readable status)."""
     _, pages = crawl_state(spark, tables_dir)
     return pages.groupBy("status").agg(F.count(F.lit(1)).alias("n_pages"))
+
+
+# Reference SQL (DuckDB) over the stored tables, one statement per job.
+
+NEWEST_CRAWL_CELLS_CTE = """newest AS (
+  SELECT row_key, family, qualifier, max(ts) AS ts, arg_max(value, ts) AS value
+  FROM webtable GROUP BY row_key, family, qualifier)"""
+
+PAGES_CTE = NEWEST_CRAWL_CELLS_CTE + f""",
+raw_pages AS (
+  SELECT row_key,
+    max(value) FILTER (WHERE family = 'f' AND qualifier = 'bas') AS url_b,
+    max(value) FILTER (WHERE family = 'f' AND qualifier = 'st') AS st_b,
+    max(value) FILTER (WHERE family = 'p' AND qualifier = 't') AS title_b,
+    max(value) FILTER (WHERE family = 's' AND qualifier = 's') AS score_b,
+    count(*) FILTER (WHERE family = 'il') AS in_degree,
+    count(*) FILTER (WHERE family = 'ol') AS out_degree,
+    arg_min(value, qualifier) FILTER (WHERE family = 'il' AND octet_length(value) > 0) AS first_anchor
+  FROM newest GROUP BY row_key),
+pages AS (
+  SELECT row_key, {_utf8('url_b')} AS url, {_i32('st_b')} AS status, {_utf8('title_b')} AS title,
+         {_f32('score_b')} AS score, in_degree::BIGINT AS in_degree, out_degree::BIGINT AS out_degree,
+         first_anchor
+  FROM raw_pages),
+fetched AS (SELECT * FROM pages WHERE status = 2)"""
+
+SCAN_CRAWL_NEWEST_SQL = f"WITH {NEWEST_CRAWL_CELLS_CTE} SELECT row_key, family, qualifier, ts, value FROM newest"
+
+GET_PAGE_ROW_SQL = (
+    f"WITH {NEWEST_CRAWL_CELLS_CTE} SELECT row_key, family, qualifier, ts, value FROM newest "
+    f"WHERE row_key = '{HUB_KEY}'"
+)
+
+SELECT_COLUMNS_SQL = (
+    f"WITH {NEWEST_CRAWL_CELLS_CTE} SELECT row_key, family, qualifier, ts, value FROM newest "
+    "WHERE family IN ('il', 'ol') OR (family = 'f' AND qualifier IN ('bas', 'st')) "
+    "OR (family = 'p' AND qualifier = 't')"
+)
+
+FILTER_ROWS_BY_VALUE_SQL = (
+    f"WITH {NEWEST_CRAWL_CELLS_CTE} SELECT row_key, family, qualifier, ts, value FROM newest "
+    "WHERE row_key IN (SELECT row_key FROM newest WHERE family = 'f' AND qualifier = 'st' "
+    "AND value = '\\x00\\x00\\x00\\x02'::BLOB)"
+)
+
+LINK_EDGES_SQL = f"""WITH {PAGES_CTE}
+SELECT f.url AS src, n.qualifier AS dst
+FROM newest n JOIN fetched f ON n.row_key = f.row_key
+WHERE n.family = 'ol' AND f.url IS NOT NULL"""
+
+LINK_DEGREES_SQL = f"WITH {PAGES_CTE} SELECT row_key, url, in_degree, out_degree FROM pages"
+
+URL_ROW_KEYS_SQL = f"""WITH {PAGES_CTE},
+parts AS (
+  SELECT row_key, url, regexp_extract(url, '{URL_PATTERN_SQL}', 1) AS scheme,
+         regexp_extract(url, '{URL_PATTERN_SQL}', 2) AS host,
+         regexp_extract(url, '{URL_PATTERN_SQL}', 3) AS rest,
+         regexp_full_match(url, '{URL_PATTERN_SQL}') AS ok
+  FROM pages WHERE url IS NOT NULL),
+keyed AS (
+  SELECT row_key, url,
+         CASE WHEN ok THEN array_to_string(list_reverse(string_split(host, '.')), '.')
+                           || ':' || scheme || '/' || rest END AS derived_key
+  FROM parts)
+SELECT row_key, url, derived_key, coalesce(derived_key = row_key, false) AS key_matches FROM keyed"""
+
+EXTRACT_FETCHED_PAGES_SQL = f"""WITH {PAGES_CTE},
+links AS (
+  SELECT row_key, family, map_from_entries(list((qualifier, {_utf8('value')}))) AS m
+  FROM newest WHERE family IN ('il', 'ol') GROUP BY row_key, family)
+SELECT f.row_key, f.url, f.status, f.title,
+       coalesce(i.m, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS inlinks,
+       coalesce(o.m, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS outlinks,
+       f.in_degree, f.out_degree
+FROM fetched f
+LEFT JOIN links i ON i.row_key = f.row_key AND i.family = 'il'
+LEFT JOIN links o ON o.row_key = f.row_key AND o.family = 'ol'"""
+
+CRAWL_TO_ROWS_SQL = f"""WITH {PAGES_CTE},
+links AS (
+  SELECT row_key, family, map_from_entries(list((qualifier, {_utf8('value')}))) AS m
+  FROM newest WHERE family IN ('il', 'ol') GROUP BY row_key, family)
+SELECT p.row_key, p.url, p.status, p.title, p.score, i.m AS inlinks, o.m AS outlinks
+FROM pages p
+LEFT JOIN links i ON i.row_key = p.row_key AND i.family = 'il'
+LEFT JOIN links o ON o.row_key = p.row_key AND o.family = 'ol'"""
+
+FETCHED_PAGES_AS_CELLS_SQL = f"""WITH {PAGES_CTE}
+SELECT n.row_key, n.family, n.qualifier, n.value
+FROM newest n JOIN fetched f ON n.row_key = f.row_key
+WHERE n.family IN ('il', 'ol') OR (n.family = 'f' AND n.qualifier IN ('bas', 'st'))
+   OR (n.family = 'p' AND n.qualifier = 't')
+UNION ALL SELECT row_key, 'ilink', 'count', encode(in_degree::VARCHAR) FROM fetched
+UNION ALL SELECT row_key, 'olink', 'count', encode(out_degree::VARCHAR) FROM fetched"""
+
+CRAWL_STATUS_COUNTS_SQL = f"WITH {PAGES_CTE} SELECT status, count(*) AS n_pages FROM pages GROUP BY status"

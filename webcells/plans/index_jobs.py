@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from webcells.operators import crawl as W
 from webcells.operators import graph as G
 from webcells.operators import index as X
-from webcells.plans.crawl_jobs import crawl_state
+from webcells.plans.crawl_jobs import PAGES_CTE, crawl_state
+from webcells.plans.sql_fragments import utf8 as _utf8
 from webcells.plans.storage import JobRun
 from webcells.sources.tables import search_log
 
@@ -251,3 +252,104 @@ def rank_table_as_cells(spark: SparkSession, tables_dir: str, run: JobRun | None
         "row_key", F.lit("info").alias("family"), "c.qualifier", "c.value"
     ))
     return table
+
+
+# Reference SQL (DuckDB) over the stored tables, one statement per job.
+
+_GRAPH_CTE = PAGES_CTE + """,
+links AS (
+  SELECT n.row_key, f.url, f.out_degree, n.qualifier AS dst
+  FROM newest n JOIN fetched f ON n.row_key = f.row_key WHERE n.family = 'ol'),
+seed_msgs AS (
+  SELECT dst AS url, 10.0::DOUBLE / out_degree AS share FROM links
+  UNION ALL SELECT url, 0.0::DOUBLE FROM fetched WHERE out_degree = 0 AND url IS NOT NULL),
+r0 AS (SELECT url, sum(share) * 0.85::DOUBLE + 0.15::DOUBLE AS rank FROM seed_msgs GROUP BY url),
+adj AS (SELECT url, count(*) AS n FROM links WHERE url IS NOT NULL GROUP BY url),
+edges AS (SELECT url AS src, dst FROM links WHERE url IS NOT NULL)"""
+
+_KEYWORDS_CTE = f"""kw AS (
+  SELECT url, max(coalesce({_utf8('first_anchor')}, '')
+                  || CASE WHEN title IS NOT NULL THEN chr(9) || title ELSE '' END) AS keyword
+  FROM fetched WHERE url IS NOT NULL AND in_degree > 0 GROUP BY url)"""
+
+
+def _steps_cte(k: int, damped: bool = True) -> str:
+    """Unrolled rank steps ``r1`` .. ``rk`` as CTEs, each reading the one before."""
+    parts = []
+    receive = "sum(share) * 0.85::DOUBLE + 0.15::DOUBLE" if damped else "sum(share)"
+    for i in range(1, k + 1):
+        p = f"r{i - 1}"
+        parts.append(f"""nodes{i} AS (
+  SELECT coalesce(r.url, a.url) AS url, r.rank, a.n FROM {p} r FULL JOIN adj a ON r.url = a.url),
+msgs{i} AS (
+  SELECT e.dst AS url, r.rank / a.n AS share
+  FROM edges e JOIN {p} r ON e.src = r.url JOIN adj a ON a.url = e.src
+  UNION ALL SELECT url, 0.0::DOUBLE FROM nodes{i} WHERE rank IS NULL OR n IS NULL),
+recv{i} AS (SELECT url, {receive} AS rank FROM msgs{i} GROUP BY url),
+r{i} AS (
+  SELECT coalesce(s.url, r.url) AS url, coalesce(s.rank, r.rank) AS rank
+  FROM recv{i} s FULL JOIN {p} r ON s.url = r.url)""")
+    return ",\n".join(parts)
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(c for c in ctes if c)
+
+
+SEED_PAGE_RANKS_SQL = _with(_GRAPH_CTE) + "\nSELECT url, rank FROM r0"
+
+SEED_PAGE_RANKS_TRIMMED_SQL = _with(_GRAPH_CTE) + """
+SELECT url, sum(share) * 0.85::DOUBLE + 0.15::DOUBLE AS rank FROM (
+  SELECT regexp_replace(dst, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS url,
+         10.0::DOUBLE / out_degree AS share FROM links
+  UNION ALL SELECT url, 0.0::DOUBLE FROM fetched WHERE out_degree = 0 AND url IS NOT NULL)
+GROUP BY url"""
+
+WRITE_OUTLINK_LISTS_SQL = _with(_GRAPH_CTE) + "\nSELECT src AS url, list_sort(list(dst)) AS outlinks FROM edges GROUP BY src"
+
+RANK_STEP_DAMPED_SQL = _with(_GRAPH_CTE, _steps_cte(1)) + "\nSELECT url, rank FROM r1"
+
+RANK_STEP_UNDAMPED_SQL = _with(_GRAPH_CTE, _steps_cte(1, damped=False)) + "\nSELECT url, rank FROM r1"
+
+PAGERANK_ITERATED_SQL = _with(_GRAPH_CTE, _steps_cte(DEFAULT_STEPS)) + f"\nSELECT url, rank FROM r{DEFAULT_STEPS}"
+
+PAGERANK_UNDAMPED_ITERATED_SQL = (
+    _with(_GRAPH_CTE, _steps_cte(DEFAULT_STEPS, damped=False)) + f"\nSELECT url, rank FROM r{DEFAULT_STEPS}"
+)
+
+PAGE_KEYWORDS_SQL = _with(PAGES_CTE, _KEYWORDS_CTE) + "\nSELECT url, keyword FROM kw"
+
+KEYWORD_RANK_POSTINGS_SQL = _with(_GRAPH_CTE, _KEYWORDS_CTE) + """
+SELECT k.keyword, k.url, r.rank FROM kw k JOIN r0 r ON k.url = r.url WHERE length(k.keyword) > 0"""
+
+_INDEX_CTE = _with(_GRAPH_CTE, _steps_cte(DEFAULT_STEPS), _KEYWORDS_CTE) + f""",
+postings AS (
+  SELECT k.keyword, k.url, r.rank FROM kw k JOIN r{DEFAULT_STEPS} r ON k.url = r.url
+  WHERE length(k.keyword) > 0)"""
+
+BUILD_SEARCH_INDEX_SQL = _INDEX_CTE + "\nSELECT keyword, url, rank FROM postings"
+
+KEYWORD_INDEX_SQL = _INDEX_CTE + """
+SELECT keyword, count(*)::BIGINT AS n_pages, map_from_entries(list((url, rank))) AS pages
+FROM postings GROUP BY keyword"""
+
+SEARCH_TOP_PAGES_SQL = _INDEX_CTE + f""",
+ranked AS (
+  SELECT keyword, url, rank,
+         row_number() OVER (PARTITION BY keyword ORDER BY round(rank, 9) DESC, url) AS position
+  FROM postings)
+SELECT s.query_id, r.position::INTEGER AS position, r.url, r.rank
+FROM search_log s JOIN ranked r ON s.query_text = r.keyword WHERE r.position <= {SEARCH_K}"""
+
+TOP_RANKED_PAGES_SQL = _INDEX_CTE + f"""
+SELECT (row_number() OVER (ORDER BY round(rank, 9) DESC, url))::INTEGER AS position, url, keyword, rank
+FROM postings ORDER BY round(rank, 9) DESC, url LIMIT {TOP_K}"""
+
+UNION_TAGGED_SQL = _with(_GRAPH_CTE, _KEYWORDS_CTE) + """
+SELECT 'k' AS tag, url, keyword, NULL::DOUBLE AS rank FROM kw
+UNION ALL SELECT 'p', url, NULL::VARCHAR, rank FROM r0"""
+
+RANK_TABLE_AS_CELLS_SQL = _with(_GRAPH_CTE) + """,
+lists AS (SELECT src AS url, list_sort(list(dst)) AS outlinks FROM edges GROUP BY src)
+SELECT coalesce(r.url, l.url) AS url, r.rank::VARCHAR AS rank_text, r.rank, l.outlinks
+FROM r0 r FULL JOIN lists l ON r.url = l.url"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webcells.plans.storage import JobRun
+from webcells.plans.storage import JobRun, is_directory
 from webcells.sources.tables import ZNODE_LOG_SCHEMA, table_path, znode_log
 from webcells.streaming import changes
 from webcells.streaming import feed_stream
@@ -35,6 +35,10 @@ def run_change_feed_stream(spark: SparkSession, source: str, run: JobRun,
     right when the input is complete.
     """
     reader = spark.readStream.schema(ZNODE_LOG_SCHEMA)
+    if not is_directory(spark, source):
+        # A single file is read through a glob, which lets the file source
+        # take its parent folder as the base path.
+        source = source[:-1] + "[" + source[-1] + "]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = feed_stream.change_feed_stream(reader.parquet(source), allowed_lateness)
@@ -58,3 +62,35 @@ def change_feed_stream(spark: SparkSession, tables_dir: str, run: JobRun | None
     """The change feed produced by reading the request log as a stream."""
     run = run or JobRun(spark, "change_feed_stream")
     return run_change_feed_stream(spark, table_path(tables_dir, "znode_log"), run)
+
+
+# Reference SQL (DuckDB) over the stored tables, one statement per job.
+
+_REQUESTS = """
+WITH requests AS (SELECT DISTINCT ON (path, seq) path, seq, op, value FROM znode_log),
+ordered AS (
+  SELECT *, lag(op) OVER (PARTITION BY path ORDER BY seq) AS prev_op FROM requests)"""
+
+CHANGE_FEED_SQL = _REQUESTS + """,
+own AS (
+  SELECT path, seq,
+         CASE WHEN op = 'put' AND coalesce(prev_op, '') <> 'put' THEN 'created'
+              WHEN op = 'put' THEN 'changed'
+              WHEN prev_op = 'put' THEN 'deleted' END AS event
+  FROM ordered)
+SELECT path, seq, event FROM own WHERE event IS NOT NULL
+UNION ALL
+SELECT CASE WHEN regexp_extract(path, '^(.*)/[^/]*$', 1) = '' THEN '/'
+            ELSE regexp_extract(path, '^(.*)/[^/]*$', 1) END, seq, 'children_changed'
+FROM own WHERE event IN ('created', 'deleted')"""
+
+NODE_STATE_SNAPSHOT_SQL = _REQUESTS + """,
+last AS (
+  SELECT path, arg_max(op, seq) AS last_op, max(seq) FILTER (WHERE op = 'delete') AS last_delete
+  FROM requests GROUP BY path),
+since AS (
+  SELECT r.* FROM requests r JOIN last l USING (path)
+  WHERE l.last_op = 'put' AND r.op = 'put' AND (l.last_delete IS NULL OR r.seq > l.last_delete))
+SELECT path, arg_max(value, seq) AS value, min(seq) AS created_seq, max(seq) AS modified_seq,
+       (count(*) - 1)::INTEGER AS version
+FROM since GROUP BY path"""

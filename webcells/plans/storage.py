@@ -30,6 +30,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a table folder holds Spark's ``_SUCCESS`` commit marker."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

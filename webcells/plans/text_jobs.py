@@ -59,3 +59,29 @@ def rows_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(0).cast("bigint").alias("ts"),
         "value",
     )
+
+
+# Reference SQL (DuckDB) over the stored tables, one statement per job.
+
+_PARSED = r"""
+WITH split AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM roster_lines),
+parsed AS (
+  SELECT file_name, line_no,
+         CASE WHEN f[1] <> '\N' AND regexp_full_match(f[1], '[+-]?[0-9]+')
+              THEN TRY_CAST(f[1] AS INTEGER) END AS id,
+         CASE WHEN len(f) >= 2 AND f[2] <> '\N' THEN f[2] END AS name
+  FROM split)"""
+
+LOAD_DELIMITED_TABLE_SQL = _PARSED + " SELECT file_name, line_no, id, name FROM parsed"
+
+WRITE_DELIMITED_TABLE_SQL = _PARSED + r"""
+SELECT file_name, line_no,
+       CASE WHEN NOT bad THEN coalesce(id::VARCHAR, '\N') || ',' || coalesce(name, '\N') END AS line,
+       bad AS rejected
+FROM (SELECT *, coalesce(contains(name, ',') OR contains(name, chr(10)) OR contains(name, chr(13)), false)
+              AS bad FROM parsed)"""
+
+ROWS_TO_CELLS_SQL = _PARSED + """
+SELECT 'default:t_student' AS table_name, id::VARCHAR::BLOB AS row_key, 'info' AS family,
+       'name' AS qualifier, 0::BIGINT AS ts, max(encode(name)) AS value
+FROM parsed WHERE id IS NOT NULL AND name IS NOT NULL GROUP BY id"""

@@ -19,9 +19,11 @@ the whole log.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from webcells.streaming.changes import classify
 
+# The state function ships with the task, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EVENT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("seq", T.LongType()),
@@ -116,7 +122,7 @@ def drain(spark: SparkSession, checkpoint: str) -> DataFrame:
     held request in ``seq`` order from its path's stored presence.
     """
     state = spark.read.format("statestore").load(checkpoint)
-    value = F.col("value")
+    value = F.col("value.groupState")
     held = state.select(
         F.col("key.path").alias("path"),
         value.getField("present").alias("present"),
