@@ -193,6 +193,17 @@ def delete_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     return distinct_versions(cells.join(keys.select(*rows), rows, "left_anti"))
 
 
+def complete_puts(mutations: DataFrame) -> DataFrame:
+    """Put mutations that name a whole cell: family, qualifier and value present.
+
+    A put lacking any of them cannot write a cell and is not applied.
+    """
+    return mutations.where(
+        (F.col("op") == "put")
+        & F.col("family").isNotNull() & F.col("qualifier").isNotNull() & F.col("value").isNotNull()
+    )
+
+
 def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     """Apply puts and whole-row deletes in ascending ``mutation_id``.
 
@@ -215,7 +226,7 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
         .withColumn("_at", F.lit(-1).cast("bigint"))
     )
     puts = (
-        muts.where(F.col("op") == "put")
+        complete_puts(muts)
         .join(last_delete, rows, "left")
         .where(F.col("_deleted_at").isNull() | (F.col("mutation_id") > F.col("_deleted_at")))
         .select(*order, F.col("mutation_id").alias("_at"))

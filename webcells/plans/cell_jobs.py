@@ -74,8 +74,7 @@ def scan_cell_versions(spark: SparkSession, tables_dir: str, n: int = 3) -> Data
 
 def _puts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
-        cell_mutations(spark, tables_dir)
-        .where(F.col("op") == "put")
+        C.complete_puts(cell_mutations(spark, tables_dir))
         .select(*CELL_COLUMNS)
         .dropDuplicates()
     )
@@ -214,7 +213,8 @@ RETAIN_VERSIONS_SQL = (
     "WHERE r <= CASE WHEN family = 'hist' THEN 5 ELSE 1 END"
 )
 
-_PUTS = f"SELECT DISTINCT {_CELL}, ts, value FROM cell_mutations WHERE op = 'put'"
+_COMPLETE_PUT = "op = 'put' AND family IS NOT NULL AND qualifier IS NOT NULL AND value IS NOT NULL"
+_PUTS = f"SELECT DISTINCT {_CELL}, ts, value FROM cell_mutations WHERE {_COMPLETE_PUT}"
 
 PUT_CELLS_UPSERT_SQL = f"""
 SELECT {_CELL}, ts, arg_max(value, (src, value)) AS value FROM (
@@ -239,7 +239,7 @@ survivors AS (
   UNION ALL
   SELECT m.table_name, m.row_key, m.family, m.qualifier, m.ts, m.value, m.mutation_id AS mut_at
   FROM muts m LEFT JOIN last_delete d ON d.table_name = m.table_name AND d.row_key = m.row_key
-  WHERE m.op = 'put' AND (d.del_id IS NULL OR m.mutation_id > d.del_id))
+  WHERE m.{_COMPLETE_PUT} AND (d.del_id IS NULL OR m.mutation_id > d.del_id))
 SELECT {_CELL}, ts, arg_max(value, mut_at) AS value FROM survivors GROUP BY {_CELL}, ts"""
 
 TAG_ROWS_SQL = f"""
