@@ -29,11 +29,6 @@ BASE = 0.15
 INITIAL_RANK = 10.0
 
 
-def outdegrees(pages: DataFrame) -> DataFrame:
-    """``row_key``, ``url`` and ``out_degree`` of the sending pages."""
-    return pages.select("row_key", "url", "out_degree")
-
-
 def seed_messages(edges_by_row: DataFrame, senders: DataFrame,
                   initial: float = INITIAL_RANK, trim_targets: bool = False) -> DataFrame:
     """Seed messages ``(url, share)``.
@@ -81,41 +76,75 @@ def outlink_lists(edges: DataFrame) -> DataFrame:
     )
 
 
-def weighted_edges(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Edges with the sender's list length: ``src``, ``dst``, ``n``.
+def rank_graph(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Static graph of the rank steps: ``src, dst, n``.
 
-    A sender's share is ``rank / n``, divided at send time so that the
-    arithmetic is exactly that of the rank model.
+    One row per edge, carrying the sender's list length ``n``, plus one self
+    row (``dst`` null) per URL with a list. The self row lets a single join
+    with the ranks tell every case apart: a node with a rank and a list, with
+    only a rank, or with only a list.
     """
-    return edges.join(degrees.select(F.col("url").alias("src"), "n"), "src").select("src", "dst", "n")
+    with_n = edges.join(degrees.select(F.col("url").alias("src"), "n"), "src").select("src", "dst", "n")
+    selves = degrees.select(F.col("url").alias("src"), F.lit(None).cast("string").alias("dst"), "n")
+    return with_n.unionByName(selves)
 
 
-def rank_step(ranks: DataFrame, wedges: DataFrame, degrees: DataFrame,
-              damped: bool = True, damping: float = DAMPING, base: float = BASE) -> DataFrame:
-    """One synchronous rank iteration; receivers are rewritten, others kept.
+def _message(url, share, old):
+    return F.struct(url.alias("url"), share.cast("double").alias("share"), old.cast("double").alias("old"))
+
 
-    ``ranks`` is ``url, rank``; ``wedges`` is ``src, dst, n`` from
-    :func:`weighted_edges`; ``degrees`` is ``url, n`` from :func:`adjacency`.
+def step_messages(ranks: DataFrame, graph: DataFrame) -> DataFrame:
+    """All messages of one step from a single full outer join by sender.
+
+    A node with a rank and a list sends ``rank / n`` per entry; any other node
+    sends 0 to itself. Every ranked node also sends its old rank to itself,
+    so that non-receivers keep it without a second join.
     """
-    nodes = ranks.join(degrees.select("url", "n"), "url", "full")
-    shares = wedges.join(ranks.select(F.col("url").alias("src"), "rank"), "src").select(
-        F.col("dst").alias("url"), (F.col("rank") / F.col("n")).alias("share")
+    joined = ranks.select(F.col("url").alias("src"), "rank").join(graph, "src", "full")
+    has_rank = F.col("rank").isNotNull()
+    has_list = F.col("n").isNotNull()
+    is_self = F.col("dst").isNull()
+    src = F.col("src")
+    none = F.lit(None)
+    share = (
+        F.when(has_rank & has_list & ~is_self, _message(F.col("dst"), F.col("rank") / F.col("n"), none))
+        .when(has_rank & ~has_list, _message(src, F.lit(0.0), none))
+        .when(~has_rank & is_self, _message(src, F.lit(0.0), none))
     )
-    zeros = nodes.where(F.col("rank").isNull() | F.col("n").isNull()).select(
-        "url", F.lit(0.0).alias("share")
+    old = F.when(has_rank & is_self, _message(src, none, F.col("rank")))
+    return joined.select(F.explode(F.array(share, old)).alias("m")).where(F.col("m").isNotNull()).select("m.*")
+
+
+def rank_step_with_change(ranks: DataFrame, graph: DataFrame, damped: bool = True,
+                          damping: float = DAMPING, base: float = BASE) -> DataFrame:
+    """One synchronous rank iteration with each URL's absolute ``change``.
+
+    Receivers get ``sum * damping + base`` (or the plain sum, undamped); nodes
+    that receive nothing keep their rank; a URL ranked for the first time
+    changes by its full rank. One aggregation keyed by URL, combined map-side.
+    """
+    total = F.sum("share")
+    received = total * F.lit(damping) + F.lit(base) if damped else total
+    agg = step_messages(ranks, graph).groupBy("url").agg(
+        received.alias("_new"), F.count("share").alias("_n"), F.max("old").alias("_old")
     )
-    messages = shares.unionByName(zeros)
-    if damped:
-        received = damped_sum(messages, damping, base)
-    else:
-        received = messages.groupBy("url").agg(F.sum("share").alias("rank"))
-    return (
-        received.withColumnRenamed("rank", "_new")
-        .join(ranks, "url", "full")
-        .select("url", F.coalesce("_new", "rank").alias("rank"))
+    rank = F.when(F.col("_n") > 0, F.col("_new")).otherwise(F.col("_old"))
+    return agg.select(
+        "url",
+        rank.alias("rank"),
+        F.abs(rank - F.coalesce("_old", F.lit(0.0))).alias("change"),
     )
 
 
+def rank_step(ranks: DataFrame, graph: DataFrame, damped: bool = True,
+              damping: float = DAMPING, base: float = BASE) -> DataFrame:
+    """One synchronous rank iteration; receivers are rewritten, others kept.
+
+    ``ranks`` is ``url, rank``; ``graph`` comes from :func:`rank_graph`.
+    """
+    return rank_step_with_change(ranks, graph, damped, damping, base).select("url", "rank")
+
+
 def max_change(before: DataFrame, after: DataFrame) -> DataFrame:
     """Largest absolute rank change over the union of URLs; a new URL counts fully."""
     return (

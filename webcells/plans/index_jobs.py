@@ -16,7 +16,8 @@ its last completed step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from webcells.operators import crawl as W
@@ -68,20 +69,45 @@ class RankRun:
     def seed(self) -> DataFrame:
         return self.run.stage("ranks-0", lambda: seed_from(self.links, self.pages))
 
-    def graph(self) -> tuple[DataFrame, DataFrame]:
-        """Pooled out-degree per URL and weighted edges, staged once per run.
+    def graph(self) -> DataFrame:
+        """The static rank graph (edges with list lengths, plus self rows).
 
-        Edges are written clustered by sender, the join key of every step.
+        Committed once for restarts, then hash-partitioned by sender into the
+        session's shuffle partitions and kept in memory and on disk. Every
+        step joins it with the ranks on that key, so a step shuffles only
+        rank-sized data and never the edges. A lost block is rebuilt from the
+        committed stage.
         """
         if self._graph is None:
             edges = edges_from(self.links)
-            degrees = self.run.stage("degrees", lambda: G.adjacency(edges))
-            wedges = self.run.stage(
-                "edges", lambda: G.weighted_edges(edges, degrees).repartition("src").sortWithinPartitions("src")
-            )
-            self._graph = (degrees, wedges)
+            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            graph = self.run.stage("graph", lambda: G.rank_graph(edges, G.adjacency(edges)))
+            self._graph = graph.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
         return self._graph
 
+    def close(self) -> None:
+        """Release the in-memory graph; committed stages stay."""
+        if self._graph is not None:
+            self._graph.unpersist()
+            self._graph = None
+
+    def step_observed(self, k: int, previous: DataFrame) -> tuple[DataFrame, float | None]:
+        """Damped step ``k`` from ``previous`` and its largest rank change.
+
+        The change is gathered by ``observe`` while the step is written, so a
+        step costs one job. A step committed by an earlier run is read and its
+        change recomputed from the two stored rank tables.
+        """
+        name = f"ranks-{k}"
+        if self.run.done(name):
+            after = self.run.read(name)
+            return after, G.max_change(previous, after).collect()[0]["delta"]
+        observation = Observation(f"{self.run.run_id}-{name}")
+        stepped = G.rank_step_with_change(previous, self.graph()).observe(
+            observation, F.max("change").alias("delta"))
+        after = self.run.stage(name, lambda: stepped.select("url", "rank"))
+        return after, observation.get["delta"]
+
     def step(self, k: int, damped: bool = True) -> DataFrame:
         """Ranks after ``k`` steps; each step reads the committed previous one."""
         if k == 0:
@@ -91,14 +117,20 @@ class RankRun:
         if self.run.done(name):
             return self.run.read(name)
         previous = self.step(k - 1, damped)
-        degrees, wedges = self.graph()
-        return self.run.stage(name, lambda: G.rank_step(previous, wedges, degrees, damped=damped))
+        return self.run.stage(name, lambda: G.rank_step(previous, self.graph(), damped=damped))
 
 
 def _rank_run(spark: SparkSession, tables_dir: str, job: str, run: JobRun | None) -> RankRun:
     return RankRun(spark, tables_dir, run or JobRun(spark, job))
 
 
+def _stepped(rr: RankRun, steps: int, damped: bool) -> DataFrame:
+    try:
+        return rr.step(steps, damped=damped)
+    finally:
+        rr.close()
+
+
 def seed_page_ranks(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """First damped rank pass from rank 10, written as the rank table."""
     return _rank_run(spark, tables_dir, "seed_page_ranks", run).seed()
@@ -118,24 +150,24 @@ def write_outlink_lists(spark: SparkSession, tables_dir: str, run: JobRun | None
 
 def rank_step_damped(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """Seed ranks followed by one damped step."""
-    return _rank_run(spark, tables_dir, "rank_step_damped", run).step(1, damped=True)
+    return _stepped(_rank_run(spark, tables_dir, "rank_step_damped", run), 1, True)
 
 
 def rank_step_undamped(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """Seed ranks followed by one undamped step."""
-    return _rank_run(spark, tables_dir, "rank_step_undamped", run).step(1, damped=False)
+    return _stepped(_rank_run(spark, tables_dir, "rank_step_undamped", run), 1, False)
 
 
 def pagerank_iterated(spark: SparkSession, tables_dir: str, steps: int = DEFAULT_STEPS,
                       run: JobRun | None = None) -> DataFrame:
     """Seed ranks, then ``steps`` damped steps, persisted after every step."""
-    return _rank_run(spark, tables_dir, "pagerank_iterated", run).step(steps, damped=True)
+    return _stepped(_rank_run(spark, tables_dir, "pagerank_iterated", run), steps, True)
 
 
 def pagerank_undamped_iterated(spark: SparkSession, tables_dir: str, steps: int = DEFAULT_STEPS,
                                run: JobRun | None = None) -> DataFrame:
     """Seed ranks, then ``steps`` undamped steps, persisted after every step."""
-    return _rank_run(spark, tables_dir, "pagerank_undamped_iterated", run).step(steps, damped=False)
+    return _stepped(_rank_run(spark, tables_dir, "pagerank_undamped_iterated", run), steps, False)
 
 
 def pagerank_converged(spark: SparkSession, tables_dir: str, tol: float = TOLERANCE,
@@ -148,13 +180,14 @@ def pagerank_converged(spark: SparkSession, tables_dir: str, tol: float = TOLERA
     rr = _rank_run(spark, tables_dir, "pagerank_converged", run)
     before = rr.step(0)
     steps = 0
-    for k in range(1, max_steps + 1):
-        after = rr.step(k)
-        steps = k
-        delta = G.max_change(before, after).collect()[0]["delta"]
-        before = after
-        if delta is None or delta <= tol:
-            break
+    try:
+        for k in range(1, max_steps + 1):
+            before, delta = rr.step_observed(k, before)
+            steps = k
+            if delta is None or delta <= tol:
+                break
+    finally:
+        rr.close()
     return before.select("url", "rank", F.lit(steps).cast("int").alias("steps"))
 
 
@@ -187,7 +220,7 @@ def build_search_index(spark: SparkSession, tables_dir: str, steps: int = DEFAUL
     """
     rr = _rank_run(spark, tables_dir, "build_search_index", run)
     rr.run.stage("fetched", lambda: W.extract_fetched(rr.newest, rr.pages))
-    ranks = rr.step(steps)
+    ranks = _stepped(rr, steps, True)
     keywords = rr.run.stage("keywords", lambda: keywords_from(rr.pages))
     posts = rr.run.stage("postings", lambda: X.postings(keywords, ranks))
     rr.run.stage("result", lambda: X.postings_as_cells(posts).drop("rank"))
@@ -198,7 +231,7 @@ def index_postings(spark: SparkSession, tables_dir: str, job: str, run: JobRun |
     """Postings after the seed and three damped steps (the indexer's ranks)."""
     rr = _rank_run(spark, tables_dir, job, run)
     keywords = rr.run.stage("keywords", lambda: keywords_from(rr.pages))
-    return rr.run.stage("postings", lambda: X.postings(keywords, rr.step(DEFAULT_STEPS)))
+    return rr.run.stage("postings", lambda: X.postings(keywords, _stepped(rr, DEFAULT_STEPS, True)))
 
 
 def keyword_index(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:

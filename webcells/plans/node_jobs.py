@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webcells.plans.storage import JobRun, is_directory
+from webcells.plans.storage import JobRun, is_directory, path_exists
 from webcells.sources.tables import ZNODE_LOG_SCHEMA, table_path, znode_log
 from webcells.streaming import changes
 from webcells.streaming import feed_stream
@@ -35,7 +35,7 @@ def run_change_feed_stream(spark: SparkSession, source: str, run: JobRun,
     right when the input is complete.
     """
     reader = spark.readStream.schema(ZNODE_LOG_SCHEMA)
-    if not is_directory(spark, source):
+    if path_exists(spark, source) and not is_directory(spark, source):
         # A single file is read through a glob, which lets the file source
         # take its parent folder as the base path.
         source = source[:-1] + "[" + source[-1] + "]"
