@@ -145,3 +145,16 @@ def test_utf8_repair_and_java_trim(spark):
 def test_url_row_key(spark, url, key):
     got = spark.createDataFrame([(url,)], "u string").select(url_row_key(F.col("u")).alias("k")).first().k
     assert got == key
+
+
+def test_cells_to_rows_and_back(spark):
+    cells = _cells(spark, [(b"r1", "info", "name", 1, b"ann"), (b"r1", "info", "name", 2, b"anne"),
+                           (b"r1", "il", "http://x/", 1, b"hi"), (b"r2", "info", "age", 1, b"\x00\x00\x00\x07")])
+    rows = C.cells_to_rows(cells, {"name": ("info", "name"), "age": ("info", "age")}, {"links": "il"})
+    got = {bytes(r.row_key): (r.name and bytes(r.name), r.age and bytes(r.age), r.links and
+                              {k: bytes(v) for k, v in r.links.items()}) for r in rows.collect()}
+    assert got == {b"r1": (b"anne", None, {"http://x/": b"hi"}), b"r2": (None, b"\x00\x00\x00\x07", None)}
+    back = C.rows_to_cells(rows, "row_key", {"name": ("info", "name"), "age": ("info", "age")},
+                           {"links": "il"}, ts=2, table_name=T)
+    expected = C.newest_cells(cells).withColumn("ts", F.lit(2).cast("bigint"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.select(*back.columns).collect()))

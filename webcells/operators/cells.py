@@ -321,3 +321,64 @@ def approx_count_rows(tables: DataFrame, rsd: float = 0.005) -> DataFrame:
 def rows_as_key_bytes(df: DataFrame, table_name: str) -> DataFrame:
     """Name a keyed table for :func:`count_rows`: ``table_name`` plus binary ``row_key``."""
     return df.select(F.lit(table_name).alias("table_name"), F.col("row_key").cast("binary").alias("row_key"))
+
+
+def cells_to_rows(cells: DataFrame, columns: Mapping[str, tuple[str, str]] = {},
+                  families: Mapping[str, str] = {}) -> DataFrame:
+    """One wide row per row key from the newest cells.
+
+    ``columns`` maps an output column to a ``(family, qualifier)`` cell, read
+    as raw bytes (null when missing); ``families`` maps an output column to a
+    family gathered as a ``qualifier -> value`` map (null when the row has
+    none). Scalar columns are partial aggregates; each map is built only for
+    the families asked for.
+    """
+    newest = newest_cells(cells)
+    rows = row_columns(cells)
+    scalars = [
+        F.max(F.when((F.col("family") == fam) & (F.col("qualifier") == qual), F.col("value"))).alias(name)
+        for name, (fam, qual) in columns.items()
+    ]
+    maps = [
+        F.map_from_entries(F.collect_list(
+            F.when(F.col("family") == fam, F.struct("qualifier", "value")))).alias(name)
+        for name, fam in families.items()
+    ]
+    out = newest.groupBy(*rows).agg(*(scalars + maps or [F.count(F.lit(1)).alias("_cells")]))
+    for name in families:
+        out = out.withColumn(name, F.when(F.size(name) > 0, F.col(name)))
+    return out.drop("_cells") if not (scalars or maps) else out
+
+
+def _entry_cell(family: str):
+    def cell(entry: Column) -> Column:
+        return F.struct(F.lit(family).alias("family"), entry["key"].alias("qualifier"),
+                        entry["value"].cast("binary").alias("value"))
+    return cell
+
+
+def rows_to_cells(df: DataFrame, key: str, columns: Mapping[str, tuple[str, str]] = {},
+                  families: Mapping[str, str] = {}, ts: int | Column = 0,
+                  table_name: str | None = None) -> DataFrame:
+    """Flatten wide rows into cells: scalar columns by ``unpivot``-style
+    explosion, map columns entry by entry. A null value gives no cell.
+
+    Values are cast to binary; text becomes UTF-8 bytes.
+    """
+    parts = []
+    for name, (fam, qual) in columns.items():
+        parts.append(F.array(F.struct(F.lit(fam).alias("family"), F.lit(qual).alias("qualifier"),
+                                      F.col(name).cast("binary").alias("value"))))
+    for name, fam in families.items():
+        entries = F.map_entries(F.coalesce(F.col(name), F.create_map().cast(df.schema[name].dataType)))
+        parts.append(F.transform(entries, _entry_cell(fam)))
+    stamp = ts if isinstance(ts, Column) else F.lit(ts)
+    cells = (
+        df.select(F.col(key).alias("row_key"), F.explode(F.concat(*parts)).alias("c"))
+        .where(F.col("c.value").isNotNull())
+        .select("row_key", F.col("c.family").alias("family"), F.col("c.qualifier").alias("qualifier"),
+                stamp.cast("bigint").alias("ts"), F.col("c.value").alias("value"))
+    )
+    if table_name is not None:
+        cells = cells.select(F.lit(table_name).alias("table_name"), "*")
+    return cells

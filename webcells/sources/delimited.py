@@ -49,8 +49,12 @@ def parse_lines(lines: DataFrame, schema: T.StructType, sep: str = ",",
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Read text files as a typed table, one row per line."""
-    return parse_lines(spark.read.text(path).withColumnRenamed("value", "line"), schema, sep)
+    """Read text files as a typed table, one row per ``\\n``-terminated line.
+
+    Only ``\\n`` ends a line; a ``\\r`` before it stays part of the last field.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return parse_lines(lines, schema, sep)
 
 
 def _regex_literal(sep: str) -> str:
@@ -81,7 +85,7 @@ def format_lines(rows: DataFrame, columns: Sequence[str], sep: str = ",",
 def write_delimited(formatted: DataFrame, path: str, quarantine_path: str,
                     rejected_columns: Sequence[str]) -> None:
     """Write accepted lines as text files; keep rejected rows apart as Parquet."""
-    formatted.where(~F.col("rejected")).select("line").write.mode("overwrite").text(path)
+    formatted.where(~F.col("rejected")).select("line").write.mode("overwrite").option("lineSep", "\n").text(path)
     formatted.where(F.col("rejected")).select(*rejected_columns).write.mode("overwrite").parquet(
         quarantine_path
     )
