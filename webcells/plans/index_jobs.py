@@ -20,13 +20,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from webcells.operators import cells as C
 from webcells.operators import crawl as W
 from webcells.operators import graph as G
 from webcells.operators import index as X
 from webcells.plans.crawl_jobs import PAGES_CTE, crawl_state
 from webcells.plans.sql_fragments import utf8 as _utf8
 from webcells.plans.storage import JobRun
-from webcells.sources.tables import search_log
+from webcells.sources.tables import search_log, webtable
 
 DEFAULT_STEPS = 3
 TOLERANCE = 1e-6
@@ -61,8 +62,10 @@ class RankRun:
     def __init__(self, spark: SparkSession, tables_dir: str, run: JobRun):
         self.spark = spark
         self.run = run
-        self.newest, pages = crawl_state(spark, tables_dir)
-        self.pages = run.stage("pages", lambda: pages)
+        # The newest-version aggregation is the widest shuffle of the indexer;
+        # it is committed once and every later stage reads it.
+        self.newest = run.stage("newest", lambda: C.newest_cells(webtable(spark, tables_dir)))
+        self.pages = run.stage("pages", lambda: W.typed_pages(W.page_summary(self.newest)))
         self.links = run.stage("links", lambda: outlinks_of_fetched(self.newest, self.pages))
         self._graph = None
 
