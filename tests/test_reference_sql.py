@@ -37,6 +37,8 @@ CASES = [
     (W.url_row_keys, W.URL_ROW_KEYS_SQL),
     (W.fetched_pages_as_cells, W.FETCHED_PAGES_AS_CELLS_SQL),
     (W.status_counts, W.CRAWL_STATUS_COUNTS_SQL),
+    (W.duplicate_url_rows, W.DUPLICATE_URL_ROWS_SQL),
+    (X.host_rank_rollup, X.HOST_RANK_ROLLUP_SQL),
     (X.seed_page_ranks, X.SEED_PAGE_RANKS_SQL),
     (X.seed_page_ranks_trimmed, X.SEED_PAGE_RANKS_TRIMMED_SQL),
     (X.write_outlink_lists, X.WRITE_OUTLINK_LISTS_SQL),

@@ -182,3 +182,23 @@ def url_keys(pages: DataFrame) -> DataFrame:
         derived.alias("derived_key"),
         F.coalesce(derived == F.col("row_key"), F.lit(False)).alias("key_matches"),
     )
+
+
+def url_host(url: Column) -> Column:
+    """Host of a ``scheme://host/...`` URL (null when the URL has no such form)."""
+    host = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]+)", 1)
+    return F.when(host != "", host)
+
+
+def duplicate_url_rows(pages: DataFrame) -> DataFrame:
+    """URLs stored under more than one row key, with those keys in byte order.
+
+    One aggregation keyed by URL; the key list of a URL is bounded by how
+    often the same page was stored under a different key.
+    """
+    return (
+        pages.where(F.col("url").isNotNull())
+        .groupBy("url")
+        .agg(F.count(F.lit(1)).alias("n_keys"), F.array_sort(F.collect_list("row_key")).alias("row_keys"))
+        .where(F.col("n_keys") > 1)
+    )

@@ -153,3 +153,23 @@ def max_change(before: DataFrame, after: DataFrame) -> DataFrame:
         .agg(F.max(F.abs(F.coalesce("_after", F.lit(0.0)) - F.coalesce("_before", F.lit(0.0))))
              .alias("delta"))
     )
+
+
+def host_rollup(ranks: DataFrame, host: Column) -> DataFrame:
+    """Rank per host: URLs ranked, total and best rank, and the best URL.
+
+    The best URL is the highest rank, ties broken by URL bytes. All parts are
+    partial aggregates, so a large host is combined map-side.
+    """
+    best = F.min(F.struct((-F.col("rank")).alias("neg"), F.col("url").alias("url")))
+    return (
+        ranks.select(host.alias("host"), "url", "rank")
+        .where(F.col("host").isNotNull())
+        .groupBy("host")
+        .agg(
+            F.count(F.lit(1)).alias("n_urls"),
+            F.sum("rank").alias("total_rank"),
+            F.max("rank").alias("best_rank"),
+            best.getField("url").alias("best_url"),
+        )
+    )

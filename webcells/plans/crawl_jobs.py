@@ -89,6 +89,12 @@ def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.groupBy("status").agg(F.count(F.lit(1)).alias("n_pages"))
 
 
+def duplicate_url_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages stored under more than one row key with the same newest URL."""
+    _, pages = crawl_state(spark, tables_dir)
+    return W.duplicate_url_rows(pages)
+
+
 # Reference SQL (DuckDB) over the stored tables, one statement per job.
 
 NEWEST_CRAWL_CELLS_CTE = """newest AS (
@@ -183,3 +189,7 @@ UNION ALL SELECT row_key, 'ilink', 'count', encode(in_degree::VARCHAR) FROM fetc
 UNION ALL SELECT row_key, 'olink', 'count', encode(out_degree::VARCHAR) FROM fetched"""
 
 CRAWL_STATUS_COUNTS_SQL = f"WITH {PAGES_CTE} SELECT status, count(*) AS n_pages FROM pages GROUP BY status"
+
+DUPLICATE_URL_ROWS_SQL = f"""WITH {PAGES_CTE}
+SELECT url, count(*) AS n_keys, list_sort(list(row_key)) AS row_keys
+FROM pages WHERE url IS NOT NULL GROUP BY url HAVING count(*) > 1"""

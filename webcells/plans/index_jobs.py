@@ -194,6 +194,13 @@ def pagerank_converged(spark: SparkSession, tables_dir: str, tol: float = TOLERA
     return before.select("url", "rank", F.lit(steps).cast("int").alias("steps"))
 
 
+def host_rank_rollup(spark: SparkSession, tables_dir: str, steps: int = DEFAULT_STEPS,
+                     run: JobRun | None = None) -> DataFrame:
+    """Rank per host after the seed and ``steps`` damped steps: sites, not pages."""
+    ranks = pagerank_iterated(spark, tables_dir, steps, run or JobRun(spark, "host_rank_rollup"))
+    return G.host_rollup(ranks, W.url_host(F.col("url")))
+
+
 def keywords_from(pages: DataFrame) -> DataFrame:
     return X.page_keywords(W.fetched(pages))
 
@@ -389,3 +396,11 @@ RANK_TABLE_AS_CELLS_SQL = _with(_GRAPH_CTE) + """,
 lists AS (SELECT src AS url, list_sort(list(dst)) AS outlinks FROM edges GROUP BY src)
 SELECT coalesce(r.url, l.url) AS url, r.rank::VARCHAR AS rank_text, r.rank, l.outlinks
 FROM r0 r FULL JOIN lists l ON r.url = l.url"""
+
+HOST_RANK_ROLLUP_SQL = _with(_GRAPH_CTE, _steps_cte(DEFAULT_STEPS)) + f""",
+hosts AS (
+  SELECT nullif(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]+)', 1), '') AS host, url, rank
+  FROM r{DEFAULT_STEPS})
+SELECT host, count(*) AS n_urls, sum(rank) AS total_rank, max(rank) AS best_rank,
+       arg_min(url, (-rank, url)) AS best_url
+FROM hosts WHERE host IS NOT NULL GROUP BY host"""

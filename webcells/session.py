@@ -1,9 +1,10 @@
 """Session helpers: where jobs keep their durable intermediate tables.
 
 Jobs cut lineage and keep restartable stages under the shared folder that the
-cluster names in ``spark.checkpoint.dir``. When a session has none (a local
-run or a test), a private folder is created once and registered as the
-session's checkpoint directory.
+cluster names in ``spark.checkpoint.dir``. A local session without one (a
+test, say) gets a private folder, registered as its checkpoint directory; on
+a cluster the setting is required, since executors cannot share a folder that
+lives on one machine.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     key = id(spark.sparkContext)
     if key not in _LOCAL_ROOTS:
-        # Only reached when no checkpoint folder is configured, i.e. local runs.
+        # A local session without a configured folder: keep state next to the driver.
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="webcells-")
         spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
     return _LOCAL_ROOTS[key]
