@@ -18,6 +18,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webcells.operators.joins import broadcast_if_small
+
 VERSION_COLUMNS = ["ts", "value"]
 
 
@@ -88,12 +90,13 @@ def get_row(cells: DataFrame, key, table_name: str | None = None) -> DataFrame:
 def get_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Newest cells of every row named in ``keys``, treated as a set.
 
-    A semi join keeps repeated keys from multiplying output. Spark broadcasts
-    the key set only when its measured size is under the broadcast limit and
-    otherwise sort-merges; either way the lookup runs before aggregation.
+    A semi join keeps repeated keys from multiplying output. A key set that
+    passes the size check is broadcast, so the cell table is filtered where it
+    is read without a shuffle; a larger one is joined by shuffle. Either way
+    the lookup runs before aggregation.
     """
     rows = row_columns(cells)
-    wanted = keys.select(*rows)
+    wanted = broadcast_if_small(keys.select(*rows).distinct())
     return newest_cells(cells.join(wanted, rows, "left_semi"))
 
 
@@ -190,7 +193,8 @@ def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
 def delete_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Remove whole rows, all families and versions; unknown keys are ignored."""
     rows = row_columns(cells)
-    return distinct_versions(cells.join(keys.select(*rows), rows, "left_anti"))
+    doomed = broadcast_if_small(keys.select(*rows).distinct())
+    return distinct_versions(cells.join(doomed, rows, "left_anti"))
 
 
 def complete_puts(mutations: DataFrame) -> DataFrame:
@@ -215,7 +219,7 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     rows = row_columns(cells)
     order = _cell_order(cells)
     muts = mutations.dropDuplicates(["mutation_id"])
-    last_delete = (
+    last_delete = broadcast_if_small(
         muts.where(F.col("op") == "delete")
         .groupBy(*rows)
         .agg(F.max("mutation_id").alias("_deleted_at"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webcells.operators import cells as C
+from webcells.operators.joins import broadcast_if_small
 from webcells.operators.users import decode_rows, encode_rows
 from webcells.plans.sql_fragments import int32 as _i32
 from webcells.plans.sql_fragments import int32_bytes as _i32b
@@ -63,7 +64,8 @@ def filter_by_family(spark: SparkSession, tables_dir: str, pattern: str = "^info
 def get_versions(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Up to ``n`` newest versions of every cell of the rows the batch names."""
     store = cellstore(spark, tables_dir)
-    rows = store.join(mutation_keys(spark, tables_dir), ["table_name", "row_key"], "left_semi")
+    keys = broadcast_if_small(mutation_keys(spark, tables_dir))
+    rows = store.join(keys, ["table_name", "row_key"], "left_semi")
     return C.cell_versions(rows, n)
 
 
