@@ -38,6 +38,7 @@ CASES = [
     (W.fetched_pages_as_cells, W.FETCHED_PAGES_AS_CELLS_SQL),
     (W.status_counts, W.CRAWL_STATUS_COUNTS_SQL),
     (W.duplicate_url_rows, W.DUPLICATE_URL_ROWS_SQL),
+    (W.stale_inlinks, W.STALE_INLINKS_SQL),
     (X.host_rank_rollup, X.HOST_RANK_ROLLUP_SQL),
     (X.seed_page_ranks, X.SEED_PAGE_RANKS_SQL),
     (X.seed_page_ranks_trimmed, X.SEED_PAGE_RANKS_TRIMMED_SQL),
@@ -93,7 +94,9 @@ def test_rank_table_text_reads_back(spark, sf001):
     assert not problem, problem
 
 
-def test_change_feed_stream_equals_batch(spark, sf001):
-    streamed = N.change_feed_stream(spark, sf001)
-    batch = N.change_feed(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_change_feed_stream_equals_batch(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    streamed = N.change_feed_stream(spark, tables)
+    batch = N.change_feed(spark, tables)
     assert not diff(streamed.collect(), batch.collect())

@@ -202,3 +202,27 @@ def duplicate_url_rows(pages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_keys"), F.array_sort(F.collect_list("row_key")).alias("row_keys"))
         .where(F.col("n_keys") > 1)
     )
+
+
+def stale_inlinks(newest: DataFrame) -> DataFrame:
+    """Pages whose inlink cells are older than the page's newest fetch.
+
+    The fetch time is the ``ts`` of the newest status cell. Per page: the
+    number of inlink cells and how many of them were last written before
+    that fetch. Only pages with at least one stale inlink are listed. The
+    per-page fetch time is joined to the inlink cells, which stay long-form,
+    so a hub page's inlinks spread over many tasks.
+    """
+    fetches = newest.where(_is("f", "st")).select("row_key", F.col("ts").alias("fetched_at"))
+    urls = newest.where(_is("f", "bas")).select("row_key", utf8_text("value").alias("url"))
+    inlinks = newest.where(F.col("family") == "il").select("row_key", "ts")
+    counted = (
+        inlinks.join(fetches, "row_key")
+        .groupBy("row_key", "fetched_at")
+        .agg(F.count(F.lit(1)).alias("n_inlinks"),
+             F.count(F.when(F.col("ts") < F.col("fetched_at"), F.lit(1))).alias("n_stale"))
+        .where(F.col("n_stale") > 0)
+    )
+    return counted.join(urls, "row_key", "left").select(
+        "row_key", "url", "fetched_at", "n_inlinks", "n_stale"
+    )

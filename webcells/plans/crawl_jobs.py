@@ -95,6 +95,11 @@ def duplicate_url_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.duplicate_url_rows(pages)
 
 
+def stale_inlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages with inlink cells last written before the page's newest fetch."""
+    return W.stale_inlinks(C.newest_cells(webtable(spark, tables_dir)))
+
+
 # Reference SQL (DuckDB) over the stored tables, one statement per job.
 
 NEWEST_CRAWL_CELLS_CTE = """newest AS (
@@ -193,3 +198,13 @@ CRAWL_STATUS_COUNTS_SQL = f"WITH {PAGES_CTE} SELECT status, count(*) AS n_pages
 DUPLICATE_URL_ROWS_SQL = f"""WITH {PAGES_CTE}
 SELECT url, count(*) AS n_keys, list_sort(list(row_key)) AS row_keys
 FROM pages WHERE url IS NOT NULL GROUP BY url HAVING count(*) > 1"""
+
+STALE_INLINKS_SQL = f"""WITH {NEWEST_CRAWL_CELLS_CTE},
+fetches AS (SELECT row_key, ts AS fetched_at FROM newest WHERE family = 'f' AND qualifier = 'st'),
+urls AS (SELECT row_key, {_utf8('value')} AS url FROM newest WHERE family = 'f' AND qualifier = 'bas'),
+counted AS (
+  SELECT i.row_key, f.fetched_at, count(*) AS n_inlinks, count(*) FILTER (WHERE i.ts < f.fetched_at) AS n_stale
+  FROM newest i JOIN fetches f ON i.row_key = f.row_key
+  WHERE i.family = 'il' GROUP BY i.row_key, f.fetched_at)
+SELECT c.row_key, u.url, c.fetched_at, c.n_inlinks, c.n_stale
+FROM counted c LEFT JOIN urls u ON u.row_key = c.row_key WHERE c.n_stale > 0"""
