@@ -158,3 +158,19 @@ def test_cells_to_rows_and_back(spark):
                            {"links": "il"}, ts=2, table_name=T)
     expected = C.newest_cells(cells).withColumn("ts", F.lit(2).cast("bigint"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.select(*back.columns).collect()))
+
+
+def test_presplit_write_lookup_and_rejection(spark):
+    import tempfile
+
+    from webcells.sources.presplit import UndeclaredFamilyError, lookup_presplit, write_presplit
+
+    splits = [b"1000", b"2000", b"3000"]
+    cells = _cells(spark, [(k.encode(), "info", "name", 1, k.encode()) for k in ["100", "1000", "1100", "2000", "99"]])
+    path = tempfile.mkdtemp(prefix="webcells-presplit-") + "/t"
+    write_presplit(cells, path, ["info"], splits)
+    hit = lookup_presplit(spark, path, splits, b"1100")
+    assert [bytes(r.value) for r in hit.collect()] == [b"1100"]
+    assert "PartitionFilters: [isnotnull(region" in hit._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(UndeclaredFamilyError, match="secret"):
+        write_presplit(cells.union(_cells(spark, [(b"7", "secret", "x", 1, b"")])), path + "2", ["info"], splits)

@@ -17,6 +17,7 @@ from webcells.plans.sql_fragments import int32 as _i32
 from webcells.plans.sql_fragments import int32_bytes as _i32b
 from webcells.plans.sql_fragments import utf8 as _utf8
 from webcells.plans.storage import JobRun
+from webcells.sources.presplit import read_presplit, write_presplit
 from webcells.sources.tables import cell_mutations, cellstore, webtable
 
 CELL_COLUMNS = ["table_name", "row_key", "family", "qualifier", "ts", "value"]
@@ -124,10 +125,6 @@ def retain_versions(spark: SparkSession, tables_dir: str, limits=None,
     return run.stage("table", lambda: C.retain_versions(cellstore(spark, tables_dir), limits))
 
 
-class UndeclaredFamilyError(ValueError):
-    """Raised when a bulk load meets cells of families the table does not declare."""
-
-
 def presplit_bulk_load(spark: SparkSession, tables_dir: str, table_name: str = USER_TABLE,
                        families=DECLARED_FAMILIES, splits=SPLIT_POINTS,
                        run: JobRun | None = None) -> DataFrame:
@@ -137,12 +134,10 @@ def presplit_bulk_load(spark: SparkSession, tables_dir: str, table_name: str = U
     Files are partitioned by ``region`` and sorted by key within each.
     """
     rows = cellstore(spark, tables_dir).where(F.col("table_name") == table_name)
-    bad = C.undeclared_families(rows, families)
-    if bad:
-        raise UndeclaredFamilyError(f"undeclared families in {table_name}: {', '.join(bad)}")
     run = run or JobRun(spark, "presplit_bulk_load")
-    run.stage("table", lambda: C.presplit_layout(rows, splits), partition_by=["region"])
-    return run.read("table").select("region", *CELL_COLUMNS)
+    if not run.done("table"):
+        write_presplit(rows, run.path("table"), families, splits)
+    return read_presplit(spark, run.path("table")).select("region", *CELL_COLUMNS)
 
 
 def _all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
