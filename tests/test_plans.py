@@ -35,3 +35,21 @@ def test_batch_index_has_no_python_udf(spark, sf001):
                index_jobs.search_top_pages(spark, sf001)]:
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_rank_step_never_shuffles_the_graph(spark, sf0001):
+    import re
+
+    from webcells.operators import graph as G
+    from webcells.plans.storage import JobRun
+
+    rr = index_jobs.RankRun(spark, sf0001, JobRun(spark, "plan-test"))
+    try:
+        step = G.rank_step_with_change(rr.seed(), rr.graph())
+        step.count()
+        plan = _plan(step)
+    finally:
+        rr.close()
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\), ENSURE_REQUIREMENTS", plan)
+    assert sorted(shuffles) == ["src", "url"]  # ranks into the join, shares into the sum
+    assert "InMemoryTableScan [src" in plan
