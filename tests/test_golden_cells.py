@@ -10,6 +10,7 @@ from webcells.functions.keys import url_row_key
 from webcells.operators import cells as C
 from webcells.sources.tables import CELLSTORE_SCHEMA, CELL_MUTATIONS_SCHEMA
 
+# Every cell below is made up for the test.
 T = "t:hello"
 
 
@@ -128,6 +129,7 @@ def test_float_bits(spark):
 
 
 def test_utf8_repair_and_java_trim(spark):
+    # Deliberately broken UTF-8, made up for the test.
     df = spark.createDataFrame([(b"ok \xc3\xa9",), (b"bad\xe9\xff",)], "b binary")
     got = [r.s for r in df.select(codec.utf8_text("b").alias("s")).collect()]
     assert got == ["ok é", "bad��"]

@@ -16,6 +16,7 @@ from webcells.operators import index as X
 from webcells.plans.index_jobs import edges_from, outlinks_of_fetched, seed_from
 from webcells.sources.tables import WEBTABLE_SCHEMA
 
+# Made up for the test: letters stand in for URLs.
 PAGES = {
     # url: (status, title, outlinks, inlinks {source: anchor})
     "a": (2, "A", ["b", "c"], {"c": "", "f": "home"}),

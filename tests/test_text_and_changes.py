@@ -10,6 +10,7 @@ LOG_SCHEMA = "path string, seq long, op string, value string, logged_at timestam
 
 
 def test_parse_rules(spark):
+    # Made-up roster lines, including malformed ones.
     lines = ["1,ann", "2,\\N", "x,bob", "4", "5,cy,extra", "7,", " 8,sp", "99999999999,big", "-3,neg",
              "\ufeff9,bom", "", "id,name", "10,cr\r"]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "n int, line string")
@@ -29,6 +30,7 @@ def test_format_round_trip(spark):
 
 
 def _log(spark, reqs):
+    """A request log made up for the test."""
     import datetime as dt
     t0 = dt.datetime(2026, 1, 1)
     return spark.createDataFrame([(p, s, o, v, t0) for p, s, o, v in reqs], LOG_SCHEMA)

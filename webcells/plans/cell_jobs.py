@@ -136,8 +136,8 @@ def presplit_bulk_load(spark: SparkSession, tables_dir: str, table_name: str = U
     rows = cellstore(spark, tables_dir).where(F.col("table_name") == table_name)
     run = run or JobRun(spark, "presplit_bulk_load")
     if not run.done("table"):
-        write_presplit(rows, run.path("table"), families, splits)
-    return read_presplit(spark, run.path("table")).select("region", *CELL_COLUMNS)
+        write_presplit(rows, run.new_attempt("table"), families, splits)
+    return read_presplit(spark, run.committed("table")).select("region", *CELL_COLUMNS)
 
 
 def _all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Durable, restartable table writes for jobs.
 
-A job run owns one folder, ``<root>/<job>/<run_id>``. Each stage writes one
-table into it through Spark's file commit protocol, which publishes the files
-and then a ``_SUCCESS`` marker. A stage whose marker exists is complete: a
-rerun with the same ``run_id`` reads it instead of recomputing, so a job
-stopped mid-way resumes from its last completed stage. Reading each stage back
-also cuts the lineage of iterative jobs.
+A job run owns one folder, ``<root>/<job>/<run_id>``. Each stage is written
+into a fresh attempt folder, ``<stage>/attempt-<id>``, through Spark's file
+commit protocol, which publishes the files and then a ``_SUCCESS`` marker.
+A stage with a committed attempt is complete: a rerun with the same
+``run_id`` reads it instead of recomputing, so a job stopped mid-way resumes
+from its last completed stage. Writes never replace existing files, and an
+interrupted attempt is left as it is. Reading each stage back also cuts the
+lineage of iterative jobs.
 """
 
 from __future__ import annotations
@@ -50,20 +52,39 @@ class JobRun:
         self.dir = f"{(root or work_root(spark)).rstrip('/')}/{job}/{self.run_id}"
 
     def path(self, stage: str) -> str:
+        """Folder of a stage; its attempts live inside."""
         return f"{self.dir}/{stage}"
 
+    def new_attempt(self, stage: str) -> str:
+        """A fresh folder for one attempt at writing ``stage``."""
+        return f"{self.path(stage)}/attempt-{uuid.uuid4().hex}"
+
+    def committed(self, stage: str) -> str | None:
+        """Folder of the stage's committed attempt, or None."""
+        fs, hpath = _hadoop_path(self.spark, self.path(stage))
+        if not fs.exists(hpath):
+            return None
+        attempts = sorted(str(st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory())
+        for attempt in attempts:
+            if is_committed(self.spark, attempt):
+                return attempt
+        return None
+
     def done(self, stage: str) -> bool:
-        return is_committed(self.spark, self.path(stage))
+        return self.committed(stage) is not None
 
     def read(self, stage: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(stage))
+        attempt = self.committed(stage)
+        if attempt is None:
+            raise FileNotFoundError(f"stage {stage} of {self.dir} has no committed attempt")
+        return self.spark.read.parquet(attempt)
 
     def stage(self, stage: str, build: Callable[[], DataFrame],
               partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``build()`` as stage ``stage`` unless already committed; read it back."""
         if not self.done(stage):
-            writer = build().write.mode("overwrite")
+            writer = build().write
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.parquet(self.path(stage))
+            writer.parquet(self.new_attempt(stage))
         return self.read(stage)

@@ -36,7 +36,7 @@ def write_delimited_table(spark: SparkSession, tables_dir: str, run: JobRun | No
         lambda: format_lines(load_delimited_table(spark, tables_dir), ["id", "name"], ",", keep=LINE_KEYS),
     )
     if not run.done("text"):
-        write_delimited(formatted, run.path("text"), run.path("rejected"), LINE_KEYS)
+        write_delimited(formatted, run.new_attempt("text"), run.new_attempt("rejected"), LINE_KEYS)
     return formatted
 
 

@@ -84,8 +84,9 @@ def format_lines(rows: DataFrame, columns: Sequence[str], sep: str = ",",
 
 def write_delimited(formatted: DataFrame, path: str, quarantine_path: str,
                     rejected_columns: Sequence[str]) -> None:
-    """Write accepted lines as text files; keep rejected rows apart as Parquet."""
-    formatted.where(~F.col("rejected")).select("line").write.mode("overwrite").option("lineSep", "\n").text(path)
-    formatted.where(F.col("rejected")).select(*rejected_columns).write.mode("overwrite").parquet(
-        quarantine_path
-    )
+    """Write accepted lines as text files; keep rejected rows apart as Parquet.
+
+    Both paths must be new locations.
+    """
+    formatted.where(~F.col("rejected")).select("line").write.option("lineSep", "\n").text(path)
+    formatted.where(F.col("rejected")).select(*rejected_columns).write.parquet(quarantine_path)

@@ -24,13 +24,13 @@ class UndeclaredFamilyError(ValueError):
 def write_presplit(cells: DataFrame, path: str, families: Sequence[str], splits: Sequence) -> None:
     """Bulk-load distinct cell versions into ``path``, one folder per key range.
 
-    Cells of families outside ``families`` abort the load before anything is
-    written, with an error naming them.
+    ``path`` must be a new location. Cells of families outside ``families``
+    abort the load before anything is written, with an error naming them.
     """
     bad = undeclared_families(cells, families)
     if bad:
         raise UndeclaredFamilyError(f"undeclared families: {', '.join(bad)}")
-    presplit_layout(cells, splits).write.mode("overwrite").partitionBy("region").parquet(path)
+    presplit_layout(cells, splits).write.partitionBy("region").parquet(path)
 
 
 def read_presplit(spark: SparkSession, path: str) -> DataFrame:
