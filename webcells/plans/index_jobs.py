@@ -112,15 +112,24 @@ class RankRun:
         return after, observation.get["delta"]
 
     def step(self, k: int, damped: bool = True) -> DataFrame:
-        """Ranks after ``k`` steps; each step reads the committed previous one."""
-        if k == 0:
-            return self.seed()
+        """Ranks after ``k`` steps; each step reads the committed previous one.
+
+        Starts from the last step a previous run committed, so a stopped job
+        resumes where it left off.
+        """
         label = "ranks" if damped else "undamped"
-        name = f"{label}-{k}"
-        if self.run.done(name):
-            return self.run.read(name)
-        previous = self.step(k - 1, damped)
-        return self.run.stage(name, lambda: G.rank_step(previous, self.graph(), damped=damped))
+
+        def name(i: int) -> str:
+            return f"{label}-{i}" if i else "ranks-0"
+
+        start = k
+        while start > 0 and not self.run.done(name(start)):
+            start -= 1
+        ranks = self.seed() if start == 0 else self.run.read(name(start))
+        for i in range(start + 1, k + 1):
+            previous = ranks
+            ranks = self.run.stage(name(i), lambda: G.rank_step(previous, self.graph(), damped=damped))
+        return ranks
 
 
 def _rank_run(spark: SparkSession, tables_dir: str, job: str, run: JobRun | None) -> RankRun:
