@@ -364,10 +364,11 @@ def _entry_cell(family: str):
 def rows_to_cells(df: DataFrame, key: str, columns: Mapping[str, tuple[str, str]] = {},
                   families: Mapping[str, str] = {}, ts: int | Column = 0,
                   table_name: str | None = None) -> DataFrame:
-    """Flatten wide rows into cells: scalar columns by ``unpivot``-style
-    explosion, map columns entry by entry. A null value gives no cell.
+    """Flatten wide rows into cells; a null value gives no cell.
 
-    Values are cast to binary; text becomes UTF-8 bytes.
+    ``columns`` maps a scalar column to its ``(family, qualifier)`` cell and
+    ``families`` maps a map column to the family whose qualifiers are its
+    keys. Values are cast to binary; text becomes UTF-8 bytes.
     """
     parts = []
     for name, (fam, qual) in columns.items():
