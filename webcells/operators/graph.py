@@ -89,8 +89,21 @@ def rank_graph(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     return with_n.unionByName(selves)
 
 
-def _message(url, share, old):
-    return F.struct(url.alias("url"), share.cast("double").alias("share"), old.cast("double").alias("old"))
+# One step's messages per row of ``ranks FULL JOIN graph ON src``, as SQL so
+# that the plan is built from two parsed expressions. Cases: a node with a
+# rank and a list sends rank / n per edge; a node with only a rank, or only a
+# list, sends 0 to itself; every ranked node also sends its old rank to itself.
+_NO_VALUE = "CAST(NULL AS DOUBLE)"
+_SHARE_MESSAGE = f"""CASE
+  WHEN rank IS NOT NULL AND n IS NOT NULL AND dst IS NOT NULL
+    THEN named_struct('url', dst, 'share', rank / n, 'old', {_NO_VALUE})
+  WHEN rank IS NOT NULL AND n IS NULL
+    THEN named_struct('url', src, 'share', 0.0D, 'old', {_NO_VALUE})
+  WHEN rank IS NULL AND dst IS NULL
+    THEN named_struct('url', src, 'share', 0.0D, 'old', {_NO_VALUE})
+END"""
+_OLD_RANK_MESSAGE = f"""CASE WHEN rank IS NOT NULL AND dst IS NULL
+  THEN named_struct('url', src, 'share', {_NO_VALUE}, 'old', rank) END"""
 
 
 def step_messages(ranks: DataFrame, graph: DataFrame) -> DataFrame:
@@ -100,19 +113,12 @@ def step_messages(ranks: DataFrame, graph: DataFrame) -> DataFrame:
     sends 0 to itself. Every ranked node also sends its old rank to itself,
     so that non-receivers keep it without a second join.
     """
-    joined = ranks.select(F.col("url").alias("src"), "rank").join(graph, "src", "full")
-    has_rank = F.col("rank").isNotNull()
-    has_list = F.col("n").isNotNull()
-    is_self = F.col("dst").isNull()
-    src = F.col("src")
-    none = F.lit(None)
-    share = (
-        F.when(has_rank & has_list & ~is_self, _message(F.col("dst"), F.col("rank") / F.col("n"), none))
-        .when(has_rank & ~has_list, _message(src, F.lit(0.0), none))
-        .when(~has_rank & is_self, _message(src, F.lit(0.0), none))
+    joined = ranks.selectExpr("url AS src", "rank").join(graph, "src", "full")
+    return (
+        joined.selectExpr(f"explode(array({_SHARE_MESSAGE}, {_OLD_RANK_MESSAGE})) AS m")
+        .where("m IS NOT NULL")
+        .selectExpr("m.url AS url", "m.share AS share", "m.old AS old")
     )
-    old = F.when(has_rank & is_self, _message(src, none, F.col("rank")))
-    return joined.select(F.explode(F.array(share, old)).alias("m")).where(F.col("m").isNotNull()).select("m.*")
 
 
 def rank_step_with_change(ranks: DataFrame, graph: DataFrame, damped: bool = True,
@@ -123,16 +129,14 @@ def rank_step_with_change(ranks: DataFrame, graph: DataFrame, damped: bool = Tru
     that receive nothing keep their rank; a URL ranked for the first time
     changes by its full rank. One aggregation keyed by URL, combined map-side.
     """
-    total = F.sum("share")
-    received = total * F.lit(damping) + F.lit(base) if damped else total
+    received = f"sum(share) * {float(damping)!r}D + {float(base)!r}D" if damped else "sum(share)"
     agg = step_messages(ranks, graph).groupBy("url").agg(
-        received.alias("_new"), F.count("share").alias("_n"), F.max("old").alias("_old")
+        F.expr(received).alias("_new"), F.expr("count(share)").alias("_n"), F.expr("max(old)").alias("_old")
     )
-    rank = F.when(F.col("_n") > 0, F.col("_new")).otherwise(F.col("_old"))
-    return agg.select(
+    return agg.selectExpr(
         "url",
-        rank.alias("rank"),
-        F.abs(rank - F.coalesce("_old", F.lit(0.0))).alias("change"),
+        "IF(_n > 0, _new, _old) AS rank",
+        "abs(IF(_n > 0, _new, _old) - coalesce(_old, 0.0D)) AS change",
     )
 
 
