@@ -30,6 +30,7 @@ from webcells.plans.storage import JobRun
 from webcells.sources.tables import search_log, webtable
 
 DEFAULT_STEPS = 3
+INDEXED_FAMILIES = ("f", "p", "il", "ol")
 TOLERANCE = 1e-6
 MAX_STEPS = 200
 SEARCH_K = 10
@@ -63,8 +64,10 @@ class RankRun:
         self.spark = spark
         self.run = run
         # The newest-version aggregation is the widest shuffle of the indexer;
-        # it is committed once and every later stage reads it.
-        self.newest = run.stage("newest", lambda: C.newest_cells(webtable(spark, tables_dir)))
+        # it is committed once and every later stage reads it. Score cells are
+        # never read by the indexer, so the scan skips them.
+        crawl = webtable(spark, tables_dir).where(F.col("family").isin(*INDEXED_FAMILIES))
+        self.newest = run.stage("newest", lambda: C.newest_cells(crawl))
         self.pages = run.stage("pages", lambda: W.typed_pages(W.page_summary(self.newest)))
         self.links = run.stage("links", lambda: outlinks_of_fetched(self.newest, self.pages))
         self._graph = None
