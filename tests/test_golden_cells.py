@@ -176,3 +176,27 @@ def test_presplit_write_lookup_and_rejection(spark):
     assert "PartitionFilters: [isnotnull(region" in hit._jdf.queryExecution().executedPlan().toString()
     with pytest.raises(UndeclaredFamilyError, match="secret"):
         write_presplit(cells.union(_cells(spark, [(b"7", "secret", "x", 1, b"")])), path + "2", ["info"], splits)
+
+
+def test_value_filter_can_keep_rows_without_the_column(spark):
+    two, one = struct.pack(">i", 2), struct.pack(">i", 1)
+    cells = _cells(spark, [(b"pass", "f", "st", 1, two), (b"fail", "f", "st", 1, one),
+                           (b"none", "p", "t", 1, b"title")])
+    kept = _keys(C.filter_rows_by_value(cells, "f", "st", "=", two, drop_missing=False))
+    assert kept == [b"none", b"pass"]
+    assert _keys(C.filter_rows_by_value(cells, "f", "st", "!=", two)) == [b"fail"]
+
+
+def test_unknown_key_gives_no_rows(spark):
+    cells = _cells(spark, [(b"a", "info", "x", 1, b"v")])
+    assert C.get_row(cells, b"zzz", T).count() == 0
+    assert C.get_row(cells, b"a", "other:table").count() == 0
+
+
+def test_family_regex_and_column_selection(spark):
+    cells = _cells(spark, [(b"a", "info", "x", 1, b"1"), (b"a", "info1", "y", 1, b"2"),
+                           (b"a", "Info", "z", 1, b"3"), (b"a", "xinfo", "w", 1, b"4"),
+                           (b"a", "f", "bas", 1, b"5"), (b"a", "f", "other", 1, b"6")])
+    assert sorted(r.family for r in C.filter_by_family(cells, "^info").collect()) == ["info", "info1"]
+    picked = C.select_columns(cells, [("f", "bas")], ["info"]).collect()
+    assert sorted((r.family, r.qualifier) for r in picked) == [("f", "bas"), ("info", "x")]
