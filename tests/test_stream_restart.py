@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from compare import diff
@@ -11,7 +13,17 @@ from webcells.sources.tables import znode_log
 from webcells.streaming.changes import change_feed
 
 
-def test_restart_gives_batch_result(spark, sf001):
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_restart_gives_batch_result(spark, sf001, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _restart_gives_batch_result(spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _restart_gives_batch_result(spark, sf001):
     log = znode_log(spark, sf001)
     source = tempfile.mkdtemp(prefix="webcells-stream-src-")
     # Cut the log into four arrival windows, each delivered as its own file.

@@ -80,8 +80,7 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     else:
         present, last_seq, held = False, None, {}
     for pdf in batches:
-        at_ms = pdf["logged_at"].astype("int64") // 1_000_000 if len(pdf) else []
-        for seq, op, at in zip(pdf["seq"], pdf["op"], at_ms):
+        for seq, op, at in zip(pdf["seq"], pdf["op"], pdf["logged_ms"]):
             seq = int(seq)
             if last_seq is not None and seq <= last_seq:
                 continue
@@ -104,9 +103,13 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def change_feed_stream(requests: DataFrame, allowed_lateness: str = "1 day") -> DataFrame:
-    """Streaming notifications ``path, seq, event`` from a streaming request log."""
+    """Streaming notifications ``path, seq, event`` from a streaming request log.
+
+    Arrival times reach the state function as epoch milliseconds computed by
+    Spark, so release decisions do not depend on the session time zone.
+    """
     return (
-        requests.select("path", "seq", "op", "logged_at")
+        requests.select("path", "seq", "op", "logged_at", F.unix_millis("logged_at").alias("logged_ms"))
         .withWatermark("logged_at", allowed_lateness)
         .groupBy("path")
         .applyInPandasWithState(
