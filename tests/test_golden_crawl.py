@@ -7,7 +7,6 @@ with an older version that said 2) and ``h`` has no status at all.
 import struct
 
 import pytest
-from pyspark.sql import functions as F
 
 from webcells.operators import cells as C
 from webcells.operators import crawl as W
