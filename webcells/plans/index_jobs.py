@@ -189,7 +189,7 @@ def pagerank_converged(spark: SparkSession, tables_dir: str, tol: float = TOLERA
                        max_steps: int = MAX_STEPS, run: JobRun | None = None) -> DataFrame:
     """Damped steps from the seed until no rank moves more than ``tol``.
 
-    After each step one scalar, the largest change, comes back to the driver.
+    After each step one scalar, the largest change, comes back to the Spark driver.
     Steps already committed in the run folder are read, not recomputed.
     """
     rr = _rank_run(spark, tables_dir, "pagerank_converged", run)

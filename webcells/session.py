@@ -28,7 +28,7 @@ def work_root(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     key = id(spark.sparkContext)
     if key not in _LOCAL_ROOTS:
-        # A local session without a configured folder: keep state next to the driver.
+        # A local session without a configured folder: keep state next to the Spark driver.
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="webcells-")
         spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
     return _LOCAL_ROOTS[key]
