@@ -123,7 +123,7 @@ def test_fetched_filter_and_degrees(crawl):
     newest, pages, _ = crawl
     fetched = {r.url for r in W.fetched(pages).collect()}
     assert fetched == {"a", "b", "c", "d", "e", "f"}
-    ext = {r.url: r for r in W.extract_fetched(newest, pages).collect()}
+    ext = {r.url: r for r in W.extract_fetched(newest).collect()}
     assert ext["a"].out_degree == 2 and ext["a"].in_degree == 2
     assert ext["d"].outlinks == {} and ext["d"].out_degree == 0
     assert ext["f"].inlinks == {"e": "red, blue"}

@@ -45,8 +45,13 @@ def page_summary(newest: DataFrame) -> DataFrame:
     ``score_bytes``, ``in_degree``, ``out_degree`` and ``first_anchor``, the
     first non-empty inlink anchor in ascending source-URL byte order.
     """
+    return newest.groupBy("row_key").agg(*page_summary_aggregates())
+
+
+def page_summary_aggregates() -> list[Column]:
+    """The aggregates of :func:`page_summary`, for use in a wider grouping."""
     non_empty_inlink = _is("il") & (F.octet_length("value") > 0)
-    return newest.groupBy("row_key").agg(
+    return [
         F.max(F.when(_is("f", "bas"), F.col("value"))).alias("url_bytes"),
         F.max(F.when(_is("f", "st"), F.col("value"))).alias("status_bytes"),
         F.max(F.when(_is("p", "t"), F.col("value"))).alias("title_bytes"),
@@ -55,10 +60,10 @@ def page_summary(newest: DataFrame) -> DataFrame:
         F.count(F.when(_is("ol"), F.lit(1))).alias("out_degree"),
         F.min(F.when(non_empty_inlink, F.struct(F.col("qualifier"), F.col("value"))))
         .getField("value").alias("first_anchor"),
-    )
+    ]
 
 
-def typed_pages(summary: DataFrame) -> DataFrame:
+def typed_pages(summary: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Decode a page summary: ``url``, ``status``, ``title`` and ``score``."""
     return summary.select(
         "row_key",
@@ -69,6 +74,7 @@ def typed_pages(summary: DataFrame) -> DataFrame:
         F.col("in_degree").cast("bigint").alias("in_degree"),
         F.col("out_degree").cast("bigint").alias("out_degree"),
         "first_anchor",
+        *extra,
     )
 
 
@@ -82,23 +88,6 @@ def fetched(pages: DataFrame, status: int = FETCHED) -> DataFrame:
     return pages.where(F.col("status") == status)
 
 
-def link_cells(newest: DataFrame, family: str) -> DataFrame:
-    """Newest link cells of one family: ``row_key``, ``qualifier``, ``anchor``."""
-    return newest.where(F.col("family") == family).select(
-        "row_key", "qualifier", utf8_text("value").alias("anchor")
-    )
-
-
-def link_map(links: DataFrame, name: str) -> DataFrame:
-    """Gather link cells into one ``qualifier -> anchor`` map per row.
-
-    Newest cells are unique per qualifier, so the map has no duplicate keys.
-    """
-    return links.groupBy("row_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("qualifier", "anchor"))).alias(name)
-    )
-
-
 def link_edges(newest: DataFrame, pages: DataFrame) -> DataFrame:
     """One edge ``(src, dst)`` per stored outlink of the given pages.
 
@@ -110,36 +99,41 @@ def link_edges(newest: DataFrame, pages: DataFrame) -> DataFrame:
     return outlinks.join(sources, "row_key").select("src", "dst")
 
 
-def extract_fetched(newest: DataFrame, pages: DataFrame) -> DataFrame:
+def _link_map(family: str) -> Column:
+    entry = F.struct(F.col("qualifier"), utf8_text("value").alias("anchor"))
+    return F.map_from_entries(F.collect_list(F.when(F.col("family") == family, entry)))
+
+
+def pages_with_links(newest: DataFrame) -> DataFrame:
+    """Typed pages plus ``inlinks`` and ``outlinks`` maps, from one aggregation.
+
+    The page columns, the counts and both maps come out of a single grouping
+    by ``row_key`` over the newest cells, so there is one shuffle and no join.
+    Maps are empty for pages without links. A map is one value per row, so
+    the map of a very wide row is built in one task.
+    """
+    summary = newest.groupBy("row_key").agg(
+        *page_summary_aggregates(), _link_map("il").alias("inlinks"), _link_map("ol").alias("outlinks")
+    )
+    return typed_pages(summary, extra=["inlinks", "outlinks"])
+
+
+def extract_fetched(newest: DataFrame) -> DataFrame:
     """Fetched pages with URL, status, title, link maps and stored link counts.
 
     Maps are empty when a page has no links; counts are written even when zero.
     """
-    fetched_pages = fetched(pages).select(
-        "row_key", "url", "status", "title", "in_degree", "out_degree"
-    )
-    keys = fetched_pages.select("row_key")
-    inl = link_map(link_cells(newest, "il").join(keys, "row_key", "left_semi"), "inlinks")
-    outl = link_map(link_cells(newest, "ol").join(keys, "row_key", "left_semi"), "outlinks")
-    empty = F.create_map().cast("map<string,string>")
-    return (
-        fetched_pages.join(inl, "row_key", "left").join(outl, "row_key", "left")
-        .select(
-            "row_key", "url", "status", "title",
-            F.coalesce("inlinks", empty).alias("inlinks"),
-            F.coalesce("outlinks", empty).alias("outlinks"),
-            "in_degree", "out_degree",
-        )
+    return fetched(pages_with_links(newest)).select(
+        "row_key", "url", "status", "title", "inlinks", "outlinks", "in_degree", "out_degree"
     )
 
 
-def crawl_rows(newest: DataFrame, pages: DataFrame) -> DataFrame:
+def crawl_rows(newest: DataFrame) -> DataFrame:
     """Every crawl row as typed scalars plus one map per link family (null when none)."""
-    inl = link_map(link_cells(newest, "il"), "inlinks")
-    outl = link_map(link_cells(newest, "ol"), "outlinks")
-    return (
-        pages.join(inl, "row_key", "left").join(outl, "row_key", "left")
-        .select("row_key", "url", "status", "title", "score", "inlinks", "outlinks")
+    return pages_with_links(newest).select(
+        "row_key", "url", "status", "title", "score",
+        F.when(F.size("inlinks") > 0, F.col("inlinks")).alias("inlinks"),
+        F.when(F.size("outlinks") > 0, F.col("outlinks")).alias("outlinks"),
     )
 
 

@@ -48,14 +48,13 @@ def filter_rows_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_fetched_pages(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """Fetched pages with URL, status, title, link maps and link counts, written as a table."""
     run = run or JobRun(spark, "extract_fetched_pages")
-    newest, pages = crawl_state(spark, tables_dir)
-    return run.stage("fetched", lambda: W.extract_fetched(newest, pages))
+    newest = C.newest_cells(webtable(spark, tables_dir))
+    return run.stage("fetched", lambda: W.extract_fetched(newest))
 
 
 def crawl_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every crawl row as typed scalars plus one map per link family."""
-    newest, pages = crawl_state(spark, tables_dir)
-    return W.crawl_rows(newest, pages)
+    return W.crawl_rows(C.newest_cells(webtable(spark, tables_dir)))
 
 
 def link_edges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -241,7 +241,7 @@ def build_search_index(spark: SparkSession, tables_dir: str, steps: int = DEFAUL
     the postings and the result table in cell layout.
     """
     rr = _rank_run(spark, tables_dir, "build_search_index", run)
-    rr.run.stage("fetched", lambda: W.extract_fetched(rr.newest, rr.pages))
+    rr.run.stage("fetched", lambda: W.extract_fetched(rr.newest))
     ranks = _stepped(rr, steps, True)
     keywords = rr.run.stage("keywords", lambda: keywords_from(rr.pages))
     posts = rr.run.stage("postings", lambda: X.postings(keywords, ranks))
