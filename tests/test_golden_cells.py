@@ -200,3 +200,10 @@ def test_family_regex_and_column_selection(spark):
     assert sorted(r.family for r in C.filter_by_family(cells, "^info").collect()) == ["info", "info1"]
     picked = C.select_columns(cells, [("f", "bas")], ["info"]).collect()
     assert sorted((r.family, r.qualifier) for r in picked) == [("f", "bas"), ("info", "x")]
+
+
+def test_cells_to_rows_without_columns_lists_row_keys(spark):
+    cells = _cells(spark, [(b"r1", "info", "x", 1, b"a"), (b"r1", "info", "x", 2, b"b"), (b"r2", "hist", "y", 1, b"c")])
+    rows = C.cells_to_rows(cells)
+    assert rows.columns == ["table_name", "row_key"]
+    assert sorted(bytes(r.row_key) for r in rows.collect()) == [b"r1", b"r2"]
