@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import diff
 from webcells.plans.node_jobs import run_change_feed_stream
 from webcells.plans.storage import JobRun
-from webcells.sources.tables import znode_log
+from webcells.sources.tables import ZNODE_LOG_SCHEMA, znode_log
 from webcells.streaming.changes import change_feed
 
 
@@ -48,3 +48,10 @@ def _restart_gives_batch_result(spark, sf001):
     assert 0 < partial <= final.count()
     problem = diff(final.collect(), batch.collect())
     assert not problem, problem
+
+
+def test_empty_log_gives_no_events(spark):
+    source = tempfile.mkdtemp(prefix="webcells-empty-log-")
+    spark.createDataFrame([], ZNODE_LOG_SCHEMA).write.parquet(f"{source}/part-0")
+    out = run_change_feed_stream(spark, f"{source}/part-*", JobRun(spark, "empty-stream-test"))
+    assert out.count() == 0

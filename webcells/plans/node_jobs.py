@@ -54,6 +54,8 @@ def run_change_feed_stream(spark: SparkSession, source: str, run: JobRun,
     streamed = spark.read.schema(feed_stream.EVENT_SCHEMA).parquet(run.path("events"))
     if not finish:
         return streamed
+    if not path_exists(spark, run.path("checkpoint") + "/commits/0"):
+        return streamed  # no batch ran, so no request is held
     tail = run.stage("drained", lambda: feed_stream.drain(spark, run.path("checkpoint")))
     return streamed.unionByName(tail)
 
