@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from webcells.operators import cells as C
 from webcells.operators.joins import broadcast_if_small
@@ -18,7 +19,7 @@ from webcells.plans.sql_fragments import int32_bytes as _i32b
 from webcells.plans.sql_fragments import utf8 as _utf8
 from webcells.plans.storage import JobRun
 from webcells.sources.presplit import read_presplit, write_presplit
-from webcells.sources.tables import cell_mutations, cellstore, webtable
+from webcells.sources.tables import CELLSTORE_SCHEMA, cell_mutations, cellstore, webtable
 
 CELL_COLUMNS = ["table_name", "row_key", "family", "qualifier", "ts", "value"]
 
@@ -137,7 +138,8 @@ def presplit_bulk_load(spark: SparkSession, tables_dir: str, table_name: str = U
     run = run or JobRun(spark, "presplit_bulk_load")
     if not run.done("table"):
         write_presplit(rows, run.new_attempt("table"), families, splits)
-    return read_presplit(spark, run.committed("table")).select("region", *CELL_COLUMNS)
+    schema = T.StructType([T.StructField("region", T.IntegerType()), *CELLSTORE_SCHEMA.fields])
+    return read_presplit(spark, run.committed("table"), schema).select("region", *CELL_COLUMNS)
 
 
 def _all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from webcells.operators.cells import presplit_layout, region_of, undeclared_families
 
@@ -33,9 +34,14 @@ def write_presplit(cells: DataFrame, path: str, families: Sequence[str], splits:
     presplit_layout(cells, splits).write.partitionBy("region").parquet(path)
 
 
-def read_presplit(spark: SparkSession, path: str) -> DataFrame:
-    """Read a pre-split table; ``region`` is its partition column."""
-    return spark.read.parquet(path)
+def read_presplit(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a pre-split table; ``region`` is its partition column.
+
+    With ``schema`` (which includes ``region``) an empty table reads as empty
+    instead of failing schema inference.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def lookup_presplit(spark: SparkSession, path: str, splits: Sequence, key) -> DataFrame:
