@@ -10,6 +10,7 @@ teaches the sentence scores, which then locate the offending sentences.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -81,12 +82,12 @@ def sentence_scores(text: str, model: ToxicityModel, word_cues: WordCues) -> np.
 def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     """Fit word weights to document labels by gradient steps on the noisy-or likelihood."""
     numbers: dict[str, int] = {}
-    cue_ids, sentence_ids, doc_ids = [], [], []
+    cue_ids, sentence_ids, doc_ids = array("i"), array("i"), array("i")
     for doc, text in enumerate(texts):
         for sentence in sentences(text.lower()):
             found = cues(sentence)
-            cue_ids += [numbers.setdefault(cue, len(numbers)) for cue in found]
-            sentence_ids += [len(doc_ids)] * len(found)
+            cue_ids.extend([numbers.setdefault(cue, len(numbers)) for cue in found])
+            sentence_ids.extend([len(doc_ids)] * len(found))
             doc_ids.append(doc)
     cue, sentence, doc = np.array(cue_ids, np.int64), np.array(sentence_ids, np.int64), np.array(doc_ids, np.int64)
     # Only cues clearly more common in toxic documents can mark a sentence.
