@@ -11,7 +11,7 @@ from webcells.operators import cells as C
 from webcells.sources.tables import CELLSTORE_SCHEMA, CELL_MUTATIONS_SCHEMA
 
 # Every cell below is made up for the test.
-T = "t:hello"
+T = "t:plants"
 
 
 def _cells(spark, rows):
@@ -39,13 +39,13 @@ def test_regions_from_split_points(spark):
 
 def test_puts_then_deletes(spark):
     empty = _cells(spark, [])
-    puts = _cells(spark, [(b"100", "info", "name", 1, b"n"), (b"100", "info1", "age", 1, b"10"),
-                          (b"1100", "info1", "age", 1, b"30")])
+    puts = _cells(spark, [(b"moss", "leaf", "shade", 1, b"green"), (b"moss", "root", "depth", 1, b"2"),
+                          (b"fern", "root", "depth", 1, b"17")])
     stored = C.put_cells(empty, puts)
     assert stored.count() == 3 and len(_keys(stored)) == 2
-    deletes = spark.createDataFrame([(T, b"100"), (T, b"102")], "table_name string, row_key binary")
+    deletes = spark.createDataFrame([(T, b"moss"), (T, b"reed")], "table_name string, row_key binary")
     left = C.delete_rows(stored, deletes)
-    assert _keys(left) == [b"1100"]
+    assert _keys(left) == [b"fern"]
     assert C.delete_rows(left, deletes).count() == left.count()
     counts = C.count_rows(left).collect()
     assert [(r.table_name, r.n_rows) for r in counts] == [(T, 1)]
@@ -88,11 +88,16 @@ def test_apply_mutations_in_order(spark):
         (7, "put", T, b"c", "info", None, 1, b"no qualifier"),
     ], CELL_MUTATIONS_SCHEMA)
     out = {(bytes(r.row_key), r.ts): bytes(r.value) for r in C.apply_mutations(cells, muts).collect()}
-    assert out == {(b"a", 2): b"late-old-ts", (b"b", 1): b"again"}
+    assert out == {(b"a", 2): b"late-old-ts", (b"b", 1): b"again", (b"c", 1): b"no qualifier"}
     again = C.apply_mutations(C.apply_mutations(cells, muts), muts)
     assert {(bytes(r.row_key), r.ts): bytes(r.value) for r in again.collect()} == out
 
 
+def test_puts_with_null_parts_are_kept(spark):
+    puts = _cells(spark, [(b"a", None, "x", 1, b"1"), (b"a", "info", None, 1, b"2"), (b"a", "info", "x", 1, None)])
+    assert C.put_cells(_cells(spark, [(b"a", "info", "x", 1, b"old")]), puts).count() == 3
+
+
 def test_put_upsert_is_idempotent(spark):
     cells = _cells(spark, [(b"a", "info", "x", 1, b"old"), (b"a", "info", "x", 0, b"older")])
     puts = _cells(spark, [(b"a", "info", "x", 1, b"b-new"), (b"a", "info", "x", 1, b"a-new"),
@@ -135,6 +140,9 @@ def test_utf8_repair_and_java_trim(spark):
     assert got == ["ok é", "bad��"]
     t = spark.createDataFrame([("\t a \n",)], "s string").select(codec.java_trim("s").alias("s")).first().s
     assert t == "a"
+    # Only characters up to U+0020 at the very ends go, also next to a line separator.
+    kept = spark.createDataFrame([("a \u2028",)], "s string").select(codec.java_trim("s").alias("s")).first().s
+    assert kept == "a \u2028"
 
 
 @pytest.mark.parametrize("url,key", [
@@ -143,6 +151,8 @@ def test_utf8_repair_and_java_trim(spark):
     ("https://Bbs.A.Example/", "Example.A.Bbs:https/"),
     ("https://no-slash.example", None),
     ("not a url", None),
+    ("https://a.example/x\n", "example.a:https/x\n"),
+    ("https://a.example/x\ny", "example.a:https/x\ny"),
 ])
 def test_url_row_key(spark, url, key):
     got = spark.createDataFrame([(url,)], "u string").select(url_row_key(F.col("u")).alias("k")).first().k
@@ -174,6 +184,9 @@ def test_presplit_write_lookup_and_rejection(spark):
     hit = lookup_presplit(spark, path, splits, b"1100")
     assert [bytes(r.value) for r in hit.collect()] == [b"1100"]
     assert "PartitionFilters: [isnotnull(region" in hit._jdf.queryExecution().executedPlan().toString()
+    many = _cells(spark, [(b"7", f"odd{i:03}", "x", 1, b"") for i in range(130)])
+    with pytest.raises(UndeclaredFamilyError, match="odd000.*odd129"):
+        write_presplit(many, path + "3", ["info"], splits)
     with pytest.raises(UndeclaredFamilyError, match="secret"):
         write_presplit(cells.union(_cells(spark, [(b"7", "secret", "x", 1, b"")])), path + "2", ["info"], splits)
 

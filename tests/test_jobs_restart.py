@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from compare import diff
 from webcells.plans import cell_jobs, index_jobs
 from webcells.plans.storage import JobRun
@@ -50,3 +52,33 @@ def test_text_files_read_like_lines(spark, sf0001):
     from_files = read_delimited(spark, folder, STUDENT_SCHEMA).collect()
     from_lines = parse_lines(lines, STUDENT_SCHEMA).collect()
     assert not diff(from_files, from_lines)
+
+
+def test_text_table_keeps_rejected_rows_after_a_stop(spark, odd, monkeypatch):
+    from webcells.plans import text_jobs
+
+    run = JobRun(spark, "text-table-stop-test")
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(text_jobs, "write_delimited", stopped)
+        text_jobs.write_delimited_table(spark, odd, run)
+    lines = text_jobs.write_delimited_table(spark, odd, run)
+    assert spark.read.text(run.committed("text")).count() == lines.where("not rejected").count()
+    kept = run.read("rejected")
+    assert kept.columns == ["file_name", "line_no", "id", "name"]
+    assert kept.count() == lines.where("rejected").count()
+
+
+def test_converging_ranks_go_on_from_the_last_step(spark, sf0001):
+    from webcells.plans import index_jobs
+
+    whole = index_jobs.pagerank_converged(spark, sf0001, tol=1e-2)
+    run = JobRun(spark, "converging-stop-test")
+    index_jobs.pagerank_converged(spark, sf0001, tol=1e-2, max_steps=2, run=run)
+    resumed = index_jobs.pagerank_converged(spark, sf0001, tol=1e-2, run=run)
+    # Sums may be added in another order, which shows in the last digits.
+    exact = lambda df: {(r.url, round(r["rank"], 6), r.steps) for r in df.collect()}
+    assert exact(resumed) == exact(whole)

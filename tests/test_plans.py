@@ -1,7 +1,9 @@
 """Plan shape checks: pushdown, pruning, partial aggregation and no Python in batch jobs."""
 
-from webcells.plans import cell_jobs, crawl_jobs, index_jobs
 from webcells.operators import cells as C
+from webcells.operators import crawl as W
+from webcells.operators import graph as G
+from webcells.plans import cell_jobs, crawl_jobs, index_jobs, node_jobs
 from webcells.sources.tables import cellstore, webtable
 
 
@@ -11,15 +13,31 @@ def _plan(df) -> str:
 
 def test_key_lookup_reaches_the_scan(spark, sf001):
     plan = _plan(cell_jobs.get_row(spark, sf001))
-    assert "PushedFilters: [IsNotNull(row_key), IsNotNull(table_name), EqualTo(row_key" in plan or \
-        "EqualTo(row_key" in plan
+    assert "EqualTo(row_key" in plan
 
 
 def test_family_selection_reaches_the_scan(spark, sf001):
     plan = _plan(crawl_jobs.select_columns(spark, sf001))
-    assert "PushedFilters" in plan and "In(family" in plan or "Or(" in plan
+    assert "PushedFilters: [Or(" in plan and "In(family, [il,ol])" in plan
 
 
+def test_crawl_reports_read_only_their_families(spark, sf001):
+    for job in (crawl_jobs.url_row_keys, crawl_jobs.duplicate_url_rows):
+        assert "EqualTo(family,f)" in _plan(job(spark, sf001))
+    assert "In(family, [f,ol])" in _plan(crawl_jobs.link_edges(spark, sf001))
+
+
+def test_hot_keys_are_counted_in_shares(spark, sf001):
+    stale = _plan(crawl_jobs.stale_inlinks(spark, sf001))
+    assert "hashpartitioning(row_key" in stale and ", share#" in stale
+    assert "hashpartitioning(path" in (nodes := _plan(node_jobs.node_state_snapshot(spark, sf001))) and ", bucket#" in nodes
+
+
+def test_seed_ranks_need_no_join(spark):
+    links = spark.createDataFrame([("a", "b", 1)], "row_key string, dst string, out_degree long")
+    pages = spark.createDataFrame([("a", "a", 1)], "row_key string, url string, out_degree long")
+    assert "Join" not in _plan(G.seed_ranks(links, pages))
+
 def test_projection_prunes_columns(spark, sf001):
     plan = _plan(C.count_rows(cellstore(spark, sf001).select("table_name", "row_key")))
     assert "ReadSchema: struct<table_name:string,row_key:binary>" in plan
@@ -31,10 +49,11 @@ def test_newest_cells_aggregates_before_the_shuffle(spark, sf001):
 
 
 def test_batch_index_has_no_python_udf(spark, sf001):
-    for df in [index_jobs.keyword_index(spark, sf001), crawl_jobs.extract_fetched_pages(spark, sf001),
-               index_jobs.search_top_pages(spark, sf001)]:
-        plan = _plan(df)
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    newest = C.newest_cells(webtable(spark, sf001))
+    pages = W.typed_pages(W.page_summary(newest))
+    for df in [W.extract_fetched(newest), index_jobs.keywords_from(pages),
+               index_jobs.seed_from(index_jobs.outlinks_of_fetched(newest, pages), pages)]:
+        assert "EvalPython" not in _plan(df)
 
 
 def test_rank_step_never_shuffles_the_graph(spark, sf0001):

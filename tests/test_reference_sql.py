@@ -25,6 +25,7 @@ CASES = [
     (C.tag_rows, C.TAG_ROWS_SQL),
     (C.retain_versions, C.RETAIN_VERSIONS_SQL),
     (C.presplit_bulk_load, C.PRESPLIT_BULK_LOAD_SQL),
+    (C.presplit_row_lookup, C.PRESPLIT_ROW_LOOKUP_SQL),
     (C.table_row_counts, C.TABLE_ROW_COUNTS_SQL),
     (W.select_columns, W.SELECT_COLUMNS_SQL),
     (W.filter_rows_by_value, W.FILTER_ROWS_BY_VALUE_SQL),

@@ -1,5 +1,6 @@
 """The streaming change feed, fed in arrival order and restarted midway, equals the batch feed."""
 
+import datetime
 import tempfile
 
 import pytest
@@ -55,3 +56,21 @@ def test_empty_log_gives_no_events(spark):
     spark.createDataFrame([], ZNODE_LOG_SCHEMA).write.parquet(f"{source}/part-0")
     out = run_change_feed_stream(spark, f"{source}/part-*", JobRun(spark, "empty-stream-test"))
     assert out.count() == 0
+
+
+def test_finished_run_goes_on_when_files_arrive(spark):
+    # The requests are made up for the test.
+    source, run = tempfile.mkdtemp(prefix="webcells-growing-log-"), JobRun(spark, "growing-stream-test")
+    deliveries = [[("/a/x", 1, "put", "1"), ("/b", 2, "put", "1")], [("/b", 4, "put", "2"), ("/a/x", 3, "delete", None)],
+                  [("/b", 5, "delete", None)]]
+    for i, rows in enumerate(deliveries):
+        stamped = [(*row, datetime.datetime(2026, 1, 1, i, row[1])) for row in rows]
+        spark.createDataFrame(stamped, ZNODE_LOG_SCHEMA).coalesce(1).write.parquet(f"{source}/part-{i}")
+        events = run_change_feed_stream(spark, f"{source}/part-*", run)
+        problem = diff(events.collect(), change_feed(spark.read.parquet(f"{source}/part-*")).collect())
+        assert not problem, problem
+
+
+def test_parent_of_a_path_with_a_line_break(spark):
+    log = spark.createDataFrame([("/a\nb/c", 1, "put", "", None)], ZNODE_LOG_SCHEMA)
+    assert ("/a\nb", 1, "children_changed") in set(map(tuple, change_feed(log).collect()))

@@ -29,6 +29,11 @@ def test_format_round_trip(spark):
     assert sorted((r.id or 0, r.name or "") for r in back) == [(0, "x"), (1, "ann"), (3, ""), (6, "")]
 
 
+def test_carriage_return_makes_a_number_unreadable(spark):
+    lines = spark.createDataFrame([("7\r",), ("7\r,bob",), ("7,bob\r",)], "line string")
+    assert [(r.id, r.name) for r in parse_lines(lines, STUDENT).collect()] == [(None, None), (None, "bob"), (7, "bob\r")]
+
+
 def _log(spark, reqs):
     """A request log made up for the test."""
     import datetime as dt
@@ -37,13 +42,13 @@ def _log(spark, reqs):
 
 
 def test_change_feed_states(spark):
-    log = _log(spark, [("/data1", 1, "put", "hello"), ("/data1", 2, "put", "222"),
-                       ("/data1", 3, "delete", None), ("/data1", 4, "delete", None),
-                       ("/data1", 2, "put", "222"), ("/a/b", 5, "delete", None), ("/a/b", 6, "put", "")])
+    log = _log(spark, [("/lamps/hall", 1, "put", "off"), ("/lamps/hall", 2, "put", "dim"),
+                       ("/lamps/hall", 3, "delete", None), ("/lamps/hall", 4, "delete", None),
+                       ("/lamps/hall", 2, "put", "dim"), ("/a/b", 5, "delete", None), ("/a/b", 6, "put", "")])
     got = sorted((r.path, r.seq, r.event) for r in change_feed(log, n_buckets=2).collect())
     assert got == sorted([
-        ("/data1", 1, "created"), ("/", 1, "children_changed"), ("/data1", 2, "changed"),
-        ("/data1", 3, "deleted"), ("/", 3, "children_changed"),
+        ("/lamps/hall", 1, "created"), ("/lamps", 1, "children_changed"), ("/lamps/hall", 2, "changed"),
+        ("/lamps/hall", 3, "deleted"), ("/lamps", 3, "children_changed"),
         ("/a/b", 6, "created"), ("/a", 6, "children_changed"),
     ])
 

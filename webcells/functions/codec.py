@@ -95,4 +95,4 @@ def java_trim(s: Column | str) -> Column:
     Spark's ``trim`` removes only spaces; this also removes tabs, line breaks
     and the other control characters, like ``String.trim`` on the JVM.
     """
-    return F.regexp_replace(_col(s), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(s), r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # scheme "://" host "/" rest; the host has no slash, the rest is kept verbatim.
-URL_PATTERN = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/]+)/(.*)$"
+URL_PATTERN = r"(?s)\A([A-Za-z][A-Za-z0-9+.\-]*)://([^/]+)/(.*)\z"
 
 
 def url_row_key(url: Column) -> Column:

@@ -18,7 +18,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from webcells.operators.joins import broadcast_if_small
 
 VERSION_COLUMNS = ["ts", "value"]
 
@@ -90,13 +89,12 @@ def get_row(cells: DataFrame, key, table_name: str | None = None) -> DataFrame:
 def get_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Newest cells of every row named in ``keys``, treated as a set.
 
-    A semi join keeps repeated keys from multiplying output. A key set that
-    passes the size check is broadcast, so the cell table is filtered where it
-    is read without a shuffle; a larger one is joined by shuffle. Either way
-    the lookup runs before aggregation.
+    A semi join keeps repeated keys from multiplying output, and runs before
+    the aggregation. How the sides meet is left to adaptive execution, which
+    measures them.
     """
     rows = row_columns(cells)
-    wanted = broadcast_if_small(keys.select(*rows).distinct())
+    wanted = keys.select(*rows).distinct()
     return newest_cells(cells.join(wanted, rows, "left_semi"))
 
 
@@ -193,21 +191,10 @@ def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
 def delete_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Remove whole rows, all families and versions; unknown keys are ignored."""
     rows = row_columns(cells)
-    doomed = broadcast_if_small(keys.select(*rows).distinct())
+    doomed = keys.select(*rows).distinct()
     return distinct_versions(cells.join(doomed, rows, "left_anti"))
 
 
-def complete_puts(mutations: DataFrame) -> DataFrame:
-    """Put mutations that name a whole cell: family, qualifier and value present.
-
-    A put lacking any of them cannot write a cell and is not applied.
-    """
-    return mutations.where(
-        (F.col("op") == "put")
-        & F.col("family").isNotNull() & F.col("qualifier").isNotNull() & F.col("value").isNotNull()
-    )
-
-
 def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     """Apply puts and whole-row deletes in ascending ``mutation_id``.
 
@@ -219,7 +206,7 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     rows = row_columns(cells)
     order = _cell_order(cells)
     muts = mutations.dropDuplicates(["mutation_id"])
-    last_delete = broadcast_if_small(
+    last_delete = (
         muts.where(F.col("op") == "delete")
         .groupBy(*rows)
         .agg(F.max("mutation_id").alias("_deleted_at"))
@@ -230,7 +217,7 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
         .withColumn("_at", F.lit(-1).cast("bigint"))
     )
     puts = (
-        complete_puts(muts)
+        muts.where(F.col("op") == "put")
         .join(last_delete, rows, "left")
         .where(F.col("_deleted_at").isNull() | (F.col("mutation_id") > F.col("_deleted_at")))
         .select(*order, F.col("mutation_id").alias("_at"))
@@ -279,11 +266,11 @@ def region_of(key: Column, splits: Sequence) -> Column:
     return region.cast("int")
 
 
-def undeclared_families(cells: DataFrame, families: Sequence[str], limit: int = 100) -> list[str]:
-    """Names of families outside the declared set, for an error message."""
+def undeclared_families(cells: DataFrame, families: Sequence[str]) -> list[str]:
+    """Names of all families outside the declared set, for an error message."""
     found = (
         cells.where(~F.col("family").isin(list(families)))
-        .select("family").distinct().orderBy("family").limit(limit).collect()
+        .select("family").distinct().orderBy("family").collect()
     )
     return [r.family for r in found]
 

@@ -203,18 +203,23 @@ def stale_inlinks(newest: DataFrame) -> DataFrame:
 
     The fetch time is the ``ts`` of the newest status cell. Per page: the
     number of inlink cells and how many of them were last written before
-    that fetch. Only pages with at least one stale inlink are listed. The
-    per-page fetch time is joined to the inlink cells, which stay long-form,
-    so a hub page's inlinks spread over many tasks.
+    that fetch. Only pages with at least one stale inlink are listed. A page's
+    inlinks are joined and counted in shares, picked by their source, and the
+    counts are added up, so a hub page spreads over many tasks.
     """
-    fetches = newest.where(_is("f", "st")).select("row_key", F.col("ts").alias("fetched_at"))
+    shares = int(newest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    every_share = F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")
+    fetches = newest.where(_is("f", "st")).select("row_key", F.col("ts").alias("fetched_at"), every_share)
     urls = newest.where(_is("f", "bas")).select("row_key", utf8_text("value").alias("url"))
-    inlinks = newest.where(F.col("family") == "il").select("row_key", "ts")
+    inlinks = newest.where(F.col("family") == "il").select(
+        "row_key", "ts", F.pmod(F.hash("qualifier"), F.lit(shares)).alias("share"))
     counted = (
-        inlinks.join(fetches, "row_key")
-        .groupBy("row_key", "fetched_at")
+        inlinks.join(fetches, ["row_key", "share"])
+        .groupBy("row_key", "share", "fetched_at")
         .agg(F.count(F.lit(1)).alias("n_inlinks"),
              F.count(F.when(F.col("ts") < F.col("fetched_at"), F.lit(1))).alias("n_stale"))
+        .groupBy("row_key", "fetched_at")
+        .agg(F.sum("n_inlinks").alias("n_inlinks"), F.sum("n_stale").alias("n_stale"))
         .where(F.col("n_stale") > 0)
     )
     return counted.join(urls, "row_key", "left").select(

@@ -19,7 +19,7 @@ popular targets before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webcells.functions.codec import java_trim
@@ -33,13 +33,13 @@ def seed_messages(edges_by_row: DataFrame, senders: DataFrame,
                   initial: float = INITIAL_RANK, trim_targets: bool = False) -> DataFrame:
     """Seed messages ``(url, share)``.
 
-    ``edges_by_row`` holds ``row_key, dst`` per stored outlink and ``senders``
+    ``edges_by_row`` holds ``dst, out_degree`` per stored outlink and ``senders``
     holds ``row_key, url, out_degree`` per fetched page. Rows sharing a URL
     each send. With ``trim_targets`` each target loses surrounding characters
     at or below U+0020; the out-degree and the zero message are unchanged.
     """
     dst = java_trim(F.col("dst")) if trim_targets else F.col("dst")
-    shares = edges_by_row.join(senders.select("row_key", "out_degree"), "row_key").select(
+    shares = edges_by_row.select(
         dst.alias("url"), (F.lit(initial) / F.col("out_degree")).alias("share")
     )
     zeros = senders.where((F.col("out_degree") == 0) & F.col("url").isNotNull()).select(

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webcells.operators import cells as C
-from webcells.operators.joins import broadcast_if_small
 from webcells.operators.users import decode_rows, encode_rows
 from webcells.plans.sql_fragments import int32 as _i32
 from webcells.plans.sql_fragments import int32_bytes as _i32b
 from webcells.plans.sql_fragments import utf8 as _utf8
 from webcells.plans.storage import JobRun
-from webcells.sources.presplit import read_presplit, write_presplit
+from webcells.sources.presplit import lookup_presplit, read_presplit, region_number, write_presplit
 from webcells.sources.tables import CELLSTORE_SCHEMA, cell_mutations, cellstore, webtable
 
 CELL_COLUMNS = ["table_name", "row_key", "family", "qualifier", "ts", "value"]
@@ -29,6 +28,7 @@ TAG_FAMILY, TAG_QUALIFIER, TAG_VALUE, TAG_TS = "t", "tag", b"p", 1790812800000
 VERSION_LIMITS = {"hist": 5}
 DECLARED_FAMILIES = ("info", "stat", "hist")
 SPLIT_POINTS = (b"1000", b"2000", b"3000")
+PRESPLIT_SCHEMA = T.StructType([T.StructField("region", T.IntegerType()), *CELLSTORE_SCHEMA.fields])
 
 
 def scan_newest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def filter_by_family(spark: SparkSession, tables_dir: str, pattern: str = "^info
 def get_versions(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Up to ``n`` newest versions of every cell of the rows the batch names."""
     store = cellstore(spark, tables_dir)
-    keys = broadcast_if_small(mutation_keys(spark, tables_dir))
+    keys = mutation_keys(spark, tables_dir)
     rows = store.join(keys, ["table_name", "row_key"], "left_semi")
     return C.cell_versions(rows, n)
 
@@ -78,7 +78,7 @@ def scan_cell_versions(spark: SparkSession, tables_dir: str, n: int = 3) -> Data
 
 def _puts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
-        C.complete_puts(cell_mutations(spark, tables_dir))
+        cell_mutations(spark, tables_dir).where(F.col("op") == "put")
         .select(*CELL_COLUMNS)
         .dropDuplicates()
     )
@@ -138,8 +138,17 @@ def presplit_bulk_load(spark: SparkSession, tables_dir: str, table_name: str = U
     run = run or JobRun(spark, "presplit_bulk_load")
     if not run.done("table"):
         write_presplit(rows, run.new_attempt("table"), families, splits)
-    schema = T.StructType([T.StructField("region", T.IntegerType()), *CELLSTORE_SCHEMA.fields])
-    return read_presplit(spark, run.committed("table"), schema).select("region", *CELL_COLUMNS)
+    return read_presplit(spark, run.committed("table"), PRESPLIT_SCHEMA).select("region", *CELL_COLUMNS)
+
+
+def presplit_row_lookup(spark: SparkSession, tables_dir: str, key: bytes = LOOKUP_KEY,
+                        run: JobRun | None = None) -> DataFrame:
+    """Newest cells of one user row, read from the one key range that can hold it."""
+    run = run or JobRun(spark, "presplit_row_lookup")
+    presplit_bulk_load(spark, tables_dir, run=run)
+    found = lookup_presplit(spark, run.committed("table"), SPLIT_POINTS, key, PRESPLIT_SCHEMA)
+    region = F.lit(region_number(key, SPLIT_POINTS)).alias("region")
+    return C.newest_cells(found.select(*CELL_COLUMNS)).select(region, *CELL_COLUMNS)
 
 
 def _all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,11 +221,10 @@ RETAIN_VERSIONS_SQL = (
     "WHERE r <= CASE WHEN family = 'hist' THEN 5 ELSE 1 END"
 )
 
-_COMPLETE_PUT = "op = 'put' AND family IS NOT NULL AND qualifier IS NOT NULL AND value IS NOT NULL"
-_PUTS = f"SELECT DISTINCT {_CELL}, ts, value FROM cell_mutations WHERE {_COMPLETE_PUT}"
+_PUTS = f"SELECT DISTINCT {_CELL}, ts, value FROM cell_mutations WHERE op = 'put'"
 
 PUT_CELLS_UPSERT_SQL = f"""
-SELECT {_CELL}, ts, arg_max(value, (src, value)) AS value FROM (
+SELECT {_CELL}, ts, first(value ORDER BY src DESC, value DESC NULLS LAST) AS value FROM (
   SELECT {_CELL}, ts, value, 0 AS src FROM cellstore
   UNION ALL SELECT {_CELL}, ts, value, 1 AS src FROM ({_PUTS}))
 GROUP BY {_CELL}, ts"""
@@ -238,8 +246,8 @@ survivors AS (
   UNION ALL
   SELECT m.table_name, m.row_key, m.family, m.qualifier, m.ts, m.value, m.mutation_id AS mut_at
   FROM muts m LEFT JOIN last_delete d ON d.table_name = m.table_name AND d.row_key = m.row_key
-  WHERE m.{_COMPLETE_PUT} AND (d.del_id IS NULL OR m.mutation_id > d.del_id))
-SELECT {_CELL}, ts, arg_max(value, mut_at) AS value FROM survivors GROUP BY {_CELL}, ts"""
+  WHERE m.op = 'put' AND (d.del_id IS NULL OR m.mutation_id > d.del_id))
+SELECT {_CELL}, ts, first(value ORDER BY mut_at DESC) AS value FROM survivors GROUP BY {_CELL}, ts"""
 
 TAG_ROWS_SQL = f"""
 SELECT {_CELL}, ts, arg_max(value, src) AS value FROM (
@@ -249,6 +257,10 @@ SELECT {_CELL}, ts, arg_max(value, src) AS value FROM (
   FROM cellstore WHERE table_name = 'crm:user')
 GROUP BY {_CELL}, ts"""
 
+PRESPLIT_ROW_LOOKUP_SQL = f"""
+SELECT 1::INTEGER AS region, {_CELL}, max(ts) AS ts, arg_max(value, ts) AS value
+FROM cellstore WHERE table_name = 'crm:user' AND row_key = '1000'::BLOB GROUP BY {_CELL}"""
+
 PRESPLIT_BULK_LOAD_SQL = f"""
 SELECT ((row_key >= '1000'::BLOB)::INT + (row_key >= '2000'::BLOB)::INT
         + (row_key >= '3000'::BLOB)::INT)::INTEGER AS region, {_CELL}, ts, value

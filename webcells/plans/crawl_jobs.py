@@ -19,9 +19,13 @@ URL_PATTERN_SQL = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/]+)/(.*)$"
 EXTRACTED_COLUMNS = [("f", "bas"), ("f", "st"), ("p", "t")]
 
 
-def crawl_state(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Newest crawl cells and the typed page summary built from them."""
-    newest = C.newest_cells(webtable(spark, tables_dir))
+def crawl_state(spark: SparkSession, tables_dir: str, *families: str) -> tuple[DataFrame, DataFrame]:
+    """Newest crawl cells and the typed page summary built from them.
+
+    With ``families`` only those are read, and what rests on others is null or 0.
+    """
+    cells = webtable(spark, tables_dir)
+    newest = C.newest_cells(cells.where(F.col("family").isin(*families)) if families else cells)
     return newest, W.typed_pages(W.page_summary(newest))
 
 
@@ -59,7 +63,7 @@ def crawl_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One directed edge per stored outlink of a fetched page with a URL."""
-    newest, pages = crawl_state(spark, tables_dir)
+    newest, pages = crawl_state(spark, tables_dir, "f", "ol")
     return W.link_edges(newest, W.fetched(pages))
 
 
@@ -71,7 +75,7 @@ def link_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Derived reversed-host key of each page URL, flagged against the stored key."""
-    _, pages = crawl_state(spark, tables_dir)
+    _, pages = crawl_state(spark, tables_dir, "f")
     return W.url_keys(pages)
 
 
@@ -90,7 +94,7 @@ def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_url_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages stored under more than one row key with the same newest URL."""
-    _, pages = crawl_state(spark, tables_dir)
+    _, pages = crawl_state(spark, tables_dir, "f")
     return W.duplicate_url_rows(pages)
 
 

@@ -49,7 +49,7 @@ def senders(pages: DataFrame) -> DataFrame:
 
 
 def seed_from(links: DataFrame, pages: DataFrame, trim_targets: bool = False) -> DataFrame:
-    return G.seed_ranks(links.select("row_key", "dst"), senders(pages), trim_targets=trim_targets)
+    return G.seed_ranks(links.select("dst", "out_degree"), senders(pages), trim_targets=trim_targets)
 
 
 def edges_from(links: DataFrame) -> DataFrame:
@@ -101,18 +101,25 @@ class RankRun:
         """Damped step ``k`` from ``previous`` and its largest rank change.
 
         The change is gathered by ``observe`` while the step is written, so a
-        step costs one job. A step committed by an earlier run is read and its
-        change recomputed from the two stored rank tables.
+        step costs one job. Each URL's change is stored with its rank, so a
+        later run can go on from this step alone.
         """
-        name = f"ranks-{k}"
-        if self.run.done(name):
-            after = self.run.read(name)
-            return after, G.max_change(previous, after).collect()[0]["delta"]
+        name = f"converging-{k}"
         observation = Observation(f"{self.run.run_id}-{name}")
         stepped = G.rank_step_with_change(previous, self.graph()).observe(
             observation, F.max("change").alias("delta"))
-        after = self.run.stage(name, lambda: stepped.select("url", "rank"))
-        return after, observation.get["delta"]
+        after = self.run.stage(name, lambda: stepped)
+        return after.select("url", "rank"), observation.get["delta"]
+
+    def last_observed(self, most: int) -> tuple[int, DataFrame, float | None]:
+        """The last committed step of a converging run with its ranks and largest change; step 0 is the seed."""
+        k = 0
+        while k < most and self.run.done(f"converging-{k + 1}"):
+            k += 1
+        if k == 0:
+            return 0, self.seed(), float("inf")
+        stored = self.run.read(f"converging-{k}")
+        return k, stored.select("url", "rank"), stored.agg(F.max("change")).first()[0]
 
     def step(self, k: int, damped: bool = True) -> DataFrame:
         """Ranks after ``k`` steps; each step reads the committed previous one.
@@ -190,17 +197,14 @@ def pagerank_converged(spark: SparkSession, tables_dir: str, tol: float = TOLERA
     """Damped steps from the seed until no rank moves more than ``tol``.
 
     After each step one scalar, the largest change, comes back to the Spark driver.
-    Steps already committed in the run folder are read, not recomputed.
+    A stopped run goes on from the last step committed in its folder.
     """
     rr = _rank_run(spark, tables_dir, "pagerank_converged", run)
-    before = rr.step(0)
-    steps = 0
+    steps, before, delta = rr.last_observed(max_steps)
     try:
-        for k in range(1, max_steps + 1):
-            before, delta = rr.step_observed(k, before)
-            steps = k
-            if delta is None or delta <= tol:
-                break
+        while steps < max_steps and delta is not None and delta > tol:
+            steps += 1
+            before, delta = rr.step_observed(steps, before)
     finally:
         rr.close()
     return before.select("url", "rank", F.lit(steps).cast("int").alias("steps"))
@@ -220,7 +224,7 @@ def keywords_from(pages: DataFrame) -> DataFrame:
 def page_keywords(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """One keyword per fetched URL from its first non-empty anchor and title, written as a table."""
     run = run or JobRun(spark, "page_keywords")
-    _, pages = crawl_state(spark, tables_dir)
+    _, pages = crawl_state(spark, tables_dir, "f", "p", "il")
     return run.stage("keywords", lambda: keywords_from(pages))
 
 
@@ -241,7 +245,7 @@ def build_search_index(spark: SparkSession, tables_dir: str, steps: int = DEFAUL
     the postings and the result table in cell layout.
     """
     rr = _rank_run(spark, tables_dir, "build_search_index", run)
-    rr.run.stage("fetched", lambda: W.extract_fetched(rr.newest))
+    rr.run.stage("fetched", lambda: W.fetched_as_cells(rr.newest, rr.pages))
     ranks = _stepped(rr, steps, True)
     keywords = rr.run.stage("keywords", lambda: keywords_from(rr.pages))
     posts = rr.run.stage("postings", lambda: X.postings(keywords, ranks))

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webcells.plans.storage import JobRun, is_directory, path_exists
+from webcells.plans.storage import JobRun, is_directory, last_committed_batch, path_exists
 from webcells.sources.tables import ZNODE_LOG_SCHEMA, table_path, znode_log
 from webcells.streaming import changes
 from webcells.streaming import feed_stream
 
 ALLOWED_LATENESS = "1 day"
+FILES_PER_TRIGGER = 16
+
+
+class LateRequestError(RuntimeError):
+    """Raised when requests arrived later than the stream allows, so its events would miss them."""
 
 
 def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,7 +29,7 @@ def node_state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_change_feed_stream(spark: SparkSession, source: str, run: JobRun,
                            allowed_lateness: str = ALLOWED_LATENESS,
-                           max_files_per_trigger: int | None = None,
+                           max_files_per_trigger: int | None = FILES_PER_TRIGGER,
                            finish: bool = True) -> DataFrame:
     """Run the streaming feed over ``source`` until it has no new data.
 
@@ -32,8 +37,12 @@ def run_change_feed_stream(spark: SparkSession, source: str, run: JobRun,
     commits, and progress lives in the run's ``checkpoint`` folder, so a
     rerun with the same run resumes where the last one stopped. With
     ``finish`` the requests still held back are released as well, which is
-    right when the input is complete.
+    right when the input is complete. They stay in the stream's state, so a
+    later run over more input goes on from there. A request later than
+    ``allowed_lateness`` raises an error.
     """
+    # Keep the progress of every batch, to see all late requests.
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1_000_000)
     reader = spark.readStream.schema(ZNODE_LOG_SCHEMA)
     if path_exists(spark, source) and not is_directory(spark, source):
         # A single file is read through a glob, which lets the file source
@@ -51,12 +60,17 @@ def run_change_feed_stream(spark: SparkSession, source: str, run: JobRun,
         .start()
     )
     query.awaitTermination()
+    late = sum(op.numRowsDroppedByWatermark for batch in query.recentProgress for op in batch.stateOperators)
+    if late:
+        raise LateRequestError(f"{late} requests arrived more than {allowed_lateness} late")
     streamed = spark.read.schema(feed_stream.EVENT_SCHEMA).parquet(run.path("events"))
     if not finish:
         return streamed
-    if not path_exists(spark, run.path("checkpoint") + "/commits/0"):
+    batch = last_committed_batch(spark, run.path("checkpoint"))
+    if batch is None:
         return streamed  # no batch ran, so no request is held
-    tail = run.stage("drained", lambda: feed_stream.drain(spark, run.path("checkpoint")))
+    # The held requests belong to this batch; after another one they are others.
+    tail = run.stage(f"drained-{batch}", lambda: feed_stream.drain(spark, run.path("checkpoint")))
     return streamed.unionByName(tail)
 
 

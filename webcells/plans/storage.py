@@ -42,6 +42,15 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """Number of the last batch that a stream with this checkpoint folder completed."""
+    fs, commits = _hadoop_path(spark, checkpoint.rstrip("/") + "/commits")
+    if not fs.exists(commits):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(commits)]
+    return max((int(name) for name in names if name.isdigit()), default=None)
+
+
 class JobRun:
     """Folder of one job run, with committed, resumable stages."""
 

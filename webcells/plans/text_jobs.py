@@ -31,13 +31,16 @@ def load_delimited_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_delimited_table(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """Format typed rows back into lines; write accepted lines, quarantine the rest."""
     run = run or JobRun(spark, "write_delimited_table")
+    columns = STUDENT_SCHEMA.fieldNames()
     formatted = run.stage(
         "formatted",
-        lambda: format_lines(load_delimited_table(spark, tables_dir), ["id", "name"], ",", keep=LINE_KEYS),
+        lambda: format_lines(load_delimited_table(spark, tables_dir), columns, ",", keep=[*LINE_KEYS, *columns]),
     )
+    # Each output is a stage of its own, so a stop between them leaves neither out.
+    run.stage("rejected", lambda: formatted.where("rejected").select(*LINE_KEYS, *columns))
     if not run.done("text"):
-        write_delimited(formatted, run.new_attempt("text"), run.new_attempt("rejected"), LINE_KEYS)
-    return formatted
+        write_delimited(formatted, run.new_attempt("text"))
+    return formatted.select(*LINE_KEYS, "line", "rejected")
 
 
 def rows_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,10 +21,10 @@ from pyspark.sql import types as T
 NULL_TEXT = "\\N"
 
 _INTEGRAL = {
-    "int": r"^[+-]?[0-9]+$",
-    "bigint": r"^[+-]?[0-9]+$",
-    "smallint": r"^[+-]?[0-9]+$",
-    "tinyint": r"^[+-]?[0-9]+$",
+    "int": r"\A[+-]?[0-9]+\z",
+    "bigint": r"\A[+-]?[0-9]+\z",
+    "smallint": r"\A[+-]?[0-9]+\z",
+    "tinyint": r"\A[+-]?[0-9]+\z",
 }
 
 
@@ -82,11 +82,6 @@ def format_lines(rows: DataFrame, columns: Sequence[str], sep: str = ",",
     )
 
 
-def write_delimited(formatted: DataFrame, path: str, quarantine_path: str,
-                    rejected_columns: Sequence[str]) -> None:
-    """Write accepted lines as text files; keep rejected rows apart as Parquet.
-
-    Both paths must be new locations.
-    """
+def write_delimited(formatted: DataFrame, path: str) -> None:
+    """Write the accepted lines as text files; ``path`` must be a new location."""
     formatted.where(~F.col("rejected")).select("line").write.option("lineSep", "\n").text(path)
-    formatted.where(F.col("rejected")).select(*rejected_columns).write.parquet(quarantine_path)

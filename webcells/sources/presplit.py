@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from webcells.operators.cells import presplit_layout, region_of, undeclared_families
+from webcells.operators.cells import presplit_layout, undeclared_families
 
 
 class UndeclaredFamilyError(ValueError):
@@ -44,13 +44,18 @@ def read_presplit(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.parquet(path)
 
 
-def lookup_presplit(spark: SparkSession, path: str, splits: Sequence, key) -> DataFrame:
+def region_number(key, splits: Sequence) -> int:
+    """Number of the key range that holds ``key``: the split points at or below it."""
+    return sum(split <= key for split in splits)
+
+
+def lookup_presplit(spark: SparkSession, path: str, splits: Sequence, key,
+                    schema: T.StructType | None = None) -> DataFrame:
     """Cells of one row key, reading only the key's range folder.
 
     Catalyst cannot derive ``region`` from ``row_key``, so the region
     predicate is added here; it prunes partitions, and the key predicate is
     pushed into the Parquet scan of the one remaining folder.
     """
-    table = read_presplit(spark, path)
-    region = spark.range(1).select(region_of(F.lit(key), splits).alias("r")).first().r
-    return table.where((F.col("region") == region) & (F.col("row_key") == F.lit(key)))
+    table = read_presplit(spark, path, schema)
+    return table.where((F.col("region") == region_number(key, splits)) & (F.col("row_key") == F.lit(key)))

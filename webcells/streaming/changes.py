@@ -20,12 +20,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+
+def default_buckets(frame: DataFrame) -> int:
+    """Buckets for one path's requests: as many as the session has shuffle partitions."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def parent_path(path: Column) -> Column:
     """Text before the last ``/``, or ``/`` for top-level paths."""
-    parent = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    parent = F.regexp_extract(path, r"(?s)\A(.*)/[^/]*\z", 1)
     return F.when(parent == "", F.lit("/")).otherwise(parent)
 
 
@@ -34,8 +37,9 @@ def distinct_requests(log: DataFrame) -> DataFrame:
     return log.select("path", "seq", "op", "value").dropDuplicates(["path", "seq"])
 
 
-def seq_buckets(requests: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> Column:
+def seq_buckets(requests: DataFrame, n_buckets: int | None = None) -> Column:
     """Bucket index from global ``seq`` quantiles; order-preserving within a path."""
+    n_buckets = n_buckets or default_buckets(requests)
     if n_buckets <= 1:
         return F.lit(0)
     probs = [i / n_buckets for i in range(1, n_buckets)]
@@ -46,7 +50,7 @@ def seq_buckets(requests: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> Column
     return bucket
 
 
-def with_previous_op(requests: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def with_previous_op(requests: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Add ``prev_op``: the op of the path's previous request, null for its first."""
     bucketed = requests.withColumn("bucket", seq_buckets(requests, n_buckets))
     within = bucketed.withColumn(
@@ -81,7 +85,7 @@ def classify(requests_with_prev: DataFrame) -> DataFrame:
     return own.unionByName(parents)
 
 
-def change_feed(log: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def change_feed(log: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Notifications ``path, seq, event`` of a whole request log."""
     return classify(with_previous_op(distinct_requests(log), n_buckets))
 
@@ -91,22 +95,28 @@ def node_snapshot(log: DataFrame) -> DataFrame:
 
     ``created_seq`` is the put that last made the node present (the first put
     after its last delete), ``modified_seq`` its last put, and ``version`` the
-    number of puts after ``created_seq``. Two partial aggregations and a join
-    keyed by path; no per-path ordering is needed.
+    number of puts after ``created_seq``. A path's requests are summed up for
+    each ``seq`` bucket on its own, so a busy path spreads over many tasks, and
+    only the summaries of a path come together.
     """
     requests = distinct_requests(log)
-    last = requests.groupBy("path").agg(
-        F.max_by("op", "seq").alias("last_op"),
-        F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("last_delete"),
-    ).where(F.col("last_op") == "put")
-    since = (
-        requests.where(F.col("op") == "put")
-        .join(last.select("path", "last_delete"), "path")
-        .where(F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete")))
+    bucketed = requests.withColumn("bucket", seq_buckets(requests))
+    inside = Window.partitionBy("path", "bucket")
+    cleared = F.max(F.when(F.col("op") == "delete", F.col("seq"))).over(inside)
+    since = (F.col("op") == "put") & (F.col("cleared").isNull() | (F.col("seq") > F.col("cleared")))
+    summaries = bucketed.withColumn("cleared", cleared).groupBy("path", "bucket").agg(
+        F.max("cleared").alias("cleared"),
+        F.min(F.when(since, F.col("seq"))).alias("first"),
+        F.max(F.when(since, F.struct("seq", "value"))).alias("last"),
+        F.count_if(since).alias("puts"),
     )
-    return since.groupBy("path").agg(
-        F.max_by("value", "seq").alias("value"),
-        F.min("seq").alias("created_seq"),
-        F.max("seq").alias("modified_seq"),
-        (F.count(F.lit(1)) - 1).cast("int").alias("version"),
+    # Puts count from the bucket of the path's last delete on.
+    last_cleared = F.max(F.when(F.col("cleared").isNotNull(), F.col("bucket"))).over(Window.partitionBy("path"))
+    return (
+        summaries.withColumn("from", F.coalesce(last_cleared, F.lit(0)))
+        .where((F.col("bucket") >= F.col("from")) & (F.col("puts") > 0))
+        .groupBy("path")
+        .agg(F.max("last").alias("last"), F.min("first").alias("created_seq"), F.sum("puts").alias("puts"))
+        .select("path", F.col("last.value").alias("value"), "created_seq", F.col("last.seq").alias("modified_seq"),
+                (F.col("puts") - 1).cast("int").alias("version"))
     )
