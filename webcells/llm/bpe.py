@@ -35,7 +35,7 @@ LATIN_SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+| ?[0
 NOT_LATIN = re.compile("[^\x00-\x1b\x20-\xff]")
 
 # Distinct pieces whose tokens a Python worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 350_000
 NO_PAIR = 1 << 62
 
 
