@@ -40,6 +40,10 @@ CASES = [
     (W.status_counts, W.CRAWL_STATUS_COUNTS_SQL),
     (W.duplicate_url_rows, W.DUPLICATE_URL_ROWS_SQL),
     (W.stale_inlinks, W.STALE_INLINKS_SQL),
+    (W.reconcile_inlinks, W.RECONCILE_INLINKS_SQL),
+    (C.call_usage_by_month, C.CALL_USAGE_BY_MONTH_SQL),
+    (X.crawl_frontier, X.CRAWL_FRONTIER_SQL),
+    (X.search_index_changes, X.SEARCH_INDEX_CHANGES_SQL),
     (X.host_rank_rollup, X.HOST_RANK_ROLLUP_SQL),
     (X.seed_page_ranks, X.SEED_PAGE_RANKS_SQL),
     (X.seed_page_ranks_trimmed, X.SEED_PAGE_RANKS_TRIMMED_SQL),

@@ -21,6 +21,7 @@ from webcells.functions.codec import (
     decimal_text_bytes,
     float32_from_bytes,
     int32_from_bytes,
+    java_trim,
     utf8_text,
 )
 from webcells.functions.keys import url_row_key
@@ -29,6 +30,8 @@ from webcells.operators.cells import newest_cells
 FETCHED = 2
 FETCHED_BYTES = bytes([0, 0, 0, 2])
 LINK_FAMILIES = ("il", "ol")
+# Unfetched, and failed with a retry due.
+DUE_STATUSES = (1, 34)
 
 
 def _is(family: str, qualifier: str | None = None) -> Column:
@@ -225,3 +228,68 @@ def stale_inlinks(newest: DataFrame) -> DataFrame:
     return counted.join(urls, "row_key", "left").select(
         "row_key", "url", "fetched_at", "n_inlinks", "n_stale"
     )
+
+
+def page_links(newest: DataFrame, pages: DataFrame, family: str) -> DataFrame:
+    """``row_key, url, other, anchor`` for every inlink (``il``) or outlink (``ol``) of pages with a URL."""
+    named = pages.where(F.col("url").isNotNull()).select("row_key", "url")
+    links = newest.where(F.col("family") == family).select(
+        "row_key", F.col("qualifier").alias("other"), utf8_text("value").alias("anchor"))
+    return links.join(named, "row_key").select("row_key", "url", "other", "anchor")
+
+
+def crawl_frontier(links: DataFrame, pages: DataFrame, ranks: DataFrame) -> DataFrame:
+    """URLs the next crawl should fetch: ``url, known, n_pages, rank``.
+
+    ``links`` holds ``row_key, dst`` of fetched pages, ``pages`` all crawl rows
+    and ``ranks`` a rank per URL. A URL is due when no row with it has a status
+    other than unfetched, retry or none. URLs compare without surrounding
+    white space. Link counts, statuses and ranks meet in one aggregation keyed
+    by URL, so popular targets are combined before the shuffle.
+    """
+    def facts(rows: DataFrame, url: Column, **given: Column) -> DataFrame:
+        return rows.select(url.alias("url"), *[
+            given.get(name, F.lit(None)).cast(kind).alias(name)
+            for name, kind in (("known", "boolean"), ("linked", "long"), ("settled", "boolean"), ("rank", "double"))])
+
+    # Targets that differ only in white space are one link of their page.
+    targets = links.select("row_key", java_trim("dst").alias("dst")).distinct()
+    settled = F.coalesce(~F.col("status").isin(*DUE_STATUSES), F.lit(False))
+    together = (facts(targets, F.col("dst"), known=F.lit(False), linked=F.lit(1))
+                .unionByName(facts(pages, java_trim("url"), known=F.lit(True), settled=settled))
+                .unionByName(facts(ranks, F.col("url"), rank=F.col("rank"))))
+    merged = together.where(F.length("url") > 0).groupBy("url").agg(
+        F.max("known").alias("known"), F.coalesce(F.sum("linked"), F.lit(0)).alias("n_pages"),
+        F.max("settled").alias("settled"), F.max("rank").alias("rank"))
+    # URLs that only have a rank are neither crawled nor linked under this spelling.
+    return merged.where(F.col("known").isNotNull() & ~F.coalesce("settled", F.lit(False))).select(
+        "url", "known", "n_pages", "rank")
+
+
+def reconcile_inlinks(newest: DataFrame, fetched_pages: DataFrame) -> DataFrame:
+    """Stored inlinks against the outlinks of fetched pages: ``src, dst, state, inlink_anchor, outlink_anchor``.
+
+    ``both`` sides agree; a link is ``missing`` when its target does not store
+    it, ``gone`` when its fetched source no longer has it, and ``unchecked``
+    when its source was not fetched. Links to pages not fetched are left out.
+    Of several anchors for one pair the greatest is kept.
+    """
+    stored = page_links(newest, fetched_pages, "il").select(
+        F.col("other").alias("src"), F.col("url").alias("dst"), F.col("anchor").alias("inlink_anchor"),
+        F.lit(True).alias("stored"))
+    actual = page_links(newest, fetched_pages, "ol").select(
+        F.col("url").alias("src"), F.col("other").alias("dst"), F.col("anchor").alias("outlink_anchor"),
+        F.lit(True).alias("actual"))
+    pairs = stored.unionByName(actual, allowMissingColumns=True).groupBy("src", "dst").agg(
+        *[F.max(c).alias(c) for c in ("inlink_anchor", "outlink_anchor", "stored", "actual")])
+    # One lookup tells the rest: a stored link's target is fetched, an actual link's source is.
+    urls = fetched_pages.where(F.col("url").isNotNull()).select(F.col("url").alias("asked")).distinct()
+    asked = F.when(F.col("stored"), F.col("src")).otherwise(F.col("dst"))
+    fetched_end = F.col("found.asked").isNotNull()
+    state = (F.when(F.col("stored") & F.col("actual"), "both")
+             .when(F.col("stored"), F.when(fetched_end, "gone").otherwise("unchecked"))
+             .when(fetched_end, "missing"))
+    return (pairs.withColumn("asked", asked).alias("pairs")
+            .join(urls.alias("found"), F.col("pairs.asked") == F.col("found.asked"), "left")
+            .select("src", "dst", state.alias("state"), "inlink_anchor", "outlink_anchor")
+            .where(F.col("state").isNotNull()))

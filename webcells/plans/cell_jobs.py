@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from webcells.operators import calls as U
 from webcells.operators import cells as C
 from webcells.operators.users import decode_rows, encode_rows
 from webcells.plans.sql_fragments import int32 as _i32
@@ -23,6 +24,7 @@ from webcells.sources.tables import CELLSTORE_SCHEMA, cell_mutations, cellstore,
 CELL_COLUMNS = ["table_name", "row_key", "family", "qualifier", "ts", "value"]
 
 USER_TABLE = "crm:user"
+CALL_TABLE = "telecom:calllog"
 LOOKUP_KEY = "1000".encode()
 TAG_FAMILY, TAG_QUALIFIER, TAG_VALUE, TAG_TS = "t", "tag", b"p", 1790812800000
 VERSION_LIMITS = {"hist": 5}
@@ -185,6 +187,18 @@ def encode_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_rows(decode_values(spark, tables_dir), USER_TABLE)
 
 
+def call_usage_by_month(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
+    """Calls, missed calls, duration and callees per caller and month; calls with malformed keys are set apart.
+
+    Those calls go to the run's ``malformed`` table.
+    """
+    run = run or JobRun(spark, "call_usage_by_month")
+    log = cellstore(spark, tables_dir).where(F.col("table_name") == CALL_TABLE)
+    calls = run.stage("calls", lambda: U.calls(log))
+    run.stage("malformed", lambda: calls.where(F.col("caller").isNull()).drop("caller", "month"))
+    return U.usage_by_month(calls.where(F.col("caller").isNotNull()))
+
+
 # Reference SQL (DuckDB) over the stored tables, one statement per job.
 
 _CELL = "table_name, row_key, family, qualifier"
@@ -294,3 +308,21 @@ SELECT 'crm:user' AS table_name, row_key, family, qualifier, value FROM (
   UNION ALL SELECT row_key, 'stat', 'age', """ + _i32b("age") + """ FROM users
   UNION ALL SELECT row_key, 'stat', 'income', """ + _i32b("income") + """ FROM users)
 WHERE value IS NOT NULL"""
+
+CALL_USAGE_BY_MONTH_SQL = f"""
+WITH newest AS ({_NEWEST.format(src="(SELECT * FROM cellstore WHERE table_name = 'telecom:calllog')")}),
+calls AS (
+  SELECT try(decode(row_key)) AS key,
+    max(value) FILTER (WHERE family = 'f' AND qualifier = 'kind') AS kind,
+    max(value) FILTER (WHERE family = 'f' AND qualifier = 'duration') AS duration,
+    max(value) FILTER (WHERE family = 'f' AND qualifier = 'callee') AS callee
+  FROM newest GROUP BY row_key),
+timed AS (
+  SELECT regexp_extract(key, '(?s)^(.+)_([0-9]{{19}})_[0-9]+$', 1) AS caller,
+         9223372036854775807::HUGEINT - regexp_extract(key, '(?s)^(.+)_([0-9]{{19}})_[0-9]+$', 2)::HUGEINT AS ms,
+         kind, callee, {_i32('duration')} AS seconds
+  FROM calls WHERE regexp_full_match(key, '(?s)(.+)_([0-9]{{19}})_[0-9]+'))
+SELECT caller, date_trunc('month', make_timestamp((ms * 1000)::BIGINT))::DATE AS month, count(*) AS n_calls,
+       count(*) FILTER (WHERE kind = 'missed'::BLOB) AS n_missed,
+       coalesce(sum(seconds), 0)::BIGINT AS total_duration, count(DISTINCT callee) AS n_callees
+FROM timed WHERE ms BETWEEN 0 AND 253402300799999 GROUP BY ALL"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from webcells.operators import cells as C
 from webcells.operators import crawl as W
+from webcells.operators import index as X
 from webcells.plans.sql_fragments import float32 as _f32
 from webcells.plans.sql_fragments import int32 as _i32
 from webcells.plans.sql_fragments import utf8 as _utf8
@@ -103,6 +104,18 @@ def stale_inlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.stale_inlinks(C.newest_cells(webtable(spark, tables_dir)))
 
 
+def anchor_text_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms of the inlink anchors of fetched pages with the pages each term points to."""
+    newest, pages = crawl_state(spark, tables_dir, "f", "il")
+    return X.anchor_terms(W.page_links(newest, W.fetched(pages), "il"))
+
+
+def reconcile_inlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored inlinks checked against the outlinks of fetched pages, with both anchors."""
+    newest, pages = crawl_state(spark, tables_dir, "f", "il", "ol")
+    return W.reconcile_inlinks(newest, W.fetched(pages))
+
+
 # Reference SQL (DuckDB) over the stored tables, one statement per job.
 
 NEWEST_CRAWL_CELLS_CTE = """newest AS (
@@ -211,3 +224,19 @@ counted AS (
   WHERE i.family = 'il' GROUP BY i.row_key, f.fetched_at)
 SELECT c.row_key, u.url, c.fetched_at, c.n_inlinks, c.n_stale
 FROM counted c LEFT JOIN urls u ON u.row_key = c.row_key WHERE c.n_stale > 0"""
+
+RECONCILE_INLINKS_SQL = f"""WITH {PAGES_CTE},
+named AS (SELECT row_key, url FROM fetched WHERE url IS NOT NULL),
+urls AS (SELECT DISTINCT url FROM named),
+stored AS (
+  SELECT n.qualifier AS src, f.url AS dst, max({_utf8('n.value')}) AS anchor
+  FROM newest n JOIN named f ON n.row_key = f.row_key WHERE n.family = 'il' GROUP BY ALL),
+actual AS (
+  SELECT f.url AS src, n.qualifier AS dst, max({_utf8('n.value')}) AS anchor
+  FROM newest n JOIN named f ON n.row_key = f.row_key
+  WHERE n.family = 'ol' AND n.qualifier IN (SELECT url FROM urls) GROUP BY ALL)
+SELECT coalesce(s.src, a.src) AS src, coalesce(s.dst, a.dst) AS dst,
+       CASE WHEN s.src IS NOT NULL AND a.src IS NOT NULL THEN 'both' WHEN s.src IS NULL THEN 'missing'
+            WHEN s.src IN (SELECT url FROM urls) THEN 'gone' ELSE 'unchecked' END AS state,
+       s.anchor AS inlink_anchor, a.anchor AS outlink_anchor
+FROM stored s FULL JOIN actual a ON s.src = a.src AND s.dst = a.dst"""

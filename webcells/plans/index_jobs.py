@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from webcells.functions.text import text_terms
 from webcells.operators import cells as C
 from webcells.operators import crawl as W
 from webcells.operators import graph as G
@@ -35,6 +36,8 @@ TOLERANCE = 1e-6
 MAX_STEPS = 200
 SEARCH_K = 10
 TOP_K = 100
+# 2026-07-01 UTC, in epoch milliseconds.
+COMPARED_WITH = 1782864000000
 
 
 def outlinks_of_fetched(newest: DataFrame, pages: DataFrame) -> DataFrame:
@@ -60,13 +63,16 @@ def edges_from(links: DataFrame) -> DataFrame:
 class RankRun:
     """Staged state of one rank computation: links, seed, graph and step ranks."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, run: JobRun):
+    def __init__(self, spark: SparkSession, tables_dir: str, run: JobRun, before: int | None = None):
+        """With ``before``, the crawl is taken as it stood at that time, in epoch milliseconds."""
         self.spark = spark
         self.run = run
         # The newest-version aggregation is the widest shuffle of the indexer;
         # it is committed once and every later stage reads it. Score cells are
         # never read by the indexer, so the scan skips them.
         crawl = webtable(spark, tables_dir).where(F.col("family").isin(*INDEXED_FAMILIES))
+        if before is not None:
+            crawl = crawl.where(F.col("ts") < before)
         self.newest = run.stage("newest", lambda: C.newest_cells(crawl))
         self.pages = run.stage("pages", lambda: W.typed_pages(W.page_summary(self.newest)))
         self.links = run.stage("links", lambda: outlinks_of_fetched(self.newest, self.pages))
@@ -75,6 +81,9 @@ class RankRun:
     def seed(self) -> DataFrame:
         return self.run.stage("ranks-0", lambda: seed_from(self.links, self.pages))
 
+    def trimmed_seed(self) -> DataFrame:
+        return self.run.stage("ranks-0-trimmed", lambda: seed_from(self.links, self.pages, trim_targets=True))
+
     def graph(self) -> DataFrame:
         """The static rank graph (edges with list lengths, plus self rows).
 
@@ -160,8 +169,7 @@ def seed_page_ranks(spark: SparkSession, tables_dir: str, run: JobRun | None = N
 
 def seed_page_ranks_trimmed(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """The seed pass with outlink targets trimmed of surrounding white space."""
-    rr = _rank_run(spark, tables_dir, "seed_page_ranks_trimmed", run)
-    return rr.run.stage("ranks-0-trimmed", lambda: seed_from(rr.links, rr.pages, trim_targets=True))
+    return _rank_run(spark, tables_dir, "seed_page_ranks_trimmed", run).trimmed_seed()
 
 
 def write_outlink_lists(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
@@ -253,9 +261,10 @@ def build_search_index(spark: SparkSession, tables_dir: str, steps: int = DEFAUL
     return posts
 
 
-def index_postings(spark: SparkSession, tables_dir: str, job: str, run: JobRun | None = None) -> DataFrame:
+def index_postings(spark: SparkSession, tables_dir: str, job: str, run: JobRun | None = None,
+                   before: int | None = None) -> DataFrame:
     """Postings after the seed and three damped steps (the indexer's ranks)."""
-    rr = _rank_run(spark, tables_dir, job, run)
+    rr = RankRun(spark, tables_dir, run or JobRun(spark, job), before)
     keywords = rr.run.stage("keywords", lambda: keywords_from(rr.pages))
     return rr.run.stage("postings", lambda: X.postings(keywords, _stepped(rr, DEFAULT_STEPS, True)))
 
@@ -313,6 +322,31 @@ def rank_table_as_cells(spark: SparkSession, tables_dir: str, run: JobRun | None
     return table
 
 
+def search_index_changes(spark: SparkSession, tables_dir: str, since: int = COMPARED_WITH,
+                         run: JobRun | None = None) -> DataFrame:
+    """The index as it stood at ``since`` (epoch milliseconds) against the current one, page by page."""
+    run = run or JobRun(spark, "search_index_changes")
+    then = JobRun(spark, "search_index_changes", f"{run.run_id}-until-{since}")
+    return X.index_changes(index_postings(spark, tables_dir, "search_index_changes", then, before=since),
+                           index_postings(spark, tables_dir, "search_index_changes", run))
+
+
+def search_page_text(spark: SparkSession, tables_dir: str, k: int = SEARCH_K, run: JobRun | None = None) -> DataFrame:
+    """The ``k`` best pages whose title and inlink anchors hold all words of each logged search."""
+    rr = _rank_run(spark, tables_dir, "search_page_text", run)
+    pages = W.fetched(rr.pages).where(F.col("url").isNotNull())
+    texts = pages.select("url", F.col("title").alias("text")).unionByName(
+        W.page_links(rr.newest, pages, "il").select("url", F.col("anchor").alias("text")))
+    terms = rr.run.stage("terms", lambda: text_terms(texts, "text", "url").distinct())
+    return X.search_page_text(terms, _stepped(rr, DEFAULT_STEPS, True), search_log(spark, tables_dir), k)
+
+
+def crawl_frontier(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
+    """URLs the next crawl should fetch, with the pages that link to them and their rank as priority."""
+    rr = _rank_run(spark, tables_dir, "crawl_frontier", run)
+    return W.crawl_frontier(rr.links, rr.pages, rr.trimmed_seed())
+
+
 # Reference SQL (DuckDB) over the stored tables, one statement per job.
 
 _GRAPH_CTE = PAGES_CTE + """,
@@ -420,3 +454,27 @@ hosts AS (
 SELECT host, count(*) AS n_urls, sum(rank) AS total_rank, max(rank) AS best_rank,
        arg_min(url, (-rank, url)) AS best_url
 FROM hosts WHERE host IS NOT NULL GROUP BY host"""
+
+SEARCH_INDEX_CHANGES_SQL = f"""
+WITH new AS ({BUILD_SEARCH_INDEX_SQL}),
+old AS ({BUILD_SEARCH_INDEX_SQL.replace('FROM webtable', f'FROM (SELECT * FROM webtable WHERE ts < {COMPARED_WITH})')})
+SELECT coalesce(old.url, new.url) AS url,
+       CASE WHEN old.url IS NULL THEN 'added' WHEN new.url IS NULL THEN 'removed'
+            WHEN old.keyword <> new.keyword THEN 'refiled' ELSE 'kept' END AS change,
+       old.keyword AS old_keyword, new.keyword AS new_keyword, old.rank AS old_rank, new.rank AS new_rank
+FROM old FULL JOIN new ON old.url = new.url"""
+
+_TRIMMED = "regexp_replace({}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+CRAWL_FRONTIER_SQL = f"""
+WITH ranks AS ({SEED_PAGE_RANKS_TRIMMED_SQL}),
+crawl AS (WITH {PAGES_CTE} SELECT row_key, status, {_TRIMMED.format('url')} AS url FROM pages),
+targets AS (
+  WITH {PAGES_CTE} SELECT {_TRIMMED.format('n.qualifier')} AS url, count(DISTINCT n.row_key) AS n_pages
+  FROM newest n JOIN fetched f ON n.row_key = f.row_key WHERE n.family = 'ol' GROUP BY ALL),
+candidates AS (SELECT url FROM targets UNION SELECT url FROM crawl WHERE url IS NOT NULL)
+SELECT c.url, c.url IN (SELECT url FROM crawl WHERE url IS NOT NULL) AS known,
+       coalesce(t.n_pages, 0) AS n_pages, r.rank
+FROM candidates c LEFT JOIN targets t ON t.url = c.url LEFT JOIN ranks r ON r.url = c.url
+WHERE c.url <> '' AND c.url NOT IN (
+  SELECT url FROM crawl WHERE url IS NOT NULL AND status IS NOT NULL AND status NOT IN (1, 34))"""
