@@ -86,6 +86,16 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(documents):
     assert [r.kept for r in rows] == [True] * 150 + [False] * 12
 
 
+def test_small_sources_and_languages_are_judged_by_larger_pools(documents):
+    rng = random.Random(8)
+    plain = [" ".join(f"w{rng.randrange(9999)}" for _ in range(rng.randrange(80, 300))) for _ in range(120)]
+    junk = [" ".join(f"{w}$$$%%" for w in text.split()) for text in plain[:6]]
+    langs = [(["en"] * 9 + ["fr"])[i % 10] for i in range(120)] + ["en", "fr", None, "en", "fr", "de"]
+    sources = [f"s{i % 40}" for i in range(120)] + ["s1", "s9", "s2", None, "new", "new"]
+    rows = quality.judge_quality(documents(plain + junk, langs, sources)).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True] * 120 + [False] * 6
+
+
 def test_toxicity_finds_document_and_sentence(documents, spark):
     rng = random.Random(4)
     sentence = lambda: " ".join(f"w{rng.choice('abcdefgh') * 3}" for _ in range(8))
