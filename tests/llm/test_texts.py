@@ -142,3 +142,23 @@ def test_languages_of_plain_and_mixed_texts(documents):
     got = [r.language for r in rows.orderBy("doc_id").collect()]
     assert [g.name for g in got] == ["xx", "yy", "yy", "und", "und"] and 0.6 < got[2].share < 0.95
     assert langid.fit_languages(documents([]), F.lit(True)) is None
+
+
+def test_rare_languages_are_learned(documents):
+    rng = random.Random(9)
+    parts = {"xx": ["thing", "with", "other", "shall"], "yy": ["größe", "nicht", "schön", "durch"], "zz": ["kuka", "joki", "talo", "yksi"]}
+    say = lambda lang: " ".join(rng.choice(parts[lang]) + rng.choice(["", "er", "en"]) for _ in range(20))
+    langs = ["zz" if i in (700, 1900) else ("xx", "yy")[i % 2] for i in range(3000)]
+    model = langid.fit_languages(documents([say(lang) for lang in langs], langs), F.lit(True), sample_docs=100)
+    rows = langid.label_language(documents([say("xx"), say("yy"), say("zz")]), model).orderBy("doc_id").collect()
+    assert [r.language.name for r in rows] == ["xx", "yy", "zz"]
+
+
+def test_rare_toxic_labels_are_learned(documents, spark):
+    rng = random.Random(10)
+    bad = set(range(0, 4000, 200))
+    texts = [" ".join(f"w{rng.choice('abcdefgh') * 3}" for _ in range(8)) + " you numbskull" * (i in bad) for i in range(4000)]
+    labels = spark.createDataFrame([(i, int(i in bad)) for i in range(4000)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(documents(texts), labels, F.lit(True), sample_docs=200)
+    rows = toxicity.score_documents(documents(["waaa wbbb you numbskull", "waaa wbbb"]), model).orderBy("doc_id").collect()
+    assert [r.toxicity.score >= toxicity.TOXIC for r in rows] == [True, False]

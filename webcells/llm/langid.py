@@ -23,12 +23,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webcells.llm.sampling import bounded_sample
+from webcells.llm.sampling import labelled_sample
 
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 
 SAMPLE_DOCS = 400
+# Documents that a rare language has in the sample, if there are as many.
+LEAST_DOCS = 10
 STEPS = 30
 PENALTY = 1e-4
 # Words rarer than this in the sample are not features of themselves.
@@ -163,9 +165,13 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> LanguageModel:
 
 def fit_languages(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang", key: str = "doc_id",
                   sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
-    """Fit on about ``sample_docs`` documents that are ``usable`` and have a language; None without any word."""
-    labelled = docs.where(usable & F.col(lang).isNotNull() & F.col(text).isNotNull()).select(key, text, lang)
-    rows = bounded_sample(labelled, key, sample_docs).select(text, lang).toPandas()
+    """Fit on about ``sample_docs`` documents that are ``usable`` and have a language; None without any word.
+
+    Every language takes part, rare ones with about ``LEAST_DOCS`` documents.
+    """
+    worded = F.col(text).rlike(r"\p{L}")
+    labelled = docs.where(usable & F.col(lang).isNotNull() & worded).select(key, text, lang)
+    rows = labelled_sample(labelled, key, lang, sample_docs, LEAST_DOCS).select(text, lang).toPandas()
     rows = rows[rows[text].map(lambda t: bool(WORD.search(t)))]
     return fit(rows[text].tolist(), rows[lang].tolist()) if len(rows) else None
 

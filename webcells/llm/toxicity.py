@@ -19,12 +19,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webcells.llm.sampling import bounded_sample
+from webcells.llm.sampling import labelled_sample
 
 SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 
 SAMPLE_DOCS = 4_000
+# Documents that a rare label has in the sample, if there are as many.
+LEAST_DOCS = 200
 MIN_DOCS = 5
 CLEARLY = 4.0
 PREFIX = 4
@@ -118,10 +120,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, key: str =
                  label: str = "toxic", sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
     """Fit on about ``sample_docs`` labelled documents that are ``usable``.
 
-    Null labels take no part. Without a toxic or without a clean example the
+    A rare label takes part with about ``LEAST_DOCS`` documents, null labels
+    with none. Without a toxic or without a clean example the
     model has no weights and calls nothing toxic.
     """
-    chosen = bounded_sample(labels.select(key, label).where(F.col(label).isNotNull() & usable), key, sample_docs)
+    known = labels.select(key, label).where(F.col(label).isNotNull() & usable)
+    chosen = labelled_sample(known, key, label, sample_docs, LEAST_DOCS)
     # The sample's bound is the proof that it can be broadcast.
     rows = docs.select(key, text).join(F.broadcast(chosen), key).toPandas()
     truth = rows[label].to_numpy(np.int64)
