@@ -60,6 +60,12 @@ def test_boosted_trees_find_what_formats_miss(documents, spark):
     assert pii.fit_span_model(documents([])) is None
 
 
+def test_kinds_missing_in_the_sample_have_thresholds(documents):
+    texts = [f"text {i} with 10.0.0.{i % 250} and 300.400.1.1 for x{i}@example.com" for i in range(2000)]
+    texts[77] += " card 4465758382889437"
+    assert "card" in pii.fit_span_model(documents(texts), sample_docs=200).thresholds
+
+
 def test_secret_report(documents, tmp_path, spark):
     documents([f"x {HEX}", None]).write.parquet(f"{tmp_path}/documents.parquet")
     rows = jobs.scan_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()

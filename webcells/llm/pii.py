@@ -5,7 +5,7 @@ pass a formal check are always reported. Looser generators propose further,
 possibly overlapping spans: card numbers run together, phone numbers without a
 country code, spelled-out addresses. Gradient-boosted trees score each
 proposal by its format and its surroundings; a threshold per kind, calibrated
-on held-out examples, selects what to report besides.
+on the examples of all texts, selects what to report besides.
 
 No labels are needed. Spans that pass a formal check are the positive examples;
 proposals that fail theirs, and fragments of valid spans, are the negative
@@ -99,8 +99,8 @@ def _features(c: Column) -> Column:
         number(c["before"].rlike(HINTS)), number(c["after"].rlike(HINTS)))
 
 
-def _examples(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """Labelled feature vectors with their number; ``fold`` 0 is for calibration."""
+def _examples(docs: DataFrame, text: str) -> DataFrame:
+    """A labelled feature vector for every example in the texts."""
     body = F.col(text)
     formal, proposed = _candidates(body, formal_spans(body)), _candidates(body, proposals(body))
     half = lambda c: F.floor(F.length(c["match"]) / 2).cast("int")
@@ -113,11 +113,10 @@ def _examples(docs: DataFrame, text: str, key: str) -> DataFrame:
                               (c["kind"] == "email") & ~c["match"].contains("."))
     labelled = lambda spans, label: F.transform(spans, lambda c: F.struct(
         F.lit(label).alias("label"), c["kind"].alias("kind"), _features(c).alias("features")))
-    found = docs.select(F.pmod(F.hash(key), F.lit(4)).alias("fold"), formal.alias("formal"), proposed.alias("proposed"))
-    return (found.select("fold", F.explode(F.concat(
-                labelled(F.col("formal"), 1.0), labelled(F.flatten(F.transform("formal", halves)), 0.0),
-                labelled(F.filter("proposed", failed), 0.0))).alias("e"))
-            .groupBy("fold", "e.label", "e.kind", "e.features").agg(F.count("*").cast("double").alias("n")))
+    found = docs.select(formal.alias("formal"), proposed.alias("proposed"))
+    return found.select(F.inline(F.concat(
+        labelled(F.col("formal"), 1.0), labelled(F.flatten(F.transform("formal", halves)), 0.0),
+        labelled(F.filter("proposed", failed), 0.0))))
 
 
 def proposals(text: Column) -> Column:
@@ -159,20 +158,20 @@ def fit_span_model(docs: DataFrame, text: str = "text", key: str = "doc_id",
                    sample_docs: int = SAMPLE_DOCS, precision: float = PRECISION) -> SpanModel | None:
     """Fit on about ``sample_docs`` documents; None when they hold no examples of both labels.
 
-    Each kind's threshold is the lowest score at which the calibration
-    examples scoring as much or more are valid with the wanted precision.
+    Each kind's threshold is the lowest score at which the examples of all
+    ``docs`` scoring as much or more are valid with the wanted precision.
     """
-    examples = _examples(bounded_sample(docs.select(key, text), key, sample_docs), text, key).checkpoint()
-    training = examples.where("fold <> 0")
+    sample = bounded_sample(docs.select(key, text), key, sample_docs)
+    training = (_examples(sample, text).groupBy("label", "kind", "features")
+                .agg(F.count("*").cast("double").alias("n")).checkpoint())
     if training.select("label").distinct().count() < 2:
         return None
     fitted = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="n", maxIter=TREES, maxDepth=DEPTH,
                            seed=7).fit(training.withColumn("vector", array_to_vector("features")))
     model = SpanModel([tree._java_obj.rootNode() for tree in fitted.trees], list(fitted.treeWeights), {})
     # At most a hundred scores for each kind come back.
-    bins = (examples.where("fold = 0")
-            .groupBy("kind", F.floor(model.score(F.col("features")) * 100).alias("bin"))
-            .agg(F.sum(F.col("n") * F.col("label")).alias("valid"), F.sum("n").alias("n")).collect())
+    bins = (_examples(docs, text).groupBy("kind", F.floor(model.score(F.col("features")) * 100).alias("bin"))
+            .agg(F.sum("label").alias("valid"), F.count("*").alias("n")).collect())
     for kind in KINDS:
         valid = total = 0.0
         for row in sorted((b for b in bins if b["kind"] == kind), key=lambda b: -b["bin"]):
