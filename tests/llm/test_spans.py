@@ -37,6 +37,16 @@ def test_weak_parts_need_their_counterparts(documents):
         "linked_identifier:0:11,linked_endpoint:12:36,linked_secret:37:77", ""]
 
 
+def test_parts_inside_other_parts_are_linked(documents):
+    key = "AKIA" + "B" * 16
+    docs = documents([f"api_key={key} {RANDOM}", f"https://host/?user=robin {RANDOM}", f"user={RANDOM}",
+                      "https://host/" + "?user=robin" * 200 + f" {RANDOM}"])
+    found = _spans(secrets.find_secrets(docs), "secrets")
+    assert found[:3] == ["assign:0:28,access:8:28,linked_secret:29:69",
+                         "linked_endpoint:0:24,linked_identifier:14:24,linked_secret:25:65", ""]
+    assert found[3].startswith("linked_endpoint:0:2213") and found[3].endswith("linked_secret:2214:2254")
+
+
 def test_redacted_texts_hold_no_secret(documents):
     docs = secrets.find_secrets(documents([f'a token = "{HEX}" b', None, "plain"]))
     assert [r[0] for r in docs.orderBy("doc_id").select(redact(F.col("text"), F.col("secrets"))).collect()] == [
@@ -66,6 +76,13 @@ def test_kinds_missing_in_the_sample_have_thresholds(documents):
     assert "card" in pii.fit_span_model(documents(texts), sample_docs=200).thresholds
 
 
+def test_spelled_out_addresses_are_found(documents):
+    texts = [f"text {i} with 10.0.0.{i % 250} and me@home for x{i}@mail.example.com or y{i}@example.org" for i in range(400)]
+    model = pii.fit_span_model(documents(texts))
+    found = pii.find_personal_data(documents(["write robin (at) example (dot) com", "robin[at]example[dot]com", "lunch (at) noon"]), model)
+    assert _spans(found, "personal") == ["likely_email:6:34", "likely_email:0:24", ""]
+
+
 def test_secret_report(documents, tmp_path, spark):
     documents([f"x {HEX}", None]).write.parquet(f"{tmp_path}/documents.parquet")
     rows = jobs.scan_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()

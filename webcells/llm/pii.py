@@ -9,7 +9,8 @@ on the examples of all texts, selects what to report besides.
 
 No labels are needed. Spans that pass a formal check are the positive examples;
 proposals that fail theirs, and fragments of valid spans, are the negative
-ones. Proposals no check can decide take no part in training.
+ones. Proposals no check can decide take no part in training. Spelled-out
+addresses are judged as the addresses they stand for.
 
 The fitted trees become one Spark expression, so texts are scored in place,
 without a shuffle.
@@ -61,6 +62,12 @@ def _luhn(match: Column) -> Column:
     return F.call_function("luhn_check", _digits(match))
 
 
+def _unspelled(match: Column) -> Column:
+    """``match`` with ``(at)`` and ``(dot)``, also in square brackets, as the characters they name."""
+    at = F.regexp_replace(match, r"\x20?[(\[]at[)\]]\x20?", "@")
+    return F.regexp_replace(at, r"\x20?[(\[]dot[)\]]\x20?", ".")
+
+
 def _octets(match: Column) -> Column:
     """Whether every dotted part is a number up to 255."""
     return match.rlike(r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$")
@@ -77,10 +84,10 @@ def formal_spans(text: Column) -> Column:
 
 
 def _candidates(text: Column, spans: Column) -> Column:
-    """Spans with their text and what stands before and after them."""
+    """Spans with their text, unspelled, and what stands before and after them."""
     return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"),
-        text.substr(s["start"] + 1, s["end"] - s["start"]).alias("match"),
+        _unspelled(text.substr(s["start"] + 1, s["end"] - s["start"])).alias("match"),
         text.substr(F.greatest(s["start"] + 1 - CONTEXT, F.lit(1)),
                     F.least(s["start"], F.lit(CONTEXT))).alias("before"),
         text.substr(s["end"] + 1, F.lit(CONTEXT)).alias("after")))
