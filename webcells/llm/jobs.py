@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webcells.llm import balltree, bpe, langid, mixing, pii, quality, secrets, sharding, simhash, toxicity
+from webcells.llm import balltree, bpe, centroids, langid, mixing, pii, quality, secrets, sharding, simhash, toxicity
 from webcells.llm.spans import as_text, count_kind
 
 
@@ -102,3 +102,15 @@ def search_vectors(spark: SparkSession, tables: str, every: int = 50, k: int = 5
     vectors = spark.read.parquet(f"{tables.rstrip('/')}/embeddings.parquet")
     whole = vectors.select("vec_id", balltree.quantized(F.col("embedding")).alias("vector"))
     return balltree.top_inner_products(whole, F.col("vec_id") % every == 0, k)
+
+
+def cluster_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster of every vector, its squared distance to the centroid, and how tight clusters are."""
+    vectors = spark.read.parquet(f"{tables.rstrip('/')}/embeddings.parquet")
+    found = centroids.cluster_vectors(vectors.select("vec_id", centroids.quantized(F.col("embedding"), 64).alias("vector")))
+    total = found.clusters.agg(F.least(F.sum(F.col("inertia").cast("decimal(38,0)")), F.lit(centroids.LONG_MAX)).cast("long").alias("inertia"))
+    # One row for each of the few clusters.
+    clusters = found.clusters.select("cluster", F.col("inertia").alias("cluster_inertia"),
+                                     F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return (found.vectors.join(F.broadcast(clusters), "cluster").join(F.broadcast(total))
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
