@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webcells.llm import balltree, bpe, centroids, langid, mixing, pii, quality, secrets, sharding, simhash, toxicity
+from webcells.llm import balltree, bpe, centroids, langid, mixing, pii, quality, repeats, secrets, sharding, simhash, toxicity
 from webcells.llm.spans import as_text, count_kind
 
 
@@ -114,3 +114,10 @@ def cluster_embeddings(spark: SparkSession, tables: str) -> DataFrame:
                                      F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
     return (found.vectors.join(F.broadcast(clusters), "cluster").join(F.broadcast(total))
             .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
+
+
+def remove_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the long strings that occur more than once."""
+    left = repeats.remove_repeats(_documents(spark, tables, "doc_id", "text"))
+    return left.select("doc_id", "unrepeated.n_bytes", "unrepeated.n_removed", "unrepeated.n_spans",
+                       F.sha2("unrepeated.kept", 256).alias("kept_sha256"))
