@@ -48,7 +48,7 @@ def test_equal_suffixes_are_found_across_tasks(spark):
     rows = [(i, i, i, lead, 7 if lead != 3 else i) for i, lead in enumerate(tokens)]
     table = spark.createDataFrame(rows, repeats.SUFFIX)
     # One suffix or two in each task.
-    found = {r.text_id: r.shared for r in repeats.shared_tokens(table, rows_a_task=1).collect()}
+    found = {r.text_id: r.shared for r in repeats.shared_tokens(table, len(rows), rows_a_task=1).collect()}
     assert found == {i: 1 if lead == 3 else 2 for i, lead in enumerate(tokens) if lead not in (2, 4)}
 
 

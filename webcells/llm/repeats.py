@@ -142,13 +142,14 @@ def _neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield suffixes.assign(shared=shared, partly=partly, edge=edge)[(shared > 0) | edge]
 
 
-def shared_tokens(suffixes: DataFrame, rows_a_task: int = SUFFIXES_A_TASK) -> DataFrame:
+def shared_tokens(suffixes: DataFrame, expected: int, rows_a_task: int = SUFFIXES_A_TASK) -> DataFrame:
     """Suffixes that share leading tokens with another one, and how many (``shared``, 1 or 2).
 
-    ``partly`` marks those next to one that shares the first token only.
+    ``partly`` marks those next to one that shares the first token only. The
+    number of tasks follows from about how many suffixes are ``expected``.
     """
     least = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(least, -(-suffixes.count() // rows_a_task))
+    tasks = max(least, -(-expected // rows_a_task))
     found = (suffixes.repartitionByRange(tasks, "lead", "rest", "text_id", "first")
              .mapInPandas(_neighbours, f"{SUFFIX}, shared int, partly boolean, edge boolean").checkpoint())
     # Two edges for each task: neighbours across a boundary are both among them.
@@ -208,14 +209,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, in
     key, marks = free_name(docs.columns, "text_id"), free_name(docs.columns, "marks")
     # Equal texts have equal marks, so a text's hash names it.
     texts = docs.select(F.xxhash64(data).alias("text_id"), data.alias("data")).where(F.length("data") >= length)
-    judged = shared_tokens(_suffixes(texts, lambda found: pieces(found, length)))
+    total = lambda rows, size: rows.agg(F.sum(size)).first()[0] or 0
+    # Pieces are about a fifth of ``length`` apart.
+    judged = shared_tokens(_suffixes(texts, lambda found: pieces(found, length)), 5 * total(texts, F.length("data")) // length)
     unsure = (judged.where("partly").groupBy("text_id")
               .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
     single = _suffixes(texts.join(unsure, "text_id").select(
         "text_id", "data", F.col("spans.first").alias("firsts"), F.col("spans.last").alias("lasts")).dropDuplicates(["text_id"]),
         lambda found, firsts, lasts: windows(found, length, sorted(zip(firsts, lasts))))
-    repeated = judged.unionByName(shared_tokens(single)).where("shared = 2").select("text_id", "first", "last").distinct()
-    spans = repeated.groupBy(F.col("text_id").alias(key)).agg(F.collect_list(F.struct("first", "last")).alias(marks))
+    repeated = judged.unionByName(shared_tokens(single, total(judged.where("partly"), F.expr("last - first + 1")))).where("shared = 2")
+    spans = repeated.groupBy(F.col("text_id").alias(key)).agg(F.collect_set(F.struct("first", "last")).alias(marks))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def without(found: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
