@@ -8,7 +8,7 @@ those of other tasks. Ties are split by position, so no token, however common,
 fills a task.
 
 Sorting the suffix of every byte would move each text hundreds of times, so it
-goes by two levels. First, texts are cut into pieces of about a hundred
+goes by two levels. First, texts are cut into pieces of a few dozen
 suffixes each, at places that depend only on the bytes of a window: the least
 hash in it. Equal strings are cut alike. A piece has two tokens: the core that
 all its windows of ``length`` bytes share, and everything they cover. If no
@@ -18,11 +18,12 @@ mostly ends of repeats, go to the second level, where every byte has its own
 suffix, with the halves of its window as tokens. Of many equal pieces only the
 outer two have such a neighbour, and they stand for the rest there.
 
-Tokens are 64-bit hashes and always compared in pairs.
+Tokens are hashes of 64 and 32 bits that are compared as a pair.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -70,11 +71,15 @@ def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
     return (np.minimum(ends[:windows], starts[width - 1:width - 1 + windows]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
+def tokens(lead: bytes, rest: bytes) -> tuple[int, int]:
+    return xxhash.xxh64_intdigest(lead), xxhash.xxh32_intdigest(rest)
+
+
 def pieces(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
     """First and last window of every piece of a text, with its two tokens."""
     if len(text) < length:
         return
-    block = length // 3
+    block = length // 5
     hashes = gram_hashes(np.frombuffer(text, np.uint8), length)
     anchors = least_places(hashes, len(hashes) - (len(text) - length))
     before = (anchors - np.arange(len(anchors))) // block
@@ -82,7 +87,7 @@ def pieces(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
     # The core starts at a fixed distance from the anchor, wherever the piece itself starts.
     cores = anchors[cuts] - before[cuts] * block
     for first, last, core in zip(cuts.tolist(), [*(cuts[1:] - 1).tolist(), len(anchors) - 1], cores.tolist()):
-        yield first, last, xxhash.xxh64_intdigest(text[core:core + length - block + 1]), xxhash.xxh64_intdigest(text[first:last + length])
+        yield first, last, *tokens(text[core:core + length - block + 1], text[first:last + length])
 
 
 def windows(text: bytes, length: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
@@ -90,7 +95,7 @@ def windows(text: bytes, length: int, spans: list[tuple[int, int]]) -> Iterator[
     half = length // 2
     for first, last in spans:
         for i in range(first, last + 1):
-            yield i, i, xxhash.xxh64_intdigest(text[i:i + half]), xxhash.xxh64_intdigest(text[i + half:i + length])
+            yield i, i, *tokens(text[i:i + half], text[i + half:i + length])
 
 
 def _without_echoes(suffixes: Iterator[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
@@ -162,20 +167,20 @@ def shared_tokens(suffixes: DataFrame, expected: int, rows_a_task: int = SUFFIXE
 
 def _suffixes(texts: DataFrame, of: Callable[..., Iterator[tuple[int, int, int, int]]]) -> DataFrame:
     """Suffixes of ``texts``, which has ``text_id`` and what ``of`` takes."""
-    def frame(ids: list[int], rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame({"text_id": ids} | dict(zip(COLUMNS[1:], np.array(rows, np.uint64).reshape(-1, 4).view(np.int64).T)))
+    def frame(rows: array) -> pd.DataFrame:
+        return pd.DataFrame(np.frombuffer(rows, np.int64).reshape(-1, len(COLUMNS)), columns=COLUMNS)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, rows = [], []
+        rows = array("Q")
         for texts in frames:
             for text_id, *given in zip(*[texts[c] for c in texts.columns]):
-                for row in _without_echoes(of(*given)):
-                    ids.append(text_id)
-                    rows.append(row)
-                    if len(rows) == BATCH_ROWS:
-                        yield frame(ids, rows)
-                        ids, rows = [], []
-        yield frame(ids, rows)
+                unsigned = int(text_id) & 0xFFFFFFFFFFFFFFFF
+                for suffix in _without_echoes(of(*given)):
+                    rows.extend((unsigned, *suffix))
+                    if len(rows) >= BATCH_ROWS * len(COLUMNS):
+                        yield frame(rows)
+                        rows = array("Q")
+        yield frame(rows)
 
     return texts.mapInPandas(cut, SUFFIX)
 
@@ -210,8 +215,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, in
     # Equal texts have equal marks, so a text's hash names it.
     texts = docs.select(F.xxhash64(data).alias("text_id"), data.alias("data")).where(F.length("data") >= length)
     total = lambda rows, size: rows.agg(F.sum(size)).first()[0] or 0
-    # Pieces are about a fifth of ``length`` apart.
-    judged = shared_tokens(_suffixes(texts, lambda found: pieces(found, length)), 5 * total(texts, F.length("data")) // length)
+    # Pieces are about an eighth of ``length`` apart.
+    judged = shared_tokens(_suffixes(texts, lambda found: pieces(found, length)), 8 * total(texts, F.length("data")) // length)
     unsure = (judged.where("partly").groupBy("text_id")
               .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
     single = _suffixes(texts.join(unsure, "text_id").select(
