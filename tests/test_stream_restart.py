@@ -71,6 +71,20 @@ def test_finished_run_goes_on_when_files_arrive(spark):
         assert not problem, problem
 
 
+def test_requests_of_any_lateness_count(spark):
+    # The requests are made up for the test: seq 1 of /a/x comes days after seq 2 was released, seq 4 of /b is a late copy.
+    source, run = tempfile.mkdtemp(prefix="webcells-late-log-"), JobRun(spark, "late-stream-test")
+    deliveries = [[("/a/x", 2, "put", "1", 1), ("/b", 4, "put", "1", 1)], [("/c", 7, "put", "1", 5)], [("/d", 8, "put", "1", 9)],
+                  [("/a/x", 1, "put", "0", 13), ("/b", 4, "put", "1", 13), ("/a/x", 9, "delete", None, 13)]]
+    for i, rows in enumerate(deliveries):
+        stamped = [(*row[:4], datetime.datetime(2026, 1, row[4])) for row in rows]
+        spark.createDataFrame(stamped, ZNODE_LOG_SCHEMA).coalesce(1).write.parquet(f"{source}/part-{i}")
+        events = run_change_feed_stream(spark, f"{source}/part-*", run)
+    problem = diff(events.collect(), change_feed(spark.read.parquet(f"{source}/part-*")).collect())
+    assert not problem, problem
+    assert ("/a/x", 2, "changed") in set(map(tuple, events.collect()))
+
+
 def test_parent_of_a_path_with_a_line_break(spark):
     log = spark.createDataFrame([("/a\nb/c", 1, "put", "", None)], ZNODE_LOG_SCHEMA)
     assert ("/a\nb", 1, "children_changed") in set(map(tuple, change_feed(log).collect()))

@@ -62,6 +62,23 @@ def test_change_feed_does_not_depend_on_buckets(spark):
     assert one == many
 
 
+def test_thousands_of_buckets(spark):
+    reqs = [(f"/p{s % 5}", s * s, "put" if s % 3 else "delete", str(s)) for s in range(1, 6000)]
+    log, present, events, nodes = _log(spark, reqs), {}, [], {}
+    for path, seq, op, value in reqs:
+        if op == "put":
+            events.append((path, seq, "changed" if path in present else "created"))
+            nodes[path] = (value, nodes[path][1] if path in present else seq, seq, nodes[path][3] + 1 if path in present else 0)
+        elif path in present:
+            events.append((path, seq, "deleted"))
+        if (op == "put") != (path in present):
+            events.append(("/", seq, "children_changed"))
+        present = present | {path: 1} if op == "put" else {p: 1 for p in present if p != path}
+    assert sorted(map(tuple, change_feed(log, n_buckets=10_000).collect())) == sorted(events)
+    got = {r.path: (r.value, r.created_seq, r.modified_seq, r.version) for r in node_snapshot(log, n_buckets=10_000).collect()}
+    assert got == {p: nodes[p] for p in present}
+
+
 def test_snapshot(spark):
     log = _log(spark, [("/n", 1, "put", "a"), ("/n", 2, "put", "b"), ("/n", 3, "delete", None),
                        ("/n", 4, "put", "c"), ("/n", 5, "put", None), ("/gone", 1, "put", "x"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webcells.plans.storage import JobRun, is_directory, last_committed_batch, path_exists
 from webcells.sources.tables import ZNODE_LOG_SCHEMA, table_path, znode_log
@@ -38,8 +39,10 @@ def run_change_feed_stream(spark: SparkSession, source: str, run: JobRun,
     rerun with the same run resumes where the last one stopped. With
     ``finish`` the requests still held back are released as well, which is
     right when the input is complete. They stay in the stream's state, so a
-    later run over more input goes on from there. A request later than
-    ``allowed_lateness`` raises an error.
+    later run over more input goes on from there. Requests that arrive after a
+    later one of their path was released are worked in at the end, by
+    replaying those paths. A request whose own time lies more than
+    ``allowed_lateness`` behind the newest one raises an error.
     """
     # Keep the progress of every batch, to see all late requests.
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1_000_000)
@@ -65,13 +68,14 @@ def run_change_feed_stream(spark: SparkSession, source: str, run: JobRun,
         raise LateRequestError(f"{late} requests arrived more than {allowed_lateness} late")
     streamed = spark.read.schema(feed_stream.EVENT_SCHEMA).parquet(run.path("events"))
     if not finish:
-        return streamed
+        return streamed.where(F.col("event") != feed_stream.LATE)
     batch = last_committed_batch(spark, run.path("checkpoint"))
     if batch is None:
         return streamed  # no batch ran, so no request is held
     # The held requests belong to this batch; after another one they are others.
     tail = run.stage(f"drained-{batch}", lambda: feed_stream.drain(spark, run.path("checkpoint")))
-    return streamed.unionByName(tail)
+    log = spark.read.schema(ZNODE_LOG_SCHEMA).parquet(source)
+    return feed_stream.corrected(streamed.unionByName(tail), log)
 
 
 def change_feed_stream(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:

@@ -37,22 +37,27 @@ def distinct_requests(log: DataFrame) -> DataFrame:
     return log.select("path", "seq", "op", "value").dropDuplicates(["path", "seq"])
 
 
-def seq_buckets(requests: DataFrame, n_buckets: int | None = None) -> Column:
-    """Bucket index from global ``seq`` quantiles; order-preserving within a path."""
-    n_buckets = n_buckets or default_buckets(requests)
+def seq_buckets(log: DataFrame, n_buckets: int | None = None) -> Column:
+    """Bucket index from global ``seq`` quantiles of ``log``; order-preserving within a path.
+
+    The cut points are one sorted array, searched by halving, so the
+    expression stays small however many buckets there are.
+    """
+    n_buckets = n_buckets or default_buckets(log)
     if n_buckets <= 1:
         return F.lit(0)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = sorted(set(c for c in requests.approxQuantile("seq", probs, 0.001) if c is not None))
-    bucket = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + F.when(F.col("seq") >= F.lit(int(cut)), 1).otherwise(0)
-    return bucket
+    cuts = sorted({int(c) for c in log.approxQuantile("seq", probs, min(0.001, 0.5 / n_buckets)) if c is not None})
+    points = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<long>") if cuts else F.array().cast("array<long>")
+    # Each step adds a power of two to the number of cut points known to be at or below seq.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))]).cast("array<int>")
+    return F.aggregate(steps, F.lit(0), lambda below, step: F.when(
+        F.get(points, below + step - 1) <= F.col("seq"), below + step).otherwise(below))
 
 
-def with_previous_op(requests: DataFrame, n_buckets: int | None = None) -> DataFrame:
+def with_previous_op(requests: DataFrame, bucket: Column) -> DataFrame:
     """Add ``prev_op``: the op of the path's previous request, null for its first."""
-    bucketed = requests.withColumn("bucket", seq_buckets(requests, n_buckets))
+    bucketed = requests.withColumn("bucket", bucket)
     within = bucketed.withColumn(
         "prev_op", F.lag("op").over(Window.partitionBy("path", "bucket").orderBy("seq"))
     )
@@ -87,10 +92,10 @@ def classify(requests_with_prev: DataFrame) -> DataFrame:
 
 def change_feed(log: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Notifications ``path, seq, event`` of a whole request log."""
-    return classify(with_previous_op(distinct_requests(log), n_buckets))
+    return classify(with_previous_op(distinct_requests(log), seq_buckets(log, n_buckets)))
 
 
-def node_snapshot(log: DataFrame) -> DataFrame:
+def node_snapshot(log: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Nodes present after the whole log, with data and version counters.
 
     ``created_seq`` is the put that last made the node present (the first put
@@ -99,8 +104,7 @@ def node_snapshot(log: DataFrame) -> DataFrame:
     each ``seq`` bucket on its own, so a busy path spreads over many tasks, and
     only the summaries of a path come together.
     """
-    requests = distinct_requests(log)
-    bucketed = requests.withColumn("bucket", seq_buckets(requests))
+    bucketed = distinct_requests(log).withColumn("bucket", seq_buckets(log, n_buckets))
     inside = Window.partitionBy("path", "bucket")
     cleared = F.max(F.when(F.col("op") == "delete", F.col("seq"))).over(inside)
     since = (F.col("op") == "put") & (F.col("cleared").isNull() | (F.col("seq") > F.col("cleared")))

@@ -7,7 +7,11 @@ once the watermark on ``logged_at`` has passed a held request whose ``seq``
 is at least as large: by then no request with a smaller ``seq`` can still
 arrive within the allowed lateness. Released requests are classified in
 ``seq`` order, so the output equals the batch feed whenever no request is
-later than the allowed lateness (Spark drops rows behind the watermark).
+later than the allowed lateness.
+
+A request that arrives when a later one of its path has been released gives a
+``late`` event instead. It may be a copy of a released request, or one whose
+events are missing; :func:`corrected` tells them apart and repairs the feed.
 
 The state is keyed by path: a hot path costs one group per micro-batch, and
 its held requests are bounded by the lateness window, not by its history.
@@ -29,12 +33,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from webcells.streaming.changes import classify
+from webcells.streaming.changes import change_feed, classify
 
 # The state function ships with the task, so executors need not have this
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LATE = "late"
+
 EVENT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("seq", T.LongType()),
@@ -79,19 +85,21 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
         held = {int(s): (o, int(a)) for s, o, a in zip(held_seq or [], held_op or [], held_at or [])}
     else:
         present, last_seq, held = False, None, {}
+    events: list[tuple] = []
     for pdf in batches:
         for seq, op, at in zip(pdf["seq"], pdf["op"], pdf["logged_ms"]):
             seq = int(seq)
             if last_seq is not None and seq <= last_seq:
+                events.append((path, seq, LATE))
                 continue
             held.setdefault(seq, (op, int(at)))
     watermark = state.getCurrentWatermarkMs()
     released = [s for s, (_, at) in held.items() if at < watermark]
-    events: list[tuple] = []
     if released:
         boundary = max(released)
         ready = sorted(s for s in held if s <= boundary)
-        present, events = _events(path, present, [(s, held[s][0]) for s in ready])
+        present, new_events = _events(path, present, [(s, held[s][0]) for s in ready])
+        events += new_events
         last_seq = boundary
         for s in ready:
             del held[s]
@@ -138,3 +146,23 @@ def drain(spark: SparkSession, checkpoint: str) -> DataFrame:
         F.coalesce(F.lag("op").over(w), F.when(F.col("present"), F.lit("put")).otherwise(F.lit("delete"))),
     )
     return classify(with_prev)
+
+
+def corrected(events: DataFrame, log: DataFrame) -> DataFrame:
+    """The streamed ``events`` with those of paths that missed a request replaced by a replay of ``log``.
+
+    Each copy of a request that comes too late has a ``late`` event. If all
+    copies in the log are late, none was ever counted. Only the paths of such
+    requests are replayed.
+    """
+    key = ["path", "seq"]
+    late = events.where(F.col("event") == LATE).groupBy(*key).agg(F.count("*").alias("late"))
+    copies = log.join(late, key, "left_semi").groupBy(*key).agg(F.count("*").alias("copies"))
+    missed = late.join(copies, key).where("late >= copies").select("path").distinct()
+    replayed = log.join(missed, "path", "left_semi")
+    in_time = events.where(F.col("event") != LATE)
+    if missed.isEmpty():
+        return in_time
+    # A request's own event and its parent's share its seq.
+    kept = in_time.join(replayed.select("seq").distinct(), "seq", "left_anti").select(*EVENT_SCHEMA.names)
+    return kept.unionByName(change_feed(replayed))
