@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webcells.functions.codec import int32_from_bytes
+from webcells.operators.cells import DAY_MS, TIME_END_MS
 
 KEY = r"(?s)\A(.+)_([0-9]{19})_[0-9]+\z"
 LONG_MAX = (1 << 63) - 1
-DAY_MS = 86_400_000
-# First millisecond of the year 10000.
-TIME_END_MS = 253_402_300_800_000
 
 
 def calls(cells: DataFrame) -> DataFrame:
@@ -41,6 +39,21 @@ def calls(cells: DataFrame) -> DataFrame:
                         "kind", "duration", "callee")
 
 
+def weeks_before(row_keys: DataFrame, span_ms: int = 7 * DAY_MS) -> DataFrame:
+    """Key ranges ``start_key, stop_key`` from each call in ``row_keys`` back over ``span_ms``, the call included.
+
+    Newer calls sort first, so a range starts at its call. Keys of another
+    form give none, and equal ranges count once.
+    """
+    key = F.when(F.is_valid_utf8(F.col("row_key").cast("string")), F.col("row_key").cast("string"))
+    at = F.regexp_extract(key, KEY, 2)
+    # The end of a range can lie beyond the largest long.
+    until = F.lpad((at.try_cast("decimal(20,0)") + F.lit(span_ms)).cast("string"), 19, "0")
+    bound = lambda time: F.concat(F.regexp_extract(key, KEY, 1), F.lit("_"), time).cast("binary")
+    valid = F.coalesce((F.lit(LONG_MAX) - at.try_cast("long")).between(0, TIME_END_MS - 1), F.lit(False))
+    return row_keys.where(valid).select(bound(at).alias("start_key"), bound(until).alias("stop_key")).distinct()
+
+
 def usage_by_month(well_formed: DataFrame) -> DataFrame:
     """Calls, missed calls, total duration and distinct callees per caller and calendar month (UTC)."""
     seconds = F.coalesce(int32_from_bytes("duration").cast("long"), F.lit(0))

@@ -18,8 +18,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webcells.operators.joins import join_ranges
 
 VERSION_COLUMNS = ["ts", "value"]
+DAY_MS = 86_400_000
+# First millisecond of the year 10000.
+TIME_END_MS = 253_402_300_800_000
 
 
 def row_columns(cells: DataFrame) -> list[str]:
@@ -98,6 +102,46 @@ def get_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     return newest_cells(cells.join(wanted, rows, "left_semi"))
 
 
+def scan_ranges(cells: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Newest cells of all rows in each key range: ``start_key``, ``stop_key`` and the cell.
+
+    A range holds the rows with start_key <= row_key < stop_key. Rows in
+    several ranges appear in each. Equal ranges count once.
+    """
+    bounds = ["start_key", "stop_key"]
+    inside = join_ranges(cells, ranges.select(*bounds).distinct(), F.col("row_key"))
+    newest = F.max(F.struct("ts", "value")).alias("_newest")
+    keys = bounds + cell_columns(cells)
+    return inside.groupBy(*keys).agg(newest).select(*keys, "_newest.ts", "_newest.value")
+
+
+def daily_row_sketches(cells: DataFrame, lg_k: int = 16) -> DataFrame:
+    """One mergeable sketch of the row keys written on each day: ``table_name, day, rows``.
+
+    A sketch has a fixed size of at most 2 ** ``lg_k`` / 2 bytes; its standard
+    error is 0.4 % at 16. Cells with a time outside the years 1970 to 9999 are
+    left out.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts") / DAY_MS).cast("int"))
+    return (cells.where(F.col("ts").between(0, TIME_END_MS - 1)).groupBy("table_name", day.alias("day"))
+            .agg(F.hll_sketch_agg("row_key", lg_k).alias("rows")))
+
+
+def rows_by_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct rows written from any month to any later one, from daily sketches alone.
+
+    There are as many rows as pairs of months with cells: ``table_name,
+    first_month, last_month, n_rows_estimate``.
+    """
+    months = (sketches.groupBy("table_name", F.trunc("day", "month").alias("month"))
+              .agg(F.hll_union_agg("rows").alias("rows")))
+    ends = months.select("table_name", F.col("month").alias("first_month")).join(
+        months.select("table_name", F.col("month").alias("last_month")), "table_name").where("first_month <= last_month")
+    return (ends.join(months, "table_name").where("month BETWEEN first_month AND last_month")
+            .groupBy("table_name", "first_month", "last_month")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("rows")).cast("double").alias("n_rows_estimate")))
+
+
 def cell_filter(columns: Iterable[tuple[str, str]] = (), families: Iterable[str] = ()) -> Column:
     """Predicate that keeps named ``(family, qualifier)`` columns and whole families."""
     cond = F.lit(False)

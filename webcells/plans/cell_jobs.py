@@ -177,6 +177,21 @@ def approx_table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.approx_count_rows(_all_tables(spark, tables_dir))
 
 
+def approx_rows_by_period(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
+    """Estimated rows of every table written in any period of months, from stored daily sketches."""
+    run = run or JobRun(spark, "approx_rows_by_period")
+    crawl = webtable(spark, tables_dir).select(F.lit("webtable").alias("table_name"), F.col("row_key").cast("binary").alias("row_key"), "ts")
+    cells = cellstore(spark, tables_dir).select("table_name", "row_key", "ts").unionByName(crawl)
+    return C.rows_by_period(run.stage("daily", lambda: C.daily_row_sketches(cells)))
+
+
+def scan_key_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every call that the mutation batch corrects, the caller's calls of the week up to it."""
+    of_calls = F.col("table_name") == CALL_TABLE
+    weeks = U.weeks_before(cell_mutations(spark, tables_dir).where(of_calls).select("row_key"))
+    return C.scan_ranges(cellstore(spark, tables_dir).where(of_calls).drop("table_name"), weeks)
+
+
 def decode_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per user, decoding text and 4-byte integer cells."""
     return decode_rows(cellstore(spark, tables_dir), USER_TABLE)
@@ -326,3 +341,32 @@ SELECT caller, date_trunc('month', make_timestamp((ms * 1000)::BIGINT))::DATE AS
        count(*) FILTER (WHERE kind = 'missed'::BLOB) AS n_missed,
        coalesce(sum(seconds), 0)::BIGINT AS total_duration, count(DISTINCT callee) AS n_callees
 FROM timed WHERE ms BETWEEN 0 AND 253402300799999 GROUP BY ALL"""
+
+SCAN_KEY_RANGES_SQL = f"""
+WITH named AS (
+  SELECT DISTINCT try(decode(row_key)) AS key FROM cell_mutations WHERE table_name = 'telecom:calllog'),
+parts AS (
+  SELECT regexp_extract(key, '(?s)^(.+)_([0-9]{{19}})_[0-9]+$', 1) AS caller,
+         regexp_extract(key, '(?s)^(.+)_([0-9]{{19}})_[0-9]+$', 2)::HUGEINT AS r
+  FROM named WHERE regexp_full_match(key, '(?s)(.+)_([0-9]{{19}})_[0-9]+')),
+ranges AS (
+  SELECT DISTINCT encode(caller || '_' || lpad(r::VARCHAR, 19, '0')) AS start_key,
+         encode(caller || '_' || lpad((r + 604800000)::VARCHAR, 19, '0')) AS stop_key
+  FROM parts WHERE 9223372036854775807::HUGEINT - r BETWEEN 0 AND 253402300799999),
+newest AS ({_NEWEST.format(src="(SELECT * FROM cellstore WHERE table_name = 'telecom:calllog')")})
+SELECT start_key, stop_key, row_key, family, qualifier, ts, value
+FROM ranges JOIN newest ON row_key >= start_key AND row_key < stop_key"""
+
+# The exact numbers that approx_rows_by_period estimates.
+ROWS_BY_PERIOD_SQL = """
+WITH cells AS (
+  SELECT table_name, row_key, ts FROM cellstore
+  UNION ALL SELECT 'webtable', encode(row_key), ts FROM webtable),
+written AS (
+  SELECT DISTINCT table_name, row_key, date_trunc('month', make_timestamp(ts * 1000))::DATE AS month
+  FROM cells WHERE ts BETWEEN 0 AND 253402300799999),
+months AS (SELECT DISTINCT table_name, month FROM written)
+SELECT a.table_name, a.month AS first_month, b.month AS last_month, count(DISTINCT w.row_key)::DOUBLE AS n_rows
+FROM months a JOIN months b ON a.table_name = b.table_name AND a.month <= b.month
+JOIN written w ON w.table_name = a.table_name AND w.month BETWEEN a.month AND b.month
+GROUP BY ALL"""

@@ -331,16 +331,38 @@ def search_index_changes(spark: SparkSession, tables_dir: str, since: int = COMP
                            index_postings(spark, tables_dir, "search_index_changes", run))
 
 
+def _page_texts(rr: RankRun) -> DataFrame:
+    """``url, text`` of the titles and inlink anchors of fetched pages with a URL."""
+    pages = W.fetched(rr.pages).where(F.col("url").isNotNull())
+    return pages.select("url", F.col("title").alias("text")).unionByName(
+        W.page_links(rr.newest, pages, "il").select("url", F.col("anchor").alias("text")))
+
+
 def search_page_text(spark: SparkSession, tables_dir: str, k: int = SEARCH_K, run: JobRun | None = None) -> DataFrame:
     """The ``k`` best pages whose title and inlink anchors hold all words of each logged search."""
     rr = _rank_run(spark, tables_dir, "search_page_text", run)
-    pages = W.fetched(rr.pages).where(F.col("url").isNotNull())
-    texts = pages.select("url", F.col("title").alias("text")).unionByName(
-        W.page_links(rr.newest, pages, "il").select("url", F.col("anchor").alias("text")))
-    terms = rr.run.stage("terms", lambda: text_terms(texts, "text", "url").distinct())
+    terms = rr.run.stage("terms", lambda: text_terms(_page_texts(rr), "text", "url").distinct())
     return X.search_page_text(terms, _stepped(rr, DEFAULT_STEPS, True), search_log(spark, tables_dir), k)
 
 
+def search_phrases(spark: SparkSession, tables_dir: str, k: int = SEARCH_K, run: JobRun | None = None) -> DataFrame:
+    """The ``k`` best pages that hold the words of each logged search side by side."""
+    rr = _rank_run(spark, tables_dir, "search_phrases", run)
+    texts = rr.run.stage("texts", lambda: _page_texts(rr).where("text IS NOT NULL").distinct())
+    return X.search_phrases(texts, _stepped(rr, DEFAULT_STEPS, True), search_log(spark, tables_dir), k)
+
+
+def search_titles_then(spark: SparkSession, tables_dir: str, k: int = SEARCH_K, run: JobRun | None = None) -> DataFrame:
+    """The titles that each search's result pages had when it was made, beside those they have now."""
+    run = run or JobRun(spark, "search_titles_then")
+    found = run.stage("results", lambda: search_page_text(spark, tables_dir, k, run))
+    pages = W.fetched(RankRun(spark, tables_dir, run).pages).where(F.col("url").isNotNull()).select("row_key", "url")
+    titles = (webtable(spark, tables_dir).where((F.col("family") == "p") & (F.col("qualifier") == "t"))
+              .join(pages, "row_key").select("url", (F.col("ts") * 1000).alias("at"), F.col("value").alias("title")))
+    asked = search_log(spark, tables_dir).select("query_id", F.unix_micros("issued_at").alias("at"))
+    return X.titles_as_of(found.join(asked, "query_id"), titles).select("query_id", "position", "url", "title_then", "title_now")
+
+
 def crawl_frontier(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """URLs the next crawl should fetch, with the pages that link to them and their rank as priority."""
     rr = _rank_run(spark, tables_dir, "crawl_frontier", run)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webcells.plans.storage import JobRun, is_directory, last_committed_batch, path_exists
+from webcells.plans.storage import JobRun, last_committed_batch, read_stream
 from webcells.sources.tables import ZNODE_LOG_SCHEMA, table_path, znode_log
-from webcells.streaming import changes
+from webcells.streaming import changes, corrections
 from webcells.streaming import feed_stream
 
 ALLOWED_LATENESS = "1 day"
@@ -23,6 +23,11 @@ def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.change_feed(znode_log(spark, tables_dir))
 
 
+def change_feed_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change feed as a live subscriber gets it, with events taken back when late requests arrive."""
+    return corrections.feed_corrections(znode_log(spark, tables_dir))
+
+
 def node_state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nodes present after the whole log, with their data and version counters."""
     return changes.node_snapshot(znode_log(spark, tables_dir))
@@ -46,14 +51,8 @@ def run_change_feed_stream(spark: SparkSession, source: str, run: JobRun,
     """
     # Keep the progress of every batch, to see all late requests.
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1_000_000)
-    reader = spark.readStream.schema(ZNODE_LOG_SCHEMA)
-    if path_exists(spark, source) and not is_directory(spark, source):
-        # A single file is read through a glob, which lets the file source
-        # take its parent folder as the base path.
-        source = source[:-1] + "[" + source[-1] + "]"
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = feed_stream.change_feed_stream(reader.parquet(source), allowed_lateness)
+    requests = read_stream(spark, source, ZNODE_LOG_SCHEMA, max_files_per_trigger)
+    events = feed_stream.change_feed_stream(requests, allowed_lateness)
     query = (
         events.writeStream.format("parquet")
         .option("path", run.path("events"))

@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from webcells.session import work_root
 
@@ -51,6 +52,18 @@ def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
     return max((int(name) for name in names if name.isdigit()), default=None)
 
 
+def read_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of ``source`` as a stream: a folder, a glob or a single file."""
+    if path_exists(spark, source) and not is_directory(spark, source):
+        # A single file is read through a glob, which lets the file source
+        # take its parent folder as the base path.
+        source = source[:-1] + "[" + source[-1] + "]"
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
 class JobRun:
     """Folder of one job run, with committed, resumable stages."""
 

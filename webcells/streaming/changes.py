@@ -20,10 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def default_buckets(frame: DataFrame) -> int:
-    """Buckets for one path's requests: as many as the session has shuffle partitions."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from webcells.functions.buckets import points_below, quantile_points, shuffle_partitions
 
 
 def parent_path(path: Column) -> Column:
@@ -40,19 +37,9 @@ def distinct_requests(log: DataFrame) -> DataFrame:
 def seq_buckets(log: DataFrame, n_buckets: int | None = None) -> Column:
     """Bucket index from global ``seq`` quantiles of ``log``; order-preserving within a path.
 
-    The cut points are one sorted array, searched by halving, so the
-    expression stays small however many buckets there are.
+    By default there are as many buckets as the session has shuffle partitions.
     """
-    n_buckets = n_buckets or default_buckets(log)
-    if n_buckets <= 1:
-        return F.lit(0)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = sorted({int(c) for c in log.approxQuantile("seq", probs, min(0.001, 0.5 / n_buckets)) if c is not None})
-    points = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<long>") if cuts else F.array().cast("array<long>")
-    # Each step adds a power of two to the number of cut points known to be at or below seq.
-    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))]).cast("array<int>")
-    return F.aggregate(steps, F.lit(0), lambda below, step: F.when(
-        F.get(points, below + step - 1) <= F.col("seq"), below + step).otherwise(below))
+    return points_below(F.col("seq"), quantile_points(log, "seq", n_buckets or shuffle_partitions(log)))
 
 
 def with_previous_op(requests: DataFrame, bucket: Column) -> DataFrame:
@@ -74,15 +61,15 @@ def with_previous_op(requests: DataFrame, bucket: Column) -> DataFrame:
     )
 
 
+def own_event(op: Column, prev_op: Column) -> Column:
+    """What a request does to its path, given the op of the request before it; null for nothing."""
+    present, is_put = F.coalesce(prev_op == "put", F.lit(False)), op == "put"
+    return F.when(is_put & ~present, "created").when(is_put, "changed").when((op == "delete") & present, "deleted")
+
+
 def classify(requests_with_prev: DataFrame) -> DataFrame:
     """Own-path events from ``op`` and ``prev_op``, plus parent notifications."""
-    present = F.coalesce(F.col("prev_op") == "put", F.lit(False))
-    is_put = F.col("op") == "put"
-    event = (
-        F.when(is_put & ~present, "created")
-        .when(is_put & present, "changed")
-        .when(~is_put & present, "deleted")
-    )
+    event = own_event(F.col("op"), F.col("prev_op"))
     own = requests_with_prev.select("path", "seq", event.alias("event")).where(F.col("event").isNotNull())
     parents = own.where(F.col("event").isin("created", "deleted")).select(
         parent_path(F.col("path")).alias("path"), "seq", F.lit("children_changed").alias("event")
