@@ -84,6 +84,18 @@ def test_search_equals_brute_force(spark):
     assert [r[0] for r in odd.select(balltree.quantized(F.col("v"))).collect()] == [[384, -3], None, None, None]
 
 
+def test_search_is_exact_for_large_components(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(2**27, 2**27 + 40, (200, 6))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(7, vectors[7].tolist())], "vec_id long, vector array<long>")
+    found = balltree.top_inner_products(table, F.col("vec_id") % 50 == 0, 3, shard_rows=70).collect()
+    want = set()
+    for q in range(0, 200, 50):
+        scores = sorted((-sum(int(a) * int(b) for a, b in zip(vectors[q], v)), i) for i, v in enumerate(vectors) if i != q)
+        want |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:3], 1)}
+    assert {tuple(r) for r in found} == want
+
+
 def test_pipeline_on_odd_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -162,3 +162,7 @@ def test_rare_toxic_labels_are_learned(documents, spark):
     model = toxicity.fit_toxicity(documents(texts), labels, F.lit(True), sample_docs=200)
     rows = toxicity.score_documents(documents(["waaa wbbb you numbskull", "waaa wbbb"]), model).orderBy("doc_id").collect()
     assert [r.toxicity.score >= toxicity.TOXIC for r in rows] == [True, False]
+
+
+def test_numerals_are_no_words_and_marks_stay_with_their_letters():
+    assert langid.WORD.findall("½ ² 2023 Ⅷ _ हिन्दी été") == ["हिन्दी", "été"]

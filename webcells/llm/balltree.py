@@ -22,14 +22,29 @@ SHARD_ROWS = 8_192
 QUERY_BLOCK = 4_096
 LEAF = 64
 LOWEST = -(1 << 62)
+HIGHEST = 1 << 62
+# Up to here, sums of whole numbers are exact in doubles.
+EXACT = 1 << 53
 FOUND = "query_id long, vec_id long, score long"
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
-    """Components as integers floor(scale * x); null for vectors that hold a null, NaN or infinity."""
+    """Components as longs floor(scale * x); null for vectors that hold a null, NaN or infinity.
+
+    Components beyond the range of a long count as its end.
+    """
     numbers = F.transform(vector, lambda x: x.cast("double"))
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.when(finite, F.transform(numbers, lambda x: F.floor(x * scale).cast("int")))
+    return F.when(finite, F.transform(numbers, lambda x: F.floor(x * float(scale))))
+
+
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact integer products of all pairs; those beyond 2 ** 62 are cut to it."""
+    most = max(np.abs(queries).max(initial=0), 1) * max(np.abs(vectors).max(initial=0), 1) * queries.shape[1]
+    if most < EXACT:
+        return (queries @ vectors.T).astype(np.int64)
+    whole = lambda rows: np.array([[int(x) for x in row] for row in rows], object).reshape(rows.shape)
+    return np.clip(whole(queries) @ whole(vectors).T, LOWEST + 1, HIGHEST).astype(np.int64)
 
 
 class Ball:
@@ -61,7 +76,7 @@ class Search:
         self.ids, self.vectors, self.query_ids, self.queries, self.k = ids, vectors, query_ids, queries, k
         self.norms = np.sqrt((queries ** 2).sum(axis=1))
         self.bars = bars.astype(np.float64)
-        self.scores = np.full((len(queries), k), float(LOWEST))
+        self.scores = np.full((len(queries), k), LOWEST)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         self.seen: dict[int, np.ndarray] = {}
         root, everyone = Ball(vectors, np.arange(len(ids))), np.arange(len(queries))
@@ -95,18 +110,20 @@ class Search:
     def _scan(self, ball: Ball, who: np.ndarray) -> None:
         if not len(who):
             return
-        scores = self.queries[who] @ self.vectors[ball.rows].T
+        scores = inner_products(self.queries[who], self.vectors[ball.rows])
         ids = np.broadcast_to(self.ids[ball.rows], scores.shape)
-        scores = np.where(ids == self.query_ids[who, None], float(LOWEST), scores)
+        scores = np.where(ids == self.query_ids[who, None], LOWEST, scores)
         scores, ids = np.hstack([self.scores[who], scores]), np.hstack([self.found[who], ids])
         best = np.lexsort((ids, -scores), axis=1)[:, :self.k]
         self.scores[who], self.found[who] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
-        self.bars[who] = np.maximum(self.bars[who], self.scores[who, -1])
+        # As a double, a high score can round up; the bar must not.
+        kth = self.scores[who, -1].astype(np.float64)
+        self.bars[who] = np.maximum(self.bars[who], np.where(np.abs(kth) < EXACT, kth, np.nextafter(kth, -np.inf)))
 
     def result(self) -> pd.DataFrame:
         row, place = np.nonzero((self.scores > LOWEST) & (self.scores >= self.bars[:, None]))
         return pd.DataFrame({"query_id": self.query_ids[row], "vec_id": self.found[row, place],
-                             "score": self.scores[row, place].astype(np.int64)})
+                             "score": self.scores[row, place]})
 
 
 def _search(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
@@ -130,11 +147,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, key: str =
 
     ``vector`` holds integer components. Ties go to the smaller key. Null and
     empty vectors and null keys take no part; vectors are compared with those
-    of their own length. Repeated rows count as one.
+    of their own length. Rows with equal keys count as one, with the least of
+    their vectors.
     """
     usable = (vectors.where(is_query.isNotNull() & F.col(key).isNotNull() & (F.size(vector) > 0))
               .select(F.col(key).alias("id"), F.col(vector).alias("vector"), is_query.alias("is_query"))
-              .dropDuplicates(["id"]).checkpoint())
+              .groupBy("id").agg(F.min("vector").alias("vector"), F.max("is_query").alias("is_query")).checkpoint())
     counts = usable.agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries")).first()
     shards, blocks = -(-counts["rows"] // shard_rows) or 1, -(-counts["queries"] // query_block) or 1
     part = lambda name, n: F.pmod(F.xxhash64(F.lit(name), "id"), F.lit(n))
@@ -148,8 +166,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, key: str =
                     stored.withColumn("block", F.explode(F.filter(upto(blocks), at_home))), k).checkpoint()
     found = first
     if shards > 1:
-        bars = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").cast("double").alias("kth"))
-        bar = F.when(F.col("n") >= k, F.col("kth")).otherwise(float(LOWEST))
+        bars = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
+        # Above that, a double may round the score up, by less than 2 ** 10.
+        kth = F.col("kth") - F.when(F.abs("kth") < EXACT, 0).otherwise(1 << 10)
+        bar = F.when(F.col("n") >= k, kth.cast("double")).otherwise(float(LOWEST))
         sent = (wanted.join(bars.withColumnRenamed("query_id", "id"), "id", "left").withColumn("bar", bar)
                 .withColumn("shard", F.explode(upto(shards))).where("shard <> home"))
         found = first.unionByName(_search(

@@ -13,19 +13,20 @@ operation for each position, the long ones on as the short ones end.
 from __future__ import annotations
 
 import pickle
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webcells.llm.sampling import labelled_sample
 
-WORD = re.compile(r"[^\W\d_]+")
+# A letter, then letters and their marks; numerals of any script are no words.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNDETERMINED = "und"
 
 SAMPLE_DOCS = 400
