@@ -18,7 +18,8 @@ mostly ends of repeats, go to the second level, where every byte has its own
 suffix, with the halves of its window as tokens. Of many equal pieces only the
 outer two have such a neighbour, and they stand for the rest there.
 
-Tokens are hashes of 64 and 32 bits that are compared as a pair.
+Tokens are hashes of 64 and 32 bits that are compared as a pair. Texts travel
+compressed when they meet what was found about them.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webcells.llm.spans import free_name
@@ -90,12 +92,15 @@ def pieces(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
         yield first, last, *tokens(text[core:core + length - block + 1], text[first:last + length])
 
 
-def windows(text: bytes, length: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
-    """Every single window that starts in ``spans``, with the hashes of its halves."""
+def windows(text: bytes, length: int, spans: list[tuple[int, int, bool]]) -> Iterator[tuple[int, int, int, int]]:
+    """Every single window that starts in ``spans`` (first, last, known), with the hashes of its halves.
+
+    Windows known to be repeated take part for the sake of others: their own range is empty.
+    """
     half = length // 2
-    for first, last in spans:
+    for first, last, known in spans:
         for i in range(first, last + 1):
-            yield i, i, *tokens(text[i:i + half], text[i + half:i + length])
+            yield i + known, i, *tokens(text[i:i + half], text[i + half:i + length])
 
 
 def _without_echoes(suffixes: Iterator[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
@@ -185,6 +190,18 @@ def _suffixes(texts: DataFrame, of: Callable[..., Iterator[tuple[int, int, int,
     return texts.mapInPandas(cut, SUFFIX)
 
 
+def packed(data: Column) -> Column:
+    @F.pandas_udf("binary")
+    def pack(found: pd.Series) -> pd.Series:
+        return found.map(zstandard.ZstdCompressor(level=1).compress)
+
+    return pack(data)
+
+
+def unpacked(text: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(text)
+
+
 def _covered(firsts: np.ndarray, lasts: np.ndarray, length: int) -> list[tuple[int, int]]:
     """Maximal runs of bytes that windows starting from ``firsts`` to ``lasts`` cover, end exclusive."""
     runs: list[tuple[int, int]] = []
@@ -218,22 +235,24 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, in
     # Pieces are about an eighth of ``length`` apart.
     judged = shared_tokens(_suffixes(texts, lambda found: pieces(found, length)), 8 * total(texts, F.length("data")) // length)
     unsure = (judged.where("partly").groupBy("text_id")
-              .agg(F.collect_set(F.struct("first", "last")).alias("spans")))
-    single = _suffixes(texts.join(unsure, "text_id").select(
-        "text_id", "data", F.col("spans.first").alias("firsts"), F.col("spans.last").alias("lasts")).dropDuplicates(["text_id"]),
-        lambda found, firsts, lasts: windows(found, length, sorted(zip(firsts, lasts))))
-    repeated = judged.unionByName(shared_tokens(single, total(judged.where("partly"), F.expr("last - first + 1")))).where("shared = 2")
-    spans = repeated.groupBy(F.col("text_id").alias(key)).agg(F.collect_set(F.struct("first", "last")).alias(marks))
+              .agg(F.array_sort(F.collect_set(F.struct("first", "last", (F.col("shared") == 2).alias("known")))).alias("spans")))
+    single = _suffixes(
+        texts.withColumn("data", packed(F.col("data"))).join(unsure, "text_id").dropDuplicates(["text_id"]).select(
+            "text_id", "data", *[F.col("spans")[name].alias(name) for name in ("first", "last", "known")]),
+        lambda found, *spans: windows(unpacked(found), length, list(zip(*map(np.ndarray.tolist, spans)))))
+    repeated = judged.unionByName(shared_tokens(single, total(judged.where("partly"), F.expr("last - first + 1")))).where("shared = 2 AND first <= last")
+    spans = repeated.groupBy(F.col("text_id").alias(key)).agg(F.collect_set(F.struct(*[F.col(c).cast("int").alias(c) for c in ("first", "last")])).alias(marks))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def without(found: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         rows = []
-        for whole, first, last in zip(found, firsts, lasts):
+        for whole, first, last in zip(map(unpacked, found), firsts, lasts):
             runs = [] if first is None else _covered(first, last, length)
             edges = [0, *(edge for run in runs for edge in run), len(whole)]
             kept = b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2]))
             rows.append((len(whole), len(whole) - len(kept), len(runs), kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    marked = docs.withColumn(key, F.xxhash64(data)).join(spans, key, "left")
-    return marked.select(*docs.columns, without(data, F.col(marks)["first"], F.col(marks)["last"]).alias(into))
+    whole = free_name([*docs.columns, key], "whole")
+    marked = docs.withColumn(key, F.xxhash64(data)).withColumn(whole, packed(data)).join(spans, key, "left")
+    return marked.select(*docs.columns, without(F.col(whole), F.col(marks)["first"], F.col(marks)["last"]).alias(into))
