@@ -25,6 +25,7 @@ from webcells.operators import cells as C
 from webcells.operators import crawl as W
 from webcells.operators import graph as G
 from webcells.operators import index as X
+from webcells.operators import refresh as R
 from webcells.plans.crawl_jobs import PAGES_CTE, crawl_state
 from webcells.plans.sql_fragments import utf8 as _utf8
 from webcells.plans.storage import JobRun
@@ -94,12 +95,15 @@ class RankRun:
         committed stage.
         """
         if self._graph is None:
-            edges = edges_from(self.links)
             parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            graph = self.run.stage("graph", lambda: G.rank_graph(edges, G.adjacency(edges)))
-            self._graph = graph.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+            self._graph = self.stored_graph().repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
         return self._graph
 
+    def stored_graph(self) -> DataFrame:
+        """The committed rank graph, for jobs that read it only once."""
+        edges = edges_from(self.links)
+        return self.run.stage("graph", lambda: G.rank_graph(edges, G.adjacency(edges)))
+
     def close(self) -> None:
         """Release the in-memory graph; committed stages stay."""
         if self._graph is not None:
@@ -200,14 +204,15 @@ def pagerank_undamped_iterated(spark: SparkSession, tables_dir: str, steps: int
     return _stepped(_rank_run(spark, tables_dir, "pagerank_undamped_iterated", run), steps, False)
 
 
-def pagerank_converged(spark: SparkSession, tables_dir: str, tol: float = TOLERANCE,
-                       max_steps: int = MAX_STEPS, run: JobRun | None = None) -> DataFrame:
+def pagerank_converged(spark: SparkSession, tables_dir: str, tol: float = TOLERANCE, max_steps: int = MAX_STEPS,
+                       run: JobRun | None = None, before: int | None = None) -> DataFrame:
     """Damped steps from the seed until no rank moves more than ``tol``.
 
     After each step one scalar, the largest change, comes back to the Spark driver.
-    A stopped run goes on from the last step committed in its folder.
+    A stopped run goes on from the last step committed in its folder. With
+    ``before``, the crawl is taken as it stood at that time.
     """
-    rr = _rank_run(spark, tables_dir, "pagerank_converged", run)
+    rr = RankRun(spark, tables_dir, run or JobRun(spark, "pagerank_converged"), before)
     steps, before, delta = rr.last_observed(max_steps)
     try:
         while steps < max_steps and delta is not None and delta > tol:
@@ -218,6 +223,35 @@ def pagerank_converged(spark: SparkSession, tables_dir: str, tol: float = TOLERA
     return before.select("url", "rank", F.lit(steps).cast("int").alias("steps"))
 
 
+def rank_refresh(spark: SparkSession, tables_dir: str, since: int = COMPARED_WITH, precision: float = R.PRECISION,
+                 run: JobRun | None = None) -> DataFrame:
+    """Ranks stored before ``since`` (epoch milliseconds), brought up to date with the cells that came after.
+
+    Starts from the stored ranks and follows only the changes; each pass is
+    committed, and the refreshed ranks are written as a table.
+    """
+    run = run or JobRun(spark, "rank_refresh")
+    then = JobRun(spark, "rank_refresh", f"{run.run_id}-until-{since}")
+    ranks = run.stage("old-ranks", lambda: pagerank_converged(spark, tables_dir, run=then, before=since).select("url", "rank"))
+    old, new = RankRun(spark, tables_dir, then, before=since), RankRun(spark, tables_dir, run)
+    bases = run.stage("bases", lambda: R.rank_bases(new.links, senders(new.pages)))
+    recrawled = webtable(spark, tables_dir).where(F.col("family").isin("f", "ol") & (F.col("ts") >= since)).select("row_key").distinct()
+    # Pages with one URL share a list of outlinks, so changes are looked up by URL.
+    touched = (old.pages.unionByName(new.pages).where(F.col("url").isNotNull()).join(recrawled, "row_key", "left_semi")
+               .select(F.col("url").alias("src")).distinct())
+    changed = lambda graph: graph.join(touched, "src", "left_semi")
+    moves = run.stage("moves-0", lambda: R.pending_ranks(
+        ranks, R.rank_bases(old.links, senders(old.pages)), bases, changed(old.stored_graph()), changed(new.stored_graph())))
+    passes = 0
+    try:
+        while not moves.where(R.is_due(precision)).isEmpty():
+            passes, before = passes + 1, moves
+            moves = run.stage(f"moves-{passes}", lambda: R.pass_on(before, new.graph(), precision))
+    finally:
+        new.close()
+    return run.stage("ranks", lambda: R.refreshed_ranks(ranks, moves, bases))
+
+
 def host_rank_rollup(spark: SparkSession, tables_dir: str, steps: int = DEFAULT_STEPS,
                      run: JobRun | None = None) -> DataFrame:
     """Rank per host after the seed and ``steps`` damped steps: sites, not pages."""
