@@ -42,6 +42,9 @@ CASES = [
     (W.stale_inlinks, W.STALE_INLINKS_SQL),
     (W.reconcile_inlinks, W.RECONCILE_INLINKS_SQL),
     (C.call_usage_by_month, C.CALL_USAGE_BY_MONTH_SQL),
+    (C.migrate_user_keys, C.MIGRATE_USER_KEYS_SQL),
+    (W.plan_key_ranges, W.PLAN_KEY_RANGES_SQL),
+    (W.related_pages, W.RELATED_PAGES_SQL),
     (X.crawl_frontier, X.CRAWL_FRONTIER_SQL),
     (X.search_index_changes, X.SEARCH_INDEX_CHANGES_SQL),
     (X.host_rank_rollup, X.HOST_RANK_ROLLUP_SQL),

@@ -18,6 +18,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webcells.functions.buckets import shuffle_partitions
 from webcells.operators.joins import join_ranges
 
 VERSION_COLUMNS = ["ts", "value"]
@@ -418,3 +419,33 @@ def rows_to_cells(df: DataFrame, key: str, columns: Mapping[str, tuple[str, str]
     if table_name is not None:
         cells = cells.select(F.lit(table_name).alias("table_name"), "*")
     return cells
+
+
+def sliced_row_sizes(cells: DataFrame) -> DataFrame:
+    """``row_key, n_cells, slice``: distinct cell versions of each row, in slices that follow each other in key order."""
+    versions = cells.select("row_key", "family", "qualifier", "ts").distinct()
+    sizes = versions.groupBy("row_key").agg(F.count("*").alias("n_cells"))
+    return sizes.repartitionByRange(shuffle_partitions(cells), "row_key").withColumn("slice", F.spark_partition_id())
+
+
+def even_key_ranges(sizes: DataFrame, n: int) -> DataFrame:
+    """At most ``n`` key ranges with about equally many cells: ``region, start_key, end_key, n_rows, n_cells``.
+
+    ``sizes`` is a stored result of :func:`sliced_row_sizes`. A row belongs to
+    the range that its first cell falls in when all cells are counted in key
+    order, so a range exceeds its share by less than its last row. The count
+    runs within each slice and goes on from the total of the slices before.
+    """
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = sizes.groupBy("slice").agg(F.sum("n_cells").alias("cells")).select(
+        "slice", F.coalesce(F.sum("cells").over(earlier), F.lit(0)).alias("before"),
+        F.sum("cells").over(Window.partitionBy()).alias("total"))
+    above = Window.partitionBy("slice").orderBy("row_key").rowsBetween(Window.unboundedPreceding, -1)
+    counted = sizes.withColumn("above", F.coalesce(F.sum("n_cells").over(above), F.lit(0))).join(slices, "slice")
+    ranges = counted.groupBy(F.expr(f"(before + above) * {int(n)} div total").alias("part")).agg(
+        F.min("row_key").alias("first_key"), F.count("*").alias("n_rows"), F.sum("n_cells").alias("n_cells"))
+    order = Window.orderBy("part")
+    region = F.row_number().over(order) - 1
+    return ranges.select(
+        region.cast("int").alias("region"), F.when(region == 0, "").otherwise(F.col("first_key")).alias("start_key"),
+        F.lead("first_key").over(order).alias("end_key"), "n_rows", "n_cells")

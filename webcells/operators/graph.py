@@ -19,7 +19,7 @@ popular targets before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webcells.functions.codec import java_trim
@@ -177,3 +177,22 @@ def host_rollup(ranks: DataFrame, host: Column) -> DataFrame:
             best.getField("url").alias("best_url"),
         )
     )
+
+
+def related_pages(links: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` pages most often linked together with each page: ``url, position, related_url, n_common``.
+
+    ``links`` has distinct ``src, dst``. Of equally related pages the one with
+    fewer links to it comes first. Each pair is counted once, in one order,
+    and summed before it is shuffled.
+    """
+    spread = links.groupBy("dst").agg(F.count("*").alias("n_links"))
+    linked = links.join(spread, "dst").select("src", F.struct(F.col("dst").alias("url"), "n_links").alias("page"))
+    pairs = (linked.join(linked.withColumnRenamed("page", "other"), "src").where(F.col("page.url") < F.col("other.url"))
+             .groupBy("page", "other").agg(F.count("*").alias("n_common")))
+    both = pairs.select("n_common", F.inline(F.array(
+        F.struct("page", "other"), F.struct(F.col("other").alias("page"), F.col("page").alias("other")))))
+    flat = both.select(F.col("page.url").alias("url"), F.col("other.url").alias("related_url"), "other.n_links", "n_common")
+    nearest = Window.partitionBy("url").orderBy(F.desc("n_common"), "n_links", "related_url")
+    return flat.withColumn("position", F.row_number().over(nearest)).where(F.col("position") <= k).select(
+        "url", F.col("position").cast("int").alias("position"), "related_url", "n_common")

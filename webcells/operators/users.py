@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webcells.functions.codec import int32_from_bytes, int32_to_bytes, utf8_bytes, utf8_text
-from webcells.operators.cells import newest_cells
+from webcells.functions.codec import decimal_text_bytes, int32_from_bytes, int32_to_bytes, utf8_bytes, utf8_text
+from webcells.operators.cells import cell_columns, newest_cells
 
 # (output column, family, qualifier, kind) of the user table.
 USER_COLUMNS: Sequence[tuple[str, str, str, str]] = (
@@ -52,3 +52,19 @@ def encode_rows(rows: DataFrame, table_name: str, columns=USER_COLUMNS) -> DataF
                 F.col("c.family").alias("family"), F.col("c.qualifier").alias("qualifier"),
                 F.col("c.value").alias("value"))
     )
+
+
+def migrate_keys(cells: DataFrame) -> DataFrame:
+    """Move rows from 4-byte integer keys to the same number as decimal text.
+
+    Keys of ASCII digits are text already, also when 4 bytes long; keys that
+    are neither stay as they are. Rows under both keys become one with the
+    versions of both, and for the same cell and time the text key's value wins.
+    A second migration changes nothing.
+    """
+    digits = F.hex("row_key")
+    legacy = (F.octet_length("row_key") == 4) & (digits < "8") & ~digits.rlike("^(3[0-9])+$")
+    moved = cells.withColumn("_text", ~legacy).withColumn(
+        "row_key", F.when(legacy, decimal_text_bytes(int32_from_bytes("row_key"))).otherwise(F.col("row_key")))
+    version = [*cell_columns(cells), "ts"]
+    return moved.groupBy(*version).agg(F.max(F.struct("_text", "value"))["value"].alias("value"))

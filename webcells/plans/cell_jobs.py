@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from webcells.operators import calls as U
 from webcells.operators import cells as C
-from webcells.operators.users import decode_rows, encode_rows
+from webcells.operators.users import decode_rows, encode_rows, migrate_keys
 from webcells.plans.sql_fragments import int32 as _i32
 from webcells.plans.sql_fragments import int32_bytes as _i32b
 from webcells.plans.sql_fragments import utf8 as _utf8
@@ -112,6 +112,14 @@ def apply_mutation_batch(spark: SparkSession, tables_dir: str, run: JobRun | Non
     )
 
 
+def migrate_user_keys(spark: SparkSession, tables_dir: str, table_name: str = USER_TABLE,
+                      run: JobRun | None = None) -> DataFrame:
+    """Users under legacy integer keys moved to text keys, so that each user is one row; written as a new table."""
+    run = run or JobRun(spark, "migrate_user_keys")
+    users = cellstore(spark, tables_dir).where(F.col("table_name") == table_name)
+    return run.stage("table", lambda: migrate_keys(users))
+
+
 def tag_rows(spark: SparkSession, tables_dir: str, table_name: str = USER_TABLE,
              run: JobRun | None = None) -> DataFrame:
     """Add the constant ``t:tag`` cell to every row of one table and write it."""
@@ -370,3 +378,11 @@ SELECT a.table_name, a.month AS first_month, b.month AS last_month, count(DISTIN
 FROM months a JOIN months b ON a.table_name = b.table_name AND a.month <= b.month
 JOIN written w ON w.table_name = a.table_name AND w.month BETWEEN a.month AND b.month
 GROUP BY ALL"""
+
+MIGRATE_USER_KEYS_SQL = f"""
+WITH keyed AS (
+  SELECT *, octet_length(row_key) = 4 AND hex(row_key) < '8' AND NOT regexp_full_match(hex(row_key), '(3[0-9])+') AS legacy
+  FROM cellstore WHERE table_name = '{USER_TABLE}')
+SELECT table_name, CASE WHEN legacy THEN encode({_i32('row_key')}::VARCHAR) ELSE row_key END AS row_key,
+       family, qualifier, ts, arg_min(value, legacy::INTEGER) AS value
+FROM keyed GROUP BY 1, 2, 3, 4, 5"""

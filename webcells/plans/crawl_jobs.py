@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from webcells.operators import cells as C
 from webcells.operators import crawl as W
+from webcells.operators import graph as G
 from webcells.operators import index as X
 from webcells.plans.sql_fragments import float32 as _f32
 from webcells.plans.sql_fragments import int32 as _i32
@@ -17,6 +18,8 @@ from webcells.sources.tables import webtable
 HUB_KEY = "example.quillhaven.bbs:https/"
 # The page-key URL form, spelled for DuckDB's regular expressions.
 URL_PATTERN_SQL = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/]+)/(.*)$"
+KEY_RANGES = 16
+RELATED_PAGES = 10
 EXTRACTED_COLUMNS = [("f", "bas"), ("f", "st"), ("p", "t")]
 
 
@@ -116,6 +119,23 @@ def reconcile_inlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.reconcile_inlinks(newest, W.fetched(pages))
 
 
+def plan_key_ranges(spark: SparkSession, tables_dir: str, n: int = KEY_RANGES, run: JobRun | None = None) -> DataFrame:
+    """Split points for a pre-split copy of the crawl, in at most ``n`` ranges of about equally many cells."""
+    run = run or JobRun(spark, "plan_key_ranges")
+    sizes = run.stage("sizes", lambda: C.sliced_row_sizes(webtable(spark, tables_dir)))
+    return C.even_key_ranges(sizes, n)
+
+
+def related_pages(spark: SparkSession, tables_dir: str, k: int = RELATED_PAGES, run: JobRun | None = None) -> DataFrame:
+    """The ``k`` fetched pages most often linked together with each fetched page."""
+    run = run or JobRun(spark, "related_pages")
+    newest, pages = crawl_state(spark, tables_dir, "f", "ol")
+    pages = W.fetched(pages)
+    urls = pages.select(F.col("url").alias("dst")).distinct()
+    links = run.stage("links", lambda: W.link_edges(newest, pages).where("src != dst").distinct().join(urls, "dst", "left_semi"))
+    return G.related_pages(links, k)
+
+
 # Reference SQL (DuckDB) over the stored tables, one statement per job.
 
 NEWEST_CRAWL_CELLS_CTE = """newest AS (
@@ -240,3 +260,26 @@ SELECT coalesce(s.src, a.src) AS src, coalesce(s.dst, a.dst) AS dst,
             WHEN s.src IN (SELECT url FROM urls) THEN 'gone' ELSE 'unchecked' END AS state,
        s.anchor AS inlink_anchor, a.anchor AS outlink_anchor
 FROM stored s FULL JOIN actual a ON s.src = a.src AND s.dst = a.dst"""
+
+PLAN_KEY_RANGES_SQL = f"""
+WITH sizes AS (
+  SELECT row_key, count(*) AS n_cells FROM (SELECT DISTINCT row_key, family, qualifier, ts FROM webtable) GROUP BY row_key),
+placed AS (
+  SELECT *, (sum(n_cells) OVER (ORDER BY row_key) - n_cells) * {KEY_RANGES} // sum(n_cells) OVER () AS part FROM sizes),
+ranges AS (
+  SELECT row_number() OVER (ORDER BY part) - 1 AS region, min(row_key) AS first_key, count(*) AS n_rows, sum(n_cells)::BIGINT AS n_cells
+  FROM placed GROUP BY part)
+SELECT region::INTEGER AS region, CASE WHEN region = 0 THEN '' ELSE first_key END AS start_key,
+       lead(first_key) OVER (ORDER BY region) AS end_key, n_rows, n_cells
+FROM ranges"""
+
+RELATED_PAGES_SQL = f"""WITH {PAGES_CTE},
+links AS (
+  SELECT DISTINCT f.url AS src, n.qualifier AS dst FROM newest n JOIN fetched f ON n.row_key = f.row_key
+  WHERE n.family = 'ol' AND f.url != n.qualifier AND n.qualifier IN (SELECT url FROM fetched WHERE url IS NOT NULL)),
+spread AS (SELECT dst, count(*) AS n_links FROM links GROUP BY dst),
+pairs AS (
+  SELECT a.dst AS url, b.dst AS related_url, count(*) AS n_common
+  FROM links a JOIN links b ON a.src = b.src AND a.dst != b.dst GROUP BY a.dst, b.dst)
+SELECT url, (row_number() OVER (PARTITION BY url ORDER BY n_common DESC, n_links, related_url))::INTEGER AS position, related_url, n_common
+FROM pairs JOIN spread ON related_url = dst QUALIFY position <= {RELATED_PAGES}"""

@@ -365,24 +365,24 @@ def search_index_changes(spark: SparkSession, tables_dir: str, since: int = COMP
                            index_postings(spark, tables_dir, "search_index_changes", run))
 
 
-def _page_texts(rr: RankRun) -> DataFrame:
+def page_texts(newest: DataFrame, pages: DataFrame) -> DataFrame:
     """``url, text`` of the titles and inlink anchors of fetched pages with a URL."""
-    pages = W.fetched(rr.pages).where(F.col("url").isNotNull())
+    pages = W.fetched(pages).where(F.col("url").isNotNull())
     return pages.select("url", F.col("title").alias("text")).unionByName(
-        W.page_links(rr.newest, pages, "il").select("url", F.col("anchor").alias("text")))
+        W.page_links(newest, pages, "il").select("url", F.col("anchor").alias("text")))
 
 
 def search_page_text(spark: SparkSession, tables_dir: str, k: int = SEARCH_K, run: JobRun | None = None) -> DataFrame:
     """The ``k`` best pages whose title and inlink anchors hold all words of each logged search."""
     rr = _rank_run(spark, tables_dir, "search_page_text", run)
-    terms = rr.run.stage("terms", lambda: text_terms(_page_texts(rr), "text", "url").distinct())
+    terms = rr.run.stage("terms", lambda: text_terms(page_texts(rr.newest, rr.pages), "text", "url").distinct())
     return X.search_page_text(terms, _stepped(rr, DEFAULT_STEPS, True), search_log(spark, tables_dir), k)
 
 
 def search_phrases(spark: SparkSession, tables_dir: str, k: int = SEARCH_K, run: JobRun | None = None) -> DataFrame:
     """The ``k`` best pages that hold the words of each logged search side by side."""
     rr = _rank_run(spark, tables_dir, "search_phrases", run)
-    texts = rr.run.stage("texts", lambda: _page_texts(rr).where("text IS NOT NULL").distinct())
+    texts = rr.run.stage("texts", lambda: page_texts(rr.newest, rr.pages).where("text IS NOT NULL").distinct())
     return X.search_phrases(texts, _stepped(rr, DEFAULT_STEPS, True), search_log(spark, tables_dir), k)
 
 
