@@ -96,6 +96,19 @@ def test_small_sources_and_languages_are_judged_by_larger_pools(documents):
     assert [r.kept for r in rows] == [True] * 120 + [False] * 6
 
 
+def test_small_groups_and_corpora_have_estimates(documents):
+    draw = random.Random(4)
+    prose = lambda: " ".join("".join(draw.choice("abcdefghij") for _ in range(draw.randint(2, 8))) for _ in range(draw.randint(60, 400)))
+    junk = " ".join("#" * 60 + str(i) for i in range(80))
+    small = [prose() for _ in range(4)] + [junk]
+    texts = [prose() for _ in range(60)] + small
+    sources = ["web"] * 60 + ["small"] * 5
+    for rows, n in ((quality.judge_quality(documents(texts, ["en"] * 65, sources)), 65), (quality.judge_quality(documents(small)), 5)):
+        rows = rows.orderBy("doc_id").collect()
+        assert len(rows) == n and all(r.distance is not None for r in rows)
+        assert [r.kept for r in rows] == [True] * (n - 1) + [False]
+
+
 def test_toxicity_finds_document_and_sentence(documents, spark):
     rng = random.Random(4)
     sentence = lambda: " ".join(f"w{rng.choice('abcdefgh') * 3}" for _ in range(8))
