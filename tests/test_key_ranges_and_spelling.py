@@ -1,15 +1,16 @@
-"""Key migration, even key ranges, related pages and spelling against plain Python."""
+"""Key migration, even key ranges, related pages, stale links and spelling against plain Python."""
 
 import random
 from collections import Counter, defaultdict
 
 from test_text_search import _anchors, terms
 from webcells.operators import cells as C
+from webcells.operators import crawl as W
 from webcells.operators import graph as G
 from webcells.operators.spelling import nearest_terms
 from webcells.operators.users import migrate_keys
 from webcells.plans import search_jobs
-from webcells.sources.tables import CELLSTORE_SCHEMA, WEBTABLE_SCHEMA, search_log
+from webcells.sources.tables import CELLSTORE_SCHEMA, WEBTABLE_SCHEMA, search_log, webtable
 
 
 def test_legacy_keys_become_text(spark):
@@ -61,6 +62,12 @@ def test_related_pages_equal_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_stale_inlinks_of_split_pages(spark, odd):
+    newest = C.newest_cells(webtable(spark, odd))
+    whole = sorted(map(tuple, W.stale_inlinks(newest).collect()))
+    assert whole and sorted(map(tuple, W.stale_inlinks(newest, most=3).collect())) == whole
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

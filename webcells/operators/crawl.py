@@ -32,6 +32,8 @@ FETCHED_BYTES = bytes([0, 0, 0, 2])
 LINK_FAMILIES = ("il", "ol")
 # Unfetched, and failed with a retry due.
 DUE_STATUSES = (1, 34)
+# Inlinks of one page that are joined in one task.
+LINKS_A_SHARE = 1_000_000
 
 
 def _is(family: str, qualifier: str | None = None) -> Column:
@@ -201,23 +203,26 @@ def duplicate_url_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def stale_inlinks(newest: DataFrame) -> DataFrame:
+def stale_inlinks(newest: DataFrame, most: int = LINKS_A_SHARE) -> DataFrame:
     """Pages whose inlink cells are older than the page's newest fetch.
 
     The fetch time is the ``ts`` of the newest status cell. Per page: the
     number of inlink cells and how many of them were last written before
-    that fetch. Only pages with at least one stale inlink are listed. A page's
-    inlinks are joined and counted in shares, picked by their source, and the
-    counts are added up, so a hub page spreads over many tasks.
+    that fetch. Only pages with at least one stale inlink are listed. Pages
+    with over ``most`` inlinks are joined and counted in shares of about that
+    many, picked by source, so a hub page spreads over many tasks.
     """
-    shares = int(newest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    every_share = F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")
-    fetches = newest.where(_is("f", "st")).select("row_key", F.col("ts").alias("fetched_at"), every_share)
+    inlinks = newest.where(F.col("family") == "il").select("row_key", "ts", "qualifier")
+    large = inlinks.groupBy("row_key").agg(F.count("*").alias("n")).where(F.col("n") > most).select(
+        "row_key", F.ceil(F.col("n") / most).cast("int").alias("shares"))
+    shares = F.coalesce("shares", F.lit(1))
+    fetches = newest.where(_is("f", "st")).select("row_key", F.col("ts").alias("fetched_at")).join(large, "row_key", "left").select(
+        "row_key", "fetched_at", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
     urls = newest.where(_is("f", "bas")).select("row_key", utf8_text("value").alias("url"))
-    inlinks = newest.where(F.col("family") == "il").select(
-        "row_key", "ts", F.pmod(F.hash("qualifier"), F.lit(shares)).alias("share"))
     counted = (
-        inlinks.join(fetches, ["row_key", "share"])
+        inlinks.join(large, "row_key", "left")
+        .select("row_key", "ts", F.pmod(F.hash("qualifier"), shares).alias("share"))
+        .join(fetches, ["row_key", "share"])
         .groupBy("row_key", "share", "fetched_at")
         .agg(F.count(F.lit(1)).alias("n_inlinks"),
              F.count(F.when(F.col("ts") < F.col("fetched_at"), F.lit(1))).alias("n_stale"))
