@@ -1,12 +1,13 @@
 """Secrets and personal data. All credentials, names and numbers here are made up for the test."""
 
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
 
 from webcells.llm import jobs, pii, secrets
-from webcells.llm.spans import as_text, find_spans, redact
+from webcells.llm.spans import as_text, clear_of, cut, find_spans, greatest_spans, part, redact
 
 HEX = "24be64439e3e49cf46b2d7c90f3602a3"
 RANDOM = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYMADEUPKEY0"
@@ -23,6 +24,30 @@ def test_positions_match_a_plain_search(documents):
         [m.span() for m in re.finditer("ab+", t or "")] for t in texts]
 
 
+def test_overlaps_equal_a_comparison_of_all_pairs(spark):
+    draw = random.Random(5)
+    some = lambda n: sorted((s, s + draw.choice((1, 3, 9, 60)), draw.randrange(50)) for s in (draw.randrange(400) for _ in range(n)))
+    rows = [(i, some(i % 40), some(i * 7 % 30)) for i in range(120)]
+    spans = "array<struct<start:int,end:int,score:int>>"
+    table = spark.createDataFrame(rows, f"id int, own {spans}, others {spans}")
+    got = table.select("id", clear_of(F.col("own"), F.col("others")).alias("clear"), greatest_spans(F.col("own")).alias("greatest")).collect()
+    meet = lambda a, b: a[0] < b[1] and b[0] < a[1]
+    for r in got:
+        _, own, others = rows[r.id]
+        assert [tuple(s) for s in r.clear] == [s for s in own if not any(meet(s, o) for o in others)]
+        assert [tuple(s) for s in r.greatest] == [s for s in own if not any(meet(s, o) and o > s for o in own)]
+
+
+def test_parts_and_redaction_of_long_texts(documents, spark):
+    text = "".join(random.Random(2).choice("ab😀 \n") for _ in range(3000))
+    at = [(0, 0), (0, 5), (510, 514), (512, 1024), (1023, 2990), (2999, 3000), (2990, 3020), (3000, 3024)]
+    row = documents([text]).select(*[part(cut(F.col("text")), F.lit(a), F.lit(b)).alias(f"p{a}_{b}") for a, b in at]).first()
+    assert list(row) == [text[a:b] for a, b in at]
+    ends = [(3, 9, "x"), (5, 700, "y"), (8, 20, "z"), (700, 701, "w"), (2995, 3000, "v")]
+    spans = F.array(*[F.struct(F.lit(a).alias("start"), F.lit(b).alias("end"), F.lit(k).alias("kind")) for a, b, k in ends])
+    assert documents([text]).select(redact(F.col("text"), spans)).first()[0] == f"{text[:3]}[x][w]{text[701:2995]}[v]"
+
+
 def test_secrets(documents):
     docs = documents([None, "", f'token = "{HEX}"', "api_key=token:abcdef12 Secret:abcdef", "😀 AKIA" + "B" * 16])
     assert _spans(secrets.find_secrets(docs), "secrets") == [

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webcells.llm.sampling import bounded_sample
-from webcells.llm.spans import SPANS, any_of, find_spans, free_name, merged, overlaps, tagged
+from webcells.llm.spans import SPANS, any_of, clear_of, cut, find_spans, free_name, greatest_spans, let, merged, part, tagged
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -85,12 +85,14 @@ def formal_spans(text: Column) -> Column:
 
 def _candidates(text: Column, spans: Column) -> Column:
     """Spans with their text, unspelled, and what stands before and after them."""
-    return F.transform(spans, lambda s: F.struct(
+    around = lambda pieces, s: F.struct(
         s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"),
-        _unspelled(text.substr(s["start"] + 1, s["end"] - s["start"])).alias("match"),
-        text.substr(F.greatest(s["start"] + 1 - CONTEXT, F.lit(1)),
-                    F.least(s["start"], F.lit(CONTEXT))).alias("before"),
-        text.substr(s["end"] + 1, F.lit(CONTEXT)).alias("after")))
+        _unspelled(part(pieces, s["start"], s["end"])).alias("match"),
+        part(pieces, F.greatest(s["start"] - CONTEXT, F.lit(0)), s["start"]).alias("before"),
+        part(pieces, s["end"], s["end"] + CONTEXT).alias("after"))
+    # Texts without spans are not cut; null texts have none.
+    whole = F.when(F.size(spans) > 0, cut(text)).otherwise(F.array().cast("array<string>"))
+    return let(whole, lambda pieces: F.transform(spans, lambda s: around(pieces, s)))
 
 
 def _features(c: Column) -> Column:
@@ -205,15 +207,14 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None, text: str = "te
     names = [free_name(docs.columns, n) for n in ("formal", "proposed", "scored", "chosen")]
     formal, proposed, scored, chosen = map(F.col, names)
     found = docs.select(*kept, formal_spans(body).alias(names[0]), _candidates(body, proposals(body)).alias(names[1]))
-    open_ones = F.filter(proposed, lambda c: ~F.exists(formal, lambda s: overlaps(c, s)))
+    open_ones = clear_of(proposed, formal)
     judged = found.select(*kept, formal, F.transform(open_ones, lambda c: F.struct(
         model.score(_features(c)).alias("score"), (c["end"] - c["start"]).alias("length"),
         (-c["start"]).alias("early"), c["start"].alias("start"), c["rank"].alias("rank"), c["end"].alias("end"),
         c["kind"].alias("kind"))).alias(names[2]))
     selected = judged.select(*kept, formal, F.filter(
         scored, lambda c: model.selects(c["kind"], c["score"])).alias(names[3]))
-    best = F.filter(chosen, lambda c: ~F.exists(chosen, lambda o: overlaps(c, o) & (o > c)))
-    spans = F.array_distinct(F.transform(best, lambda c: F.struct(
+    spans = F.array_distinct(F.transform(greatest_spans(chosen), lambda c: F.struct(
         c["start"].alias("start"), (c["rank"] + len(KINDS)).alias("rank"), c["end"].alias("end"),
         F.concat(F.lit("likely_"), c["kind"]).alias("kind"))))
     return selected.select(*kept, merged(formal, spans.cast(SPANS)).alias(into))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webcells.llm.spans import SPANS, find_spans, free_name, merged, overlaps, tagged
+from webcells.llm.spans import SPANS, clear_of, find_spans, free_name, merged, overlaps, tagged
 
 ASSIGNED = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
             r"([A-Za-z0-9+/_.=-]+)")
@@ -93,7 +93,7 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE,
     staged = docs.select(*passed, base.alias(base_name), F.when(identified, _parts(body)).alias(parts_name))
     found, known = _linked(F.col(parts_name), scope), F.col(base_name)
     # A part that a reliable pattern already covers is not reported again.
-    fresh = F.filter(found, lambda p: ~F.exists(known, lambda s: overlaps(s, p)))
+    fresh = clear_of(found, known)
     linked = F.transform(fresh, lambda p: F.struct(
         p["start"].alias("start"),
         F.when(p["role"] == "identifier", 3).when(p["role"] == "secret", 4).otherwise(5).alias("rank"),
