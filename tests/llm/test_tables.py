@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from webcells.llm import balltree, mixing, sharding
+from webcells.llm import balltree, hotkeys, mixing, sharding
 
 
 def _placed(spark, tree):
@@ -23,6 +23,27 @@ def test_rows_move_only_where_weights_change(spark):
     assert all(after[k] // 4 == 1 or before[k] // 8 == 1 and after[k] // 8 == 0 for k in before if before[k] != after[k])
 
 
+def test_shares_follow_weights_in_a_large_tree(spark):
+    tree = [s._replace(weight=1.0 + s.shard % 3) for s in sharding.even_tree(3000, per_rack=15, racks=10)]
+    counts = [0, 0, 0]
+    for shard in _placed(spark, tree).values():
+        counts[shard % 3] += 1
+    assert [c / 4000 for c in counts] == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.03)
+
+
+def test_groups_of_any_size_are_joined(spark):
+    names = ["hub"] * 3000 + [None] * 1500 + [f"g{i % 900}" for i in range(1800)] + ["none"]
+    rows = spark.createDataFrame([(i, n, 1) for i, n in enumerate(names)], "id long, name string, share int")
+    groups = spark.createDataFrame([(n, f"about {n}") for n in set(names) - {"none"}], "name string, about string")
+    busy = {r.name: r.shares for r in hotkeys.busy_groups(rows, ["name"]).collect()}
+    assert set(busy) == {"hub", None} and sum(busy.values()) <= 2 * 8
+    joined = hotkeys.join_groups(rows, groups, ["name"], "id").collect()
+    assert sorted((r.id, r.name or "", r.share, r.about) for r in joined if r.name != "none") == [
+        (i, n or "", 1, f"about {n}") for i, n in enumerate(names[:-1])]
+    assert [r.about for r in joined if r.name == "none"] == [None]
+    assert hotkeys.join_groups(rows.where("false"), groups, ["name"], "id").count() == 0
+
+
 def test_slots_have_no_gaps(spark):
     rows = spark.createDataFrame([(i // 2 if i % 7 else None, "x") for i in range(900)], "id long, block string")
     placed = sharding.assign_shards(rows, "id", sharding.even_tree(4)).collect()
@@ -68,6 +89,12 @@ def test_each_source_ends_within_one_document_of_its_target(spark):
     assert mixing.mix_sources(docs.where("false")).count() == 0
 
 
+def test_repeated_rows_are_mixed_one_by_one(spark):
+    docs = spark.range(30_000).selectExpr("if(id % 3 = 0, id, 7) AS doc_id", "if(id % 2 = 0, 'a', 'b') AS source", "5L AS size")
+    mixed = mixing.mix_sources(docs).groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")), F.count("*")).collect()
+    assert sum(r[3] for r in mixed) == 30_000 and all(abs(r[2] - r.target) <= 5 for r in mixed)
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = np.repeat(rng.integers(-40, 40, (300, 6)), 2, axis=0)

@@ -4,27 +4,47 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webcells.functions.buckets import shuffle_partitions
 from webcells.llm.spans import free_name
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+def busy_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, shares`` of the groups with more rows than an even shuffle partition holds.
+
+    A group has as many shares as it would fill partitions. There are always
+    fewer busy groups than shuffle partitions, and at most twice as many shares.
+    """
+    partitions = shuffle_partitions(rows)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("shares")).checkpoint()
+    total = sizes.agg(F.sum("shares")).first()[0] or 0
+    return (sizes.where(F.col("shares") * partitions > total)
+            .withColumn("shares", F.ceil(F.col("shares") * partitions / F.lit(total)).cast("int")))
+
+
+def _matching(left: str, right: str, keys: list[str]) -> Column:
+    """Equal keys, where null equals null."""
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.`{k}`").eqNullSafe(F.col(f"{right}.`{k}`")) for k in keys])
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], spread_by: str,
+                busy: DataFrame | None = None) -> DataFrame:
     """Left join of ``rows`` with ``groups``, which has one row for each distinct ``keys``.
 
-    Null keys match null keys. Every group is copied once for each share of
-    its rows, and rows pick their share by a hash of ``spread_by``, so the
-    rows of a large group are spread over as many tasks as the session has
-    shuffle partitions. Only the group table grows by that factor.
+    Null keys match null keys. The row of a busy group is copied once for each
+    of its shares, and rows pick their share by a hash of ``spread_by``, so a
+    large group spreads over many tasks while all others are joined as they
+    are. ``busy`` saves finding the ``busy_groups`` of the same rows again.
     """
-    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Fewer rows than there are shuffle partitions, so every task can hold them.
+    busy = F.broadcast(busy_groups(rows, keys) if busy is None else busy).alias("busy")
     share = free_name(rows.columns + groups.columns, "share")
-    left = rows.withColumn(share, F.pmod(F.xxhash64(spread_by), F.lit(shares))).alias("left")
-    right = groups.withColumn(share, F.explode(
-        F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long")))).alias("right")
-    side = lambda name, column: F.col(f"{name}.`{column}`")
-    matched = reduce(lambda a, b: a & b, [side("left", k).eqNullSafe(side("right", k)) for k in keys],
-                     side("left", share) == side("right", share))
-    return left.join(right, matched, "left").select(
-        *[side("left", c) for c in rows.columns], *[side("right", c) for c in groups.columns if c not in keys])
+    shares = F.coalesce(F.col("busy.shares"), F.lit(1))
+    placed = lambda side, place: side.alias("side").join(busy, _matching("side", "busy", keys), "left").select(
+        *[F.col(f"side.`{c}`") for c in side.columns], place.alias(share))
+    left = placed(rows, F.pmod(F.xxhash64(F.col(f"side.`{spread_by}`")), shares).cast("int")).alias("left")
+    right = placed(groups, F.explode(F.sequence(F.lit(0), shares - 1))).alias("right")
+    return left.join(right, _matching("left", "right", [*keys, share]), "left").select(
+        *[F.col(f"left.`{c}`") for c in rows.columns], *[F.col(f"right.`{c}`") for c in groups.columns if c not in keys])

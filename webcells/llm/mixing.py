@@ -27,6 +27,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2
 BLOCK = 256
+REPEATS_A_TASK = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -87,6 +88,20 @@ def _meetings(open_docs: DataFrame, level: int, block: int) -> DataFrame:
     ).select("group", "met.open", "met.done")
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``id, source, size`` with repeated rows told apart by a number inside ``id``.
+
+    Repeated rows are counted and unfolded again, in portions, so they get the
+    same numbers in every run and never meet in one task.
+    """
+    upto = lambda first, last, step: F.explode(F.sequence(first, last, F.lit(step).cast("long")))
+    counted = rows.groupBy("id", "source", "size").agg(F.count("*").alias("n"))
+    portions = counted.select("*", upto(F.lit(0).cast("long"), F.col("n") - 1, REPEATS_A_TASK).alias("first"))
+    return (portions.repartition("id", "first")
+            .select("*", upto(F.col("first"), F.least("n", F.col("first") + REPEATS_A_TASK) - 1, 1).alias("number"))
+            .select(F.struct("id", "number").alias("id"), "source", "size"))
+
+
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", size: str = "size",
                 weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES,
                 block: int = BLOCK) -> DataFrame:
@@ -97,8 +112,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", si
     of size 0 (or null) are never taken. Decisions hang on keys and sizes
     alone, so reruns agree.
     """
-    rows = docs.select(F.col(key).alias("id"), F.col(source).alias("source"),
-                       F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size")).checkpoint()
+    rows = _numbered(docs.select(F.col(key).alias("id"), F.col(source).alias("source"),
+                                 F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"))).checkpoint()
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     targets = source_targets(sizes, weights, share, most)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -120,5 +135,5 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", si
     doc, group = F.col("doc"), F.col("group")
     copies = F.when(doc["size"] > 0, F.floor(group["ratio"]) + doc["p"].cast("long")).otherwise(F.lit(0))
     return reduce(DataFrame.unionByName, decided, last).select(
-        doc["id"].alias(key), group["source"].alias(source), doc["size"].cast("long").alias(size),
+        doc["id"]["id"].alias(key), group["source"].alias(source), doc["size"].cast("long").alias(size),
         group["source_size"].alias("source_size"), group["target"].alias("target"), copies.cast("long").alias("copies"))

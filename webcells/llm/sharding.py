@@ -9,6 +9,7 @@ subtrees whose weight changed. A new region takes rows only into itself.
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,35 +38,47 @@ def with_new_region(tree: list[Shard], weight: float = 1.0) -> list[Shard]:
     return [*tree, Shard(f"new-region-{number}", "rack", number, weight)]
 
 
-def _draw(key: Column, node: str, weight: float) -> Column:
-    """Exponential draw of ``node`` for ``key``; the highest among siblings wins by weight."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(node)), 11).cast("double") + 0.5) / float(1 << 53)
+def _draw(key: Column, path: Column, weight: Column) -> Column:
+    """Exponential draw of the node at ``path`` for ``key``; the highest among siblings wins by weight."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, path), 11).cast("double") + 0.5) / float(1 << 53)
     return F.log(uniform) / weight
 
 
+def _nodes(tree: list[Shard]) -> list[dict]:
+    """The tree level by level from its root, siblings side by side; each node knows where its children stand."""
+    level, nodes = [("", tree)], [{"path": "", "weight": 1.0}]
+    for name in ("region", "rack", "shard"):
+        below, parents = [], nodes[-len(level):]
+        for parent, (path, inside) in zip(parents, level):
+            children: dict = {}
+            for s in inside:
+                children.setdefault(getattr(s, name), []).append(s)
+            parent |= {"first": len(nodes) + len(below), "children": len(children)}
+            below += [(f"{path}/{child}", own) for child, own in children.items()]
+        nodes += [{"path": path, "weight": sum(s.weight for s in own), "shard": own[0].shard} for path, own in below]
+        level = below
+    return nodes
+
+
 def place(key: Column, tree: list[Shard]) -> Column:
-    """Number of the shard that ``key`` descends to. Shards of no weight take nothing."""
+    """Number of the shard that ``key`` descends to. Shards of no weight take nothing.
+
+    The tree is one constant, so the expression is as small for thousands of
+    shards as for a few. A row draws once for each child on its way down.
+    """
     live = [s for s in tree if s.weight > 0]
     if not live:
         raise ValueError("the tree has no shard with weight")
+    nodes = F.from_json(F.lit(json.dumps(_nodes(live))),
+                        "array<struct<path:string,weight:double,first:int,children:int,shard:int>>")
+
+    def descend(at: Column, level: Column) -> Column:
+        children = F.slice(nodes, F.get(nodes, at)["first"] + 1, F.get(nodes, at)["children"])
+        draws = F.transform(children, lambda c, i: F.struct(_draw(key, c["path"], c["weight"]).alias("draw"), i.alias("i")))
+        return F.get(nodes, at)["first"] + F.array_max(draws)["i"]
 
-    def descend(shards: list[Shard], path: str, levels: tuple[str, ...]) -> Column:
-        if not levels:
-            return F.lit(shards[0].shard)
-        children: dict = {}
-        for s in shards:
-            children.setdefault(getattr(s, levels[0]), []).append(s)
-        below = {name: descend(inside, f"{path}/{name}", levels[1:]) for name, inside in children.items()}
-        if len(children) == 1:
-            return next(iter(below.values()))
-        draws = {name: _draw(key, f"{path}/{name}", sum(s.weight for s in inside)) for name, inside in children.items()}
-        best = F.greatest(*draws.values())
-        chosen = F.lit(None).cast("int")
-        for name in children:
-            chosen = F.when(draws[name] == best, below[name]).otherwise(chosen)
-        return chosen
-
-    return descend(live, "", ("region", "rack", "shard"))
+    levels = F.array(*map(F.lit, ("region", "rack", "shard")))
+    return F.aggregate(levels, F.lit(0), descend, lambda at: F.get(nodes, at)["shard"])
 
 
 def assign_shards(rows: DataFrame, key: str, tree: list[Shard], shard: str = "shard", slot: str = "slot") -> DataFrame:
