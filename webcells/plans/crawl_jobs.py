@@ -9,6 +9,7 @@ from webcells.operators import cells as C
 from webcells.operators import crawl as W
 from webcells.operators import graph as G
 from webcells.operators import index as X
+from webcells.operators import traps as T
 from webcells.plans.sql_fragments import float32 as _f32
 from webcells.plans.sql_fragments import int32 as _i32
 from webcells.plans.sql_fragments import utf8 as _utf8
@@ -71,6 +72,13 @@ def link_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.link_edges(newest, W.fetched(pages))
 
 
+def link_traps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched pages with the group of pages they lead to and back from, and whether links lead out of it."""
+    newest, pages = crawl_state(spark, tables_dir, "f", "ol")
+    fetched = W.fetched(pages)
+    return T.link_traps(fetched.select("url"), W.link_edges(newest, fetched))
+
+
 def link_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored inlink and outlink counts of every crawl row, any status."""
     _, pages = crawl_state(spark, tables_dir)
