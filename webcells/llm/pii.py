@@ -91,8 +91,9 @@ def _candidates(text: Column, spans: Column) -> Column:
         part(pieces, F.greatest(s["start"] - CONTEXT, F.lit(0)), s["start"]).alias("before"),
         part(pieces, s["end"], s["end"] + CONTEXT).alias("after"))
     # Texts without spans are not cut; null texts have none.
-    whole = F.when(F.size(spans) > 0, cut(text)).otherwise(F.array().cast("array<string>"))
-    return let(whole, lambda pieces: F.transform(spans, lambda s: around(pieces, s)))
+    return let(spans, lambda found: let(
+        F.when(F.size(found) > 0, cut(text)).otherwise(F.array().cast("array<string>")),
+        lambda pieces: F.transform(found, lambda s: around(pieces, s))))
 
 
 def _features(c: Column) -> Column:
