@@ -9,6 +9,7 @@ import pytest
 from compare import diff
 from webcells.plans import node_jobs
 from webcells.sources.tables import ZNODE_LOG_SCHEMA
+from webcells.streaming import corrections
 from webcells.streaming.corrections import feed_corrections
 
 
@@ -49,3 +50,14 @@ def test_sent_less_retracted_is_the_feed(spark, data_root, folder):
         left[r.path, r.seq, r.event] += 1 if r.action == "send" else -1
     feed = Counter(map(tuple, node_jobs.change_feed(spark, f"{data_root}/{folder}").collect()))
     assert +left == feed and min(left.values()) >= 0
+
+
+def test_small_paths_share_a_pass_and_large_ones_are_cut(spark, monkeypatch):
+    # Requests made up for the test: one path has half of them, the others a few each.
+    monkeypatch.setattr(corrections, "REQUESTS_A_PATH", 50)
+    monkeypatch.setattr(corrections, "REQUESTS_A_PASS", 25)
+    draw, start = random.Random(5), datetime.datetime(2026, 1, 1)
+    rows = [(draw.choice(["/hot", f"/p/{draw.randrange(60)}"]), seq, draw.choice(["put", "delete"]), "",
+             start + datetime.timedelta(seconds=seq + draw.randint(0, 90))) for seq in range(300)]
+    log = spark.createDataFrame(rows, ZNODE_LOG_SCHEMA)
+    assert not diff(feed_corrections(log).collect(), feed_corrections(log, 1).collect())

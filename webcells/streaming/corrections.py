@@ -6,10 +6,11 @@ before. "Before" and "after" go by ``seq`` among the requests of the path that
 have arrived by then. So each request needs its nearest neighbours in ``seq``
 order with an earlier arrival.
 
-One path may hold a large share of the log, so requests are grouped by path
-and range of ``seq``. A pass over each group finds most neighbours. The rest
-ask the nearest other range of their path that has an early enough arrival,
-which a small table of each range's first arrival tells.
+Most paths have few requests, so many paths are looked through in one pass. A
+path with very many requests is cut into ranges of ``seq``, and a pass over
+each range finds most of its neighbours. The rest ask the nearest other range
+of their path that has an early enough arrival, which a small table of each
+range's first arrival tells.
 """
 
 from __future__ import annotations
@@ -22,20 +23,29 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from webcells.functions.buckets import shuffle_partitions
 from webcells.streaming.changes import own_event, parent_path, seq_buckets
 
 # These functions ship with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GROUP = ["path", "bucket"]
+# Requests of one path that are looked through together, and of all paths in one pass.
+REQUESTS_A_PATH = 100_000
+REQUESTS_A_PASS = 50_000
 SEEN = "path string, bucket int, seq long, op string, at long, before_op string, after_seq long, after_op string"
 ANSWER = "path string, seq long, side string, found_seq long, found_op string"
 
 
-def nearest_earlier(times: list[int], same_moment: bool) -> list[int]:
-    """For each place the nearest one to its left with an earlier time (or the same, if that counts), or -1."""
-    waiting, found = [], []
+def nearest_earlier(groups: list[int], times: list[int], same_moment: bool) -> list[int]:
+    """For each place the nearest one to its left in its group with an earlier time (or the same, if that counts), or -1.
+
+    The places of a group stand side by side.
+    """
+    waiting, found, group = [], [], None
     for place, time in enumerate(times):
+        if groups[place] != group:
+            waiting, group = [], groups[place]
         while waiting and (times[waiting[-1]] > time or not same_moment and times[waiting[-1]] == time):
             waiting.pop()
         found.append(waiting[-1] if waiting else -1)
@@ -44,14 +54,15 @@ def nearest_earlier(times: list[int], same_moment: bool) -> list[int]:
 
 
 def _neighbours(requests: pd.DataFrame) -> pd.DataFrame:
-    """Requests of one group with the op before and the request after each, at its arrival."""
-    requests = requests.sort_values("seq", ignore_index=True)
-    times, seqs, ops = (requests[c].tolist() for c in ("at", "seq", "op"))
+    """Requests of whole groups with the op before and the request after each, at its arrival."""
+    requests = requests.drop(columns="pass").assign(group=requests.groupby(GROUP).ngroup())
+    requests = requests.sort_values(["group", "seq"], ignore_index=True)
+    groups, times, seqs, ops = (requests[c].tolist() for c in ("group", "at", "seq", "op"))
     # Requests of one moment arrive by seq: the smaller one is there already, the greater one isn't.
-    before = nearest_earlier(times, True)
-    after = [len(times) - 1 - i if i >= 0 else -1 for i in reversed(nearest_earlier(times[::-1], False))]
+    before = nearest_earlier(groups, times, True)
+    after = [len(times) - 1 - i if i >= 0 else -1 for i in reversed(nearest_earlier(groups[::-1], times[::-1], False))]
     known = lambda places, values: [values[i] if i >= 0 else None for i in places]
-    return pd.DataFrame({name: requests[name].tolist() for name in requests} | {
+    return pd.DataFrame({name: requests[name].tolist() for name in requests if name != "group"} | {
         "before_op": known(before, ops), "after_seq": known(after, seqs), "after_op": known(after, ops)}, dtype=object)
 
 
@@ -69,11 +80,20 @@ def _answers(asked: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
 
 
 def with_neighbours(log: DataFrame, n_buckets: int | None = None) -> DataFrame:
-    """Each request once, with ``before_op``, ``after_seq`` and ``after_op`` at its arrival."""
+    """Each request once, with ``before_op``, ``after_seq`` and ``after_op`` at its arrival.
+
+    With ``n_buckets`` every path is cut into that many ranges, else only those with very many requests.
+    """
+    large = log.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n") > (0 if n_buckets else REQUESTS_A_PATH)).select("path", F.lit(True).alias("cut"))
+    # A path that stays whole has bucket 0.
+    bucket = F.when(F.col("cut"), seq_buckets(log, n_buckets) + 1).otherwise(0).cast("int")
     requests = (log.groupBy("path", "seq").agg(F.first("op").alias("op"), F.min(F.unix_micros("logged_at")).alias("at"))
-                .select("path", seq_buckets(log, n_buckets).cast("int").alias("bucket"), "seq", "op", "at").checkpoint())
-    near = requests.groupBy(*GROUP).applyInPandas(_neighbours, SEEN).checkpoint()
-    firsts = requests.groupBy(*GROUP).agg(F.min("at").alias("first"))
+                .join(F.broadcast(large), "path", "left").select("path", bucket.alias("bucket"), "seq", "op", "at").checkpoint())
+    passes = max(shuffle_partitions(log), requests.count() // REQUESTS_A_PASS)
+    near = (requests.withColumn("pass", F.pmod(F.xxhash64(*GROUP), F.lit(passes))).groupBy("pass")
+            .applyInPandas(_neighbours, SEEN).checkpoint())
+    cut = requests.where("bucket > 0")
+    firsts = cut.groupBy(*GROUP).agg(F.min("at").alias("first"))
     others = Window.partitionBy("path").orderBy("bucket")
     bounds = (firsts.withColumn("earlier", F.min("first").over(others.rowsBetween(Window.unboundedPreceding, -1)))
               .withColumn("later", F.min("first").over(others.rowsBetween(1, Window.unboundedFollowing))).drop("first"))
@@ -86,7 +106,7 @@ def with_neighbours(log: DataFrame, n_buckets: int | None = None) -> DataFrame:
     last_before = F.expr("element_at(filter(groups, g -> g.bucket < bucket AND g.first <= at), -1).bucket")
     first_after = F.expr("element_at(filter(groups, g -> g.bucket > bucket AND g.first < at), 1).bucket")
     asked = asking.select("path", F.when(F.col("side") == "before", last_before).otherwise(first_after).alias("bucket"), "seq", "at", "side")
-    answers = asked.groupBy(*GROUP).cogroup(requests.groupBy(*GROUP)).applyInPandas(_answers, ANSWER)
+    answers = asked.groupBy(*GROUP).cogroup(cut.groupBy(*GROUP)).applyInPandas(_answers, ANSWER)
     found = answers.groupBy("path", "seq").agg(
         F.max(F.when(F.col("side") == "before", F.col("found_op"))).alias("far_before"),
         F.max(F.when(F.col("side") == "after", F.struct("found_seq", "found_op"))).alias("far_after"))
