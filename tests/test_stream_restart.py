@@ -85,6 +85,18 @@ def test_requests_of_any_lateness_count(spark):
     assert ("/a/x", 2, "changed") in set(map(tuple, events.collect()))
 
 
+def test_files_may_arrive_in_any_order(spark):
+    # The requests are made up for the test: the oldest file comes last, weeks behind the newest request.
+    source, run = tempfile.mkdtemp(prefix="webcells-unordered-log-"), JobRun(spark, "unordered-stream-test")
+    for i, day in enumerate([20, 28, 1]):
+        rows = [("/a/x", day, "put" if day > 1 else "delete", "", datetime.datetime(2026, 1, day)),
+                (f"/only/{day}", 100 + day, "put", "", datetime.datetime(2026, 1, day))]
+        spark.createDataFrame(rows, ZNODE_LOG_SCHEMA).coalesce(1).write.parquet(f"{source}/part-{i}")
+        events = run_change_feed_stream(spark, f"{source}/part-*", run)
+    problem = diff(events.collect(), change_feed(spark.read.parquet(f"{source}/part-*")).collect())
+    assert not problem, problem
+
+
 def test_parent_of_a_path_with_a_line_break(spark):
     log = spark.createDataFrame([("/a\nb/c", 1, "put", "", None)], ZNODE_LOG_SCHEMA)
     assert ("/a\nb", 1, "children_changed") in set(map(tuple, change_feed(log).collect()))

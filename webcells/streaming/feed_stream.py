@@ -13,6 +13,11 @@ A request that arrives when a later one of its path has been released gives a
 ``late`` event instead. It may be a copy of a released request, or one whose
 events are missing; :func:`corrected` tells them apart and repairs the feed.
 
+However late a request is, it reaches the state function, since the state
+times out by the clock: Spark drops late rows only for event-time timeouts. A
+path without further requests releases its last ones when the clock has
+covered the time that the watermark still needs to pass them.
+
 The state is keyed by path: a hot path costs one group per micro-batch, and
 its held requests are bounded by the lateness window, not by its history.
 
@@ -40,6 +45,7 @@ from webcells.streaming.changes import change_feed, classify
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LATE = "late"
+LEAST_WAIT_MS = 1_000
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -106,22 +112,27 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     order = sorted(held)
     state.update((present, last_seq, order, [held[s][0] for s in order], [held[s][1] for s in order]))
     if held:
-        state.setTimeoutTimestamp(max(min(at for _, at in held.values()) + 1, watermark + 1))
-    yield pd.DataFrame(events, columns=["path", "seq", "event"])
+        # Before the first watermark there is no telling how long it will take.
+        wait = min(at for _, at in held.values()) + 1 - watermark if watermark > 0 else 0
+        state.setTimeoutDuration(max(wait, LEAST_WAIT_MS))
+    if events:
+        yield pd.DataFrame(events, columns=["path", "seq", "event"])
 
 
 def change_feed_stream(requests: DataFrame, allowed_lateness: str = "1 day") -> DataFrame:
     """Streaming notifications ``path, seq, event`` from a streaming request log.
 
     Arrival times reach the state function as epoch milliseconds computed by
-    Spark, so release decisions do not depend on the session time zone.
+    Spark, so release decisions do not depend on the session time zone. A
+    query that shall end by itself (``availableNow``) needs
+    ``spark.sql.streaming.noDataMicroBatches.enabled`` set to false.
     """
     return (
         requests.select("path", "seq", "op", "logged_at", F.unix_millis("logged_at").alias("logged_ms"))
         .withWatermark("logged_at", allowed_lateness)
         .groupBy("path")
         .applyInPandasWithState(
-            _advance, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+            _advance, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
         )
     )
 
