@@ -1,5 +1,7 @@
 """Plan shape checks: pushdown, pruning, partial aggregation and no Python in batch jobs."""
 
+import re
+
 from webcells.operators import cells as C
 from webcells.operators import crawl as W
 from webcells.operators import graph as G
@@ -48,6 +50,11 @@ def test_newest_cells_aggregates_before_the_shuffle(spark, sf001):
     assert plan.index("partial_max") > plan.index("Exchange")  # partial step sits under the exchange
 
 
+def test_cells_in_many_ranges_are_not_shuffled_for_each(spark, sf001):
+    plan = _plan(cell_jobs.scan_key_ranges(spark, sf001))
+    assert not re.search(r"hashpartitioning\(start_key#\d+, stop_key#\d+, row_key", plan)
+
+
 def test_batch_index_has_no_python_udf(spark, sf001):
     newest = C.newest_cells(webtable(spark, sf001))
     pages = W.typed_pages(W.page_summary(newest))

@@ -107,13 +107,12 @@ def scan_ranges(cells: DataFrame, ranges: DataFrame) -> DataFrame:
     """Newest cells of all rows in each key range: ``start_key``, ``stop_key`` and the cell.
 
     A range holds the rows with start_key <= row_key < stop_key. Rows in
-    several ranges appear in each. Equal ranges count once.
+    several ranges appear in each. Equal ranges count once. Versions are
+    compared before the join, so what lies in many ranges is not shuffled
+    for each.
     """
     bounds = ["start_key", "stop_key"]
-    inside = join_ranges(cells, ranges.select(*bounds).distinct(), F.col("row_key"))
-    newest = F.max(F.struct("ts", "value")).alias("_newest")
-    keys = bounds + cell_columns(cells)
-    return inside.groupBy(*keys).agg(newest).select(*keys, "_newest.ts", "_newest.value")
+    return join_ranges(newest_cells(cells), ranges.select(*bounds).distinct(), F.col("row_key"))
 
 
 def daily_row_sketches(cells: DataFrame, lg_k: int = 16) -> DataFrame:
