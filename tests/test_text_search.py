@@ -78,6 +78,18 @@ def test_text_search_needs_every_word(spark):
     assert got == {(1, 1, "a"), (1, 2, "c"), (2, 1, "b"), (2, 2, "a")}
 
 
+def test_text_search_goes_on_until_it_has_enough(spark, monkeypatch):
+    monkeypatch.setattr(X, "POSTINGS_FIRST", 4)
+    # Made up for the test: all pages hold "red", every 50th "fox"; ranks repeat.
+    held = [("red", f"u{i:03}") for i in range(200)] + [("fox", f"u{i:03}") for i in range(0, 200, 50)]
+    ranks = [(f"u{i:03}", float(i // 7)) for i in range(200)]
+    got = X.search_page_text(
+        spark.createDataFrame(held, "term string, url string"), spark.createDataFrame(ranks, "url string, rank double"),
+        spark.createDataFrame([(1, "red"), (2, "fox red")], "query_id long, query_text string"), 3).collect()
+    assert sorted((r.query_id, r.position, r.url) for r in got) == [
+        (1, 1, "u196"), (1, 2, "u197"), (1, 3, "u198"), (2, 1, "u150"), (2, 2, "u100"), (2, 3, "u050")]
+
+
 @pytest.fixture(scope="module")
 def crawl(spark):
     # Made up for the test: p and q are fetched, r is due for a retry, s is gone, t has no status.
