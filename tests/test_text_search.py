@@ -90,6 +90,16 @@ def test_text_search_goes_on_until_it_has_enough(spark, monkeypatch):
         (1, 1, "u196"), (1, 2, "u197"), (1, 3, "u198"), (2, 1, "u150"), (2, 2, "u100"), (2, 3, "u050")]
 
 
+def test_pages_without_the_other_words_are_no_candidates(spark):
+    # Made up for the test: all pages hold "red", and each one word of its own.
+    held = spark.createDataFrame([(t, i) for i in range(300) for t in ("red", f"own{i}")], "term string, place long")
+    wanted = spark.createDataFrame([(s, ["red", f"own{s}"]) for s in range(20)], "search long, terms array<string>")
+    rarest = wanted.selectExpr("search", "'red' AS term")
+    found = X.likely_pages(X.with_asked_marks(rarest, wanted), X.with_page_marks(held)).collect()
+    assert {(r.search, r.place) for r in found} >= {(s, s) for s in range(20)}
+    assert len(found) < 20 * 300 / 10
+
+
 @pytest.fixture(scope="module")
 def crawl(spark):
     # Made up for the test: p and q are fetched, r is due for a retry, s is gone, t has no status.
