@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from webcells.operators import cells as C
 from webcells.operators import crawl as W
 from webcells.operators import graph as G
@@ -50,6 +52,14 @@ def test_newest_cells_aggregates_before_the_shuffle(spark, sf001):
     assert plan.index("partial_max") > plan.index("Exchange")  # partial step sits under the exchange
 
 
+@pytest.mark.parametrize("job", [
+    crawl_jobs.status_counts,
+])
+def test_crawl_is_not_sorted_in_whole_files(spark, sf001, job):
+    below = _plan(job(spark, sf001)).split("REPARTITION_BY_COL")[1:]
+    assert below and not any("Sort" in part.split("FileScan")[0] for part in below)
+
+
 def test_cells_in_many_ranges_are_not_shuffled_for_each(spark, sf001):
     plan = _plan(cell_jobs.scan_key_ranges(spark, sf001))
     assert not re.search(r"hashpartitioning\(start_key#\d+, stop_key#\d+, row_key", plan)

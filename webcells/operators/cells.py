@@ -47,6 +47,16 @@ def distinct_versions(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*keys).agg(F.max("value").alias("value")).select(*_cell_order(cells))
 
 
+def dealt_by_cell(cells: DataFrame) -> DataFrame:
+    """The same cells with all versions of a cell in one task.
+
+    Deal out a large table before :func:`newest_cells` if its cells have few
+    versions: each task then sorts only its own share, whatever the size of
+    the files, and nothing is shuffled again.
+    """
+    return cells.repartition(*cell_columns(cells))
+
+
 def newest_cells(cells: DataFrame) -> DataFrame:
     """The newest version of every cell.
 

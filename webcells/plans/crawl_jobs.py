@@ -24,19 +24,24 @@ RELATED_PAGES = 10
 EXTRACTED_COLUMNS = [("f", "bas"), ("f", "st"), ("p", "t")]
 
 
+def newest_crawl(spark: SparkSession, tables_dir: str, *families: str) -> DataFrame:
+    """Newest version of every crawl cell, of certain ``families`` or of all."""
+    cells = webtable(spark, tables_dir)
+    return C.newest_cells(C.dealt_by_cell(cells.where(F.col("family").isin(*families)) if families else cells))
+
+
 def crawl_state(spark: SparkSession, tables_dir: str, *families: str) -> tuple[DataFrame, DataFrame]:
     """Newest crawl cells and the typed page summary built from them.
 
     With ``families`` only those are read, and what rests on others is null or 0.
     """
-    cells = webtable(spark, tables_dir)
-    newest = C.newest_cells(cells.where(F.col("family").isin(*families)) if families else cells)
+    newest = newest_crawl(spark, tables_dir, *families)
     return newest, W.typed_pages(W.page_summary(newest))
 
 
 def scan_crawl_newest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest version of every crawl cell, all families."""
-    return C.newest_cells(webtable(spark, tables_dir))
+    return newest_crawl(spark, tables_dir)
 
 
 def get_page_row(spark: SparkSession, tables_dir: str, key: str = HUB_KEY) -> DataFrame:
@@ -57,13 +62,13 @@ def filter_rows_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_fetched_pages(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """Fetched pages with URL, status, title, link maps and link counts, written as a table."""
     run = run or JobRun(spark, "extract_fetched_pages")
-    newest = C.newest_cells(webtable(spark, tables_dir))
+    newest = newest_crawl(spark, tables_dir)
     return run.stage("fetched", lambda: W.extract_fetched(newest))
 
 
 def crawl_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every crawl row as typed scalars plus one map per link family."""
-    return W.crawl_rows(C.newest_cells(webtable(spark, tables_dir)))
+    return W.crawl_rows(newest_crawl(spark, tables_dir))
 
 
 def link_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +117,7 @@ def duplicate_url_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_inlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages with inlink cells last written before the page's newest fetch."""
-    return W.stale_inlinks(C.newest_cells(webtable(spark, tables_dir)))
+    return W.stale_inlinks(newest_crawl(spark, tables_dir))
 
 
 def anchor_text_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
