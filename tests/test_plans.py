@@ -61,6 +61,21 @@ def test_crawl_is_not_sorted_in_whole_files(spark, sf001, job):
     assert below and not any("Sort" in part.split("FileScan")[0] for part in below)
 
 
+@pytest.mark.parametrize("job", [
+    crawl_jobs.extract_fetched_pages,
+])
+def test_stored_jobs_deal_out_the_crawl_first(spark, sf001, monkeypatch, job):
+    class Reached(Exception):
+        pass
+
+    def stop(cells):
+        raise Reached(_plan(cells))
+
+    monkeypatch.setattr(C, "newest_cells", stop)
+    with pytest.raises(Reached, match="REPARTITION_BY_COL"):
+        job(spark, sf001)
+
+
 def test_cells_in_many_ranges_are_not_shuffled_for_each(spark, sf001):
     plan = _plan(cell_jobs.scan_key_ranges(spark, sf001))
     assert not re.search(r"hashpartitioning\(start_key#\d+, stop_key#\d+, row_key", plan)
