@@ -56,6 +56,7 @@ def test_newest_cells_aggregates_before_the_shuffle(spark, sf001):
     crawl_jobs.status_counts,
     crawl_jobs.crawl_to_rows,
     crawl_jobs.link_degrees,
+    crawl_jobs.scan_crawl_newest,
 ])
 def test_crawl_is_not_sorted_in_whole_files(spark, sf001, job):
     below = _plan(job(spark, sf001)).split("REPARTITION_BY_COL")[1:]
