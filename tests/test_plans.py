@@ -68,6 +68,7 @@ def test_crawl_is_not_sorted_in_whole_files(spark, sf001, job):
     index_jobs.crawl_frontier,
     index_jobs.keyword_rank_postings,
     index_jobs.seed_page_ranks,
+    index_jobs.seed_page_ranks_trimmed,
 ])
 def test_stored_jobs_deal_out_the_crawl_first(spark, sf001, monkeypatch, job):
     class Reached(Exception):
