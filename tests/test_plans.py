@@ -82,6 +82,23 @@ def test_stored_jobs_deal_out_the_crawl_first(spark, sf001, monkeypatch, job):
         job(spark, sf001)
 
 
+@pytest.mark.parametrize("job, operator", [
+    (crawl_jobs.anchor_text_terms, "page_links"),
+])
+def test_pages_are_found_without_their_links(spark, sf001, monkeypatch, job, operator):
+    class Reached(Exception):
+        pass
+
+    def stop(newest, pages, *_):
+        raise Reached(_plan(pages), _plan(newest))
+
+    monkeypatch.setattr(W, operator, stop)
+    with pytest.raises(Reached) as reached:
+        job(spark, sf001)
+    pages, newest = reached.value.args
+    assert "EqualTo(family,f)" in pages and "[f," not in newest
+
+
 def test_cells_in_many_ranges_are_not_shuffled_for_each(spark, sf001):
     plan = _plan(cell_jobs.scan_key_ranges(spark, sf001))
     assert not re.search(r"hashpartitioning\(start_key#\d+, stop_key#\d+, row_key", plan)

@@ -39,6 +39,11 @@ def crawl_state(spark: SparkSession, tables_dir: str, *families: str) -> tuple[D
     return newest, W.typed_pages(W.page_summary(newest))
 
 
+def fetched_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched pages with ``row_key`` and ``url``, read without their links."""
+    return W.fetched(crawl_state(spark, tables_dir, "f")[1]).select("row_key", "url")
+
+
 def scan_crawl_newest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest version of every crawl cell, all families."""
     return newest_crawl(spark, tables_dir)
@@ -122,8 +127,7 @@ def stale_inlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anchor_text_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms of the inlink anchors of fetched pages with the pages each term points to."""
-    newest, pages = crawl_state(spark, tables_dir, "f", "il")
-    return X.anchor_terms(W.page_links(newest, W.fetched(pages), "il"))
+    return X.anchor_terms(W.page_links(newest_crawl(spark, tables_dir, "il"), fetched_urls(spark, tables_dir), "il"))
 
 
 def reconcile_inlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
