@@ -84,9 +84,8 @@ def link_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_traps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetched pages with the group of pages they lead to and back from, and whether links lead out of it."""
-    newest, pages = crawl_state(spark, tables_dir, "f", "ol")
-    fetched = W.fetched(pages)
-    return T.link_traps(fetched.select("url"), W.link_edges(newest, fetched))
+    fetched = fetched_urls(spark, tables_dir)
+    return T.link_traps(fetched.select("url"), W.link_edges(newest_crawl(spark, tables_dir, "ol"), fetched))
 
 
 def link_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
