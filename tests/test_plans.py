@@ -85,6 +85,7 @@ def test_stored_jobs_deal_out_the_crawl_first(spark, sf001, monkeypatch, job):
 @pytest.mark.parametrize("job, operator", [
     (crawl_jobs.anchor_text_terms, "page_links"),
     (crawl_jobs.link_traps, "link_edges"),
+    (crawl_jobs.reconcile_inlinks, "reconcile_inlinks"),
 ])
 def test_pages_are_found_without_their_links(spark, sf001, monkeypatch, job, operator):
     class Reached(Exception):

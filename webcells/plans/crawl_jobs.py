@@ -131,8 +131,7 @@ def anchor_text_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_inlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored inlinks checked against the outlinks of fetched pages, with both anchors."""
-    newest, pages = crawl_state(spark, tables_dir, "f", "il", "ol")
-    return W.reconcile_inlinks(newest, W.fetched(pages))
+    return W.reconcile_inlinks(newest_crawl(spark, tables_dir, "il", "ol"), fetched_urls(spark, tables_dir))
 
 
 def plan_key_ranges(spark: SparkSession, tables_dir: str, n: int = KEY_RANGES, run: JobRun | None = None) -> DataFrame:
