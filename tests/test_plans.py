@@ -86,6 +86,7 @@ def test_stored_jobs_deal_out_the_crawl_first(spark, sf001, monkeypatch, job):
     (crawl_jobs.anchor_text_terms, "page_links"),
     (crawl_jobs.link_traps, "link_edges"),
     (crawl_jobs.reconcile_inlinks, "reconcile_inlinks"),
+    (crawl_jobs.related_pages, "link_edges"),
 ])
 def test_pages_are_found_without_their_links(spark, sf001, monkeypatch, job, operator):
     class Reached(Exception):

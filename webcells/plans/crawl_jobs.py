@@ -144,8 +144,7 @@ def plan_key_ranges(spark: SparkSession, tables_dir: str, n: int = KEY_RANGES, r
 def related_pages(spark: SparkSession, tables_dir: str, k: int = RELATED_PAGES, run: JobRun | None = None) -> DataFrame:
     """The ``k`` fetched pages most often linked together with each fetched page."""
     run = run or JobRun(spark, "related_pages")
-    newest, pages = crawl_state(spark, tables_dir, "f", "ol")
-    pages = W.fetched(pages)
+    newest, pages = newest_crawl(spark, tables_dir, "ol"), fetched_urls(spark, tables_dir)
     urls = pages.select(F.col("url").alias("dst")).distinct()
     links = run.stage("links", lambda: W.link_edges(newest, pages).where("src != dst").distinct().join(urls, "dst", "left_semi"))
     return G.related_pages(links, k)
