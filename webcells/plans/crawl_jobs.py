@@ -103,8 +103,9 @@ def url_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetched_pages_as_cells(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """Fetched pages in cell form with link-count cells, written as a cell table."""
     run = run or JobRun(spark, "fetched_pages_as_cells")
-    newest, pages = crawl_state(spark, tables_dir)
-    return run.stage("cells", lambda: W.fetched_as_cells(newest, pages))
+    # Read twice, so it is stored instead of being found twice; scores are not copied.
+    newest = run.stage("newest", lambda: newest_crawl(spark, tables_dir, "f", "p", *W.LINK_FAMILIES))
+    return run.stage("cells", lambda: W.fetched_as_cells(newest, W.typed_pages(W.page_summary(newest))))
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
