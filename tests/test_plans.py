@@ -82,6 +82,32 @@ def test_stored_jobs_deal_out_the_crawl_first(spark, sf001, monkeypatch, job):
         job(spark, sf001)
 
 
+@pytest.mark.parametrize("job", [
+    crawl_jobs.crawl_to_rows,
+])
+def test_larger_crawls_get_more_tasks(spark, sf0001, monkeypatch, job):
+    class Reached(Exception):
+        pass
+
+    def stop(cells):
+        raise Reached(_plan(cells))
+
+    monkeypatch.setattr(C, "CELLS_A_TASK", 100)
+    monkeypatch.setattr(C, "newest_cells", stop)
+    with pytest.raises(Reached) as reached:
+        job(spark, sf0001)
+    tasks = re.search(r"hashpartitioning\(row_key#\d+, (\d+)\), REPARTITION_BY_NUM", reached.value.args[0])
+    assert tasks and int(tasks[1]) > 8
+
+
+def test_rows_larger_than_a_task_stay_whole_in_results(spark, sf0001, monkeypatch):
+    rows = lambda: {r.row_key: r for r in crawl_jobs.crawl_to_rows(spark, sf0001).collect()}
+    expected = rows()
+    monkeypatch.setattr(C, "CELLS_A_TASK", 100)
+    assert len(C.dealt_by_row(webtable(spark, sf0001))) == 2
+    assert rows() == expected
+
+
 @pytest.mark.parametrize("job, operator", [
     (crawl_jobs.anchor_text_terms, "page_links"),
     (crawl_jobs.link_traps, "link_edges"),

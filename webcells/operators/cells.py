@@ -13,7 +13,8 @@ and partial aggregation absorbs hot rows before any shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ VERSION_COLUMNS = ["ts", "value"]
 DAY_MS = 86_400_000
 # First millisecond of the year 10000.
 TIME_END_MS = 253_402_300_800_000
+# Cells of a large table that one task sorts, about.
+CELLS_A_TASK = 250_000
 
 
 def row_columns(cells: DataFrame) -> list[str]:
@@ -47,14 +50,39 @@ def distinct_versions(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*keys).agg(F.max("value").alias("value")).select(*_cell_order(cells))
 
 
-def dealt_by_cell(cells: DataFrame) -> DataFrame:
-    """The same cells with all versions of a cell in one task.
+def _dealt(cells: DataFrame, n_cells: int, *keys: str) -> DataFrame:
+    """``cells`` dealt out by ``keys``, to more tasks than usual if those would get too many."""
+    if n_cells <= CELLS_A_TASK * shuffle_partitions(cells):
+        return cells.repartition(*keys)
+    return cells.repartition(-(-n_cells // CELLS_A_TASK), *keys)
 
-    Deal out a large table before :func:`newest_cells` if its cells have few
-    versions: each task then sorts only its own share, whatever the size of
-    the files, and nothing is shuffled again.
+
+def dealt_by_row(cells: DataFrame) -> list[DataFrame]:
+    """The same cells in one or two parts, dealt out to tasks of bounded size.
+
+    The first part has whole rows, each in one task. Rows with more cells than
+    a task should sort make up the second part, which is dealt out by cell.
+    Tasks get more in number as a table grows, not larger.
+    """
+    sizes = cells.groupBy("row_key").agg(F.count("*").alias("n"))
+    # At most one row in so many cells is large, so their keys are few.
+    large = F.col("n") > CELLS_A_TASK
+    total, n_large, keys = sizes.agg(
+        F.sum("n"), F.sum(F.when(large, F.col("n"))), F.collect_list(F.when(large, F.col("row_key")))).first()
+    if not keys:
+        return [_dealt(cells, total or 0, "row_key")]
+    is_large = F.coalesce(F.col("row_key").isin(keys), F.lit(False))
+    return [_dealt(cells.where(~is_large), total - n_large, "row_key"),
+            _dealt(cells.where(is_large), n_large, *cell_columns(cells))]
+
+
+def from_newest(parts: list[DataFrame], build: Callable[[DataFrame], DataFrame] = lambda newest: newest) -> DataFrame:
+    """What ``build`` makes of the newest version of every cell of a table in ``parts`` (:func:`dealt_by_row`).
+
+    ``build`` must treat each row on its own. It sees rows that are already
+    together, so grouping by row shuffles nothing again, except for large rows.
     """
-    return cells.repartition(*cell_columns(cells))
+    return reduce(DataFrame.unionByName, [build(newest_cells(part)) for part in parts])
 
 
 def newest_cells(cells: DataFrame) -> DataFrame:

@@ -24,10 +24,15 @@ RELATED_PAGES = 10
 EXTRACTED_COLUMNS = [("f", "bas"), ("f", "st"), ("p", "t")]
 
 
+def dealt_crawl(spark: SparkSession, tables_dir: str, *families: str) -> list[DataFrame]:
+    """Stored crawl cells of certain ``families`` or of all, dealt out by row."""
+    cells = webtable(spark, tables_dir)
+    return C.dealt_by_row(cells.where(F.col("family").isin(*families)) if families else cells)
+
+
 def newest_crawl(spark: SparkSession, tables_dir: str, *families: str) -> DataFrame:
     """Newest version of every crawl cell, of certain ``families`` or of all."""
-    cells = webtable(spark, tables_dir)
-    return C.newest_cells(C.dealt_by_cell(cells.where(F.col("family").isin(*families)) if families else cells))
+    return C.from_newest(dealt_crawl(spark, tables_dir, *families))
 
 
 def crawl_state(spark: SparkSession, tables_dir: str, *families: str) -> tuple[DataFrame, DataFrame]:
@@ -35,8 +40,8 @@ def crawl_state(spark: SparkSession, tables_dir: str, *families: str) -> tuple[D
 
     With ``families`` only those are read, and what rests on others is null or 0.
     """
-    newest = newest_crawl(spark, tables_dir, *families)
-    return newest, W.typed_pages(W.page_summary(newest))
+    cells = dealt_crawl(spark, tables_dir, *families)
+    return C.from_newest(cells), W.typed_pages(C.from_newest(cells, W.page_summary))
 
 
 def fetched_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,13 +72,12 @@ def filter_rows_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_fetched_pages(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """Fetched pages with URL, status, title, link maps and link counts, written as a table."""
     run = run or JobRun(spark, "extract_fetched_pages")
-    newest = newest_crawl(spark, tables_dir)
-    return run.stage("fetched", lambda: W.extract_fetched(newest))
+    return run.stage("fetched", lambda: C.from_newest(dealt_crawl(spark, tables_dir), W.extract_fetched))
 
 
 def crawl_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every crawl row as typed scalars plus one map per link family."""
-    return W.crawl_rows(newest_crawl(spark, tables_dir))
+    return C.from_newest(dealt_crawl(spark, tables_dir), W.crawl_rows)
 
 
 def link_edges(spark: SparkSession, tables_dir: str) -> DataFrame:

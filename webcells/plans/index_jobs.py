@@ -74,7 +74,7 @@ class RankRun:
         crawl = webtable(spark, tables_dir).where(F.col("family").isin(*INDEXED_FAMILIES))
         if before is not None:
             crawl = crawl.where(F.col("ts") < before)
-        self.newest = run.stage("newest", lambda: C.newest_cells(C.dealt_by_cell(crawl)))
+        self.newest = run.stage("newest", lambda: C.from_newest(C.dealt_by_row(crawl)))
         self.pages = run.stage("pages", lambda: W.typed_pages(W.page_summary(self.newest)))
         self.links = run.stage("links", lambda: outlinks_of_fetched(self.newest, self.pages))
         self._graph = None
