@@ -147,6 +147,14 @@ def test_batch_index_has_no_python_udf(spark, sf001):
         assert "EvalPython" not in _plan(df)
 
 
+def test_dealt_graph_shuffles_links_once(spark):
+    edges = spark.createDataFrame([("a", "b"), ("a", "b"), ("a", "c"), ("b", "a")], "src string, dst string")
+    rows = lambda graph: sorted(map(repr, graph.select("src", "dst", "n").collect()))
+    graph = G.dealt_graph(edges, 4)
+    assert rows(graph) == rows(G.rank_graph(edges, G.adjacency(edges)))
+    assert _plan(graph).count("Exchange") == 1
+
+
 def test_rank_step_never_shuffles_the_graph(spark, sf0001):
     import re
 

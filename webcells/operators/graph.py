@@ -89,6 +89,16 @@ def rank_graph(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     return with_n.unionByName(selves)
 
 
+def dealt_graph(edges: DataFrame, parts: int) -> DataFrame:
+    """The graph of :func:`rank_graph`, hash-partitioned by sender into ``parts``, from one shuffle of ``edges``."""
+    by_sender = Window.partitionBy("src")
+    listed = edges.select("src", "dst").repartition(parts, "src").select(
+        "src", "dst", F.count(F.lit(1)).over(by_sender).alias("n"), F.row_number().over(by_sender.orderBy("src")).alias("place"))
+    # The first edge of a sender brings its self row along.
+    targets = F.when(F.col("place") == 1, F.array("dst", F.lit(None).cast("string"))).otherwise(F.array("dst"))
+    return listed.select("src", F.explode(targets).alias("dst"), "n")
+
+
 # One step's messages per row of ``ranks FULL JOIN graph ON src``, as SQL so
 # that the plan is built from two parsed expressions. Cases: a node with a
 # rank and a list sends rank / n per edge; a node with only a rank, or only a

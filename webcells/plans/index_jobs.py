@@ -88,15 +88,14 @@ class RankRun:
     def graph(self) -> DataFrame:
         """The static rank graph (edges with list lengths, plus self rows).
 
-        Committed once for restarts, then hash-partitioned by sender into the
-        session's shuffle partitions and kept in memory and on disk. Every
-        step joins it with the ranks on that key, so a step shuffles only
-        rank-sized data and never the edges. A lost block is rebuilt from the
-        committed stage.
+        Hash-partitioned by sender into the session's shuffle partitions and
+        kept in memory and on disk. Every step joins it with the ranks on that
+        key, so a step shuffles only rank-sized data and never the edges. A
+        lost block, or a later run, rebuilds it from the committed links.
         """
         if self._graph is None:
             parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self._graph = self.stored_graph().repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+            self._graph = G.dealt_graph(edges_from(self.links), parts).persist(StorageLevel.MEMORY_AND_DISK)
         return self._graph
 
     def stored_graph(self) -> DataFrame:
