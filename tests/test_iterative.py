@@ -42,3 +42,26 @@ def test_index_entries_match_postings(spark, sf001):
     posts = index_jobs.build_search_index(spark, sf001)
     assert not diff(flat.collect(), posts.collect())
     assert index.where(F.size("pages") != F.col("n_pages")).count() == 0
+
+
+def test_numbered_steps_equal_steps_over_urls(spark):
+    pages = [  # row_key, url, targets; made up for the test
+        ("a", "a", ["b", "leaf1", "leaf2", "x"]), ("b", "b", ["a", "x", "lone"]), ("n", None, ["fed", "x2", "x3"]), ("fed", "fed", ["end"]),
+        ("t1", "t", ["only1"]), ("t2", "t", ["only2", "b"]), ("u1", "u", ["c"]), ("u2", "u", ["c"]), ("c", "c", []), ("d", "d", [])]
+    rows = [(key, url, len(targets), dst) for key, url, targets in pages for dst in targets]
+    links = spark.createDataFrame(rows, "row_key string, url string, out_degree long, dst string").cache()
+    senders = spark.createDataFrame([(url, len(t)) for _, url, t in pages], "url string, out_degree long").cache()
+    lists = G.numbered_lists(senders).localCheckpoint()
+    numbered = G.numbered_senders(links, lists).localCheckpoint()
+    nodes = G.rank_nodes(numbered, senders, lists).localCheckpoint()
+    number = {r.url: r.node for r in nodes.collect()}
+    assert number["leaf1"] == number["leaf2"] != number["lone"] and number["only1"] != number["only2"]
+    edges = index_jobs.edges_from(links)
+    graphs = G.rank_graph(edges, G.adjacency(edges)), G.numbered_graph(numbered, nodes, lists, 4)
+    by_url = G.seed_ranks(links, senders)
+    by_number = nodes.where("rank IS NOT NULL").select(F.col("node").alias("url"), "rank").distinct()
+    for damped in (True, True, False):
+        by_url = G.rank_step(by_url, graphs[0], damped).localCheckpoint()
+        by_number = G.rank_step(by_number, graphs[1], damped).localCheckpoint()
+        ranks = {r.url: r["rank"] for r in by_number.collect()}
+        assert not diff([(url, ranks[node]) for url, node in number.items() if node in ranks], by_url.collect())

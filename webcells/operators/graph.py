@@ -99,6 +99,56 @@ def dealt_graph(edges: DataFrame, parts: int) -> DataFrame:
     return listed.select("src", F.explode(targets).alias("dst"), "n")
 
 
+def numbered_lists(senders: DataFrame) -> DataFrame:
+    """``url, n, node`` of every URL with an adjacency list: its length and a number for the URL.
+
+    ``senders`` holds ``url, out_degree`` per fetched page. The numbers are
+    multiples of four and differ on every run, so they have to be stored.
+    """
+    listed = senders.where(F.col("url").isNotNull() & (F.col("out_degree") > 0))
+    return listed.groupBy("url").agg(F.sum("out_degree").alias("n")).withColumn("node", F.monotonically_increasing_id() * 4)
+
+
+def numbered_senders(links: DataFrame, lists: DataFrame) -> DataFrame:
+    """``src, n, out_degree, dst`` per stored outlink, ``src`` being the number of its page's URL, if it has one."""
+    numbers = lists.select("url", F.col("node").alias("src"), "n")
+    return links.select("url", "out_degree", "dst").join(numbers, "url", "left").select("src", "n", "out_degree", "dst")
+
+
+def rank_nodes(links: DataFrame, senders: DataFrame, lists: DataFrame) -> DataFrame:
+    """``url, node, n, rank``: a number for every URL that the steps rank, and its seed rank, if any.
+
+    ``links`` comes from :func:`numbered_senders`. URLs without a list that
+    have a single link, from the same page, always rank alike. They share the
+    number after that of their page, with its list length ``n``, and are
+    ranked once.
+    """
+    sent = links.select(F.col("dst").alias("url"), "src", "n", "out_degree", (F.lit(INITIAL_RANK) / F.col("out_degree")).alias("share"))
+    zeros = senders.where((F.col("out_degree") == 0) & F.col("url").isNotNull()).select("url", F.lit(0.0).alias("share"))
+    facts = (sent.unionByName(zeros, allowMissingColumns=True)
+             .unionByName(lists.select("url", F.col("node").alias("own")), allowMissingColumns=True)
+             .groupBy("url").agg(F.max("own").alias("own"), F.count("out_degree").alias("links"), F.max("src").alias("src"),
+                                 F.max("n").alias("n"), F.max("out_degree").alias("out_degree"), F.sum("share").alias("share")))
+    # Rows that share a URL may differ in their seed shares, so what they link to is not taken together.
+    alike = F.col("own").isNull() & (F.col("links") == 1) & (F.col("out_degree") == F.col("n"))
+    node = F.when(F.col("own").isNotNull(), F.col("own")).when(alike, F.col("src") + 1).otherwise(F.monotonically_increasing_id() * 4 + 2)
+    return facts.select("url", node.alias("node"), F.when(alike, F.col("n")).alias("n"),
+                        (F.col("share") * F.lit(DAMPING) + F.lit(BASE)).alias("rank"))
+
+
+def numbered_graph(links: DataFrame, nodes: DataFrame, lists: DataFrame, parts: int) -> DataFrame:
+    """The graph of :func:`rank_graph` with numbers for URLs, hash-partitioned and sorted by sender.
+
+    ``links``, ``nodes`` and ``lists`` come from the functions above.
+    """
+    shared = F.col("n").isNotNull()
+    single = nodes.where(~shared).select(F.col("url").alias("dst"), "node")
+    edges = links.where(F.col("src").isNotNull()).join(single, "dst").select("src", F.col("node").alias("dst"), "n")
+    once = nodes.where(shared).select((F.col("node") - 1).alias("src"), F.col("node").alias("dst"), "n").distinct()
+    selves = lists.select(F.col("node").alias("src"), F.lit(None).cast("long").alias("dst"), "n")
+    return edges.unionByName(once).unionByName(selves).repartition(parts, "src").sortWithinPartitions("src")
+
+
 # One step's messages per row of ``ranks FULL JOIN graph ON src``, as SQL so
 # that the plan is built from two parsed expressions. Cases: a node with a
 # rank and a list sends rank / n per edge; a node with only a rank, or only a
@@ -141,12 +191,13 @@ def rank_step_with_change(ranks: DataFrame, graph: DataFrame, damped: bool = Tru
     """
     received = f"sum(share) * {float(damping)!r}D + {float(base)!r}D" if damped else "sum(share)"
     agg = step_messages(ranks, graph).groupBy("url").agg(
-        F.expr(received).alias("_new"), F.expr("count(share)").alias("_n"), F.expr("max(old)").alias("_old")
+        F.expr(received).alias("_new"), F.expr("max(old)").alias("_old")
     )
+    # The sum is null where no share came in.
     return agg.selectExpr(
         "url",
-        "IF(_n > 0, _new, _old) AS rank",
-        "abs(IF(_n > 0, _new, _old) - coalesce(_old, 0.0D)) AS change",
+        "coalesce(_new, _old) AS rank",
+        "abs(coalesce(_new, _old) - coalesce(_old, 0.0D)) AS change",
     )
 
 
@@ -154,7 +205,8 @@ def rank_step(ranks: DataFrame, graph: DataFrame, damped: bool = True,
               damping: float = DAMPING, base: float = BASE) -> DataFrame:
     """One synchronous rank iteration; receivers are rewritten, others kept.
 
-    ``ranks`` is ``url, rank``; ``graph`` comes from :func:`rank_graph`.
+    ``ranks`` is ``url, rank``; ``graph`` comes from :func:`rank_graph`. Both
+    may have numbers for URLs, as in :func:`numbered_graph`.
     """
     return rank_step_with_change(ranks, graph, damped, damping, base).select("url", "rank")
 

@@ -44,7 +44,7 @@ def rank_bases(links: DataFrame, senders: DataFrame) -> DataFrame:
 
 def pending_ranks(ranks: DataFrame, old_bases: DataFrame, new_bases: DataFrame,
                   old_links: DataFrame, new_links: DataFrame) -> DataFrame:
-    """``url, pending, moved`` where the stored ``ranks`` no longer fit the crawl.
+    """``url, pending`` where the stored ``ranks`` no longer fit the crawl.
 
     ``old_links`` and ``new_links`` are the rank graphs (``src, dst, n``) of
     at least those URLs whose outlinks changed.
@@ -56,8 +56,27 @@ def pending_ranks(ranks: DataFrame, old_bases: DataFrame, new_bases: DataFrame,
     return (new_bases.select("url", F.col("base").alias("pending"))
             .unionByName(old_bases.select("url", (-F.col("base")).alias("pending")))
             .unionByName(sent(new_links, 1.0)).unionByName(sent(old_links, -1.0))
-            .groupBy("url").agg(F.sum("pending").alias("pending")).where(F.col("pending") != 0)
-            .withColumn("moved", F.lit(0.0)))
+            .groupBy("url").agg(F.sum("pending").alias("pending")).where(F.col("pending") != 0))
+
+
+def first_moves(first: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``url, pending, moved`` to begin the passes with, ``url`` being the number of a URL.
+
+    ``first`` is what is pending at first and ``nodes`` has the numbers of the
+    new crawl (:func:`webcells.operators.graph.rank_nodes`). URLs that share a
+    number link nowhere, so what is theirs alone is added at the end.
+    """
+    own = nodes.where(F.col("n").isNull()).select("url", "node")
+    return first.join(own, "url").select(F.col("node").alias("url"), "pending", F.lit(0.0).alias("moved"))
+
+
+def moves_by_url(first: DataFrame, moves: DataFrame, nodes: DataFrame, precision: float = PRECISION) -> DataFrame:
+    """``url, moved`` of all URLs whose rank moves by more than ``precision``, after the last pass."""
+    reached = nodes.select("url", "node").join(
+        moves.select(F.col("url").alias("node"), (F.col("pending") + F.col("moved")).alias("moved")), "node").select("url", "moved")
+    alone = first.join(nodes.where(F.col("n").isNotNull()), "url", "left_semi").select("url", F.col("pending").alias("moved"))
+    return (reached.unionByName(alone).groupBy("url").agg(F.sum("moved").alias("moved"))
+            .where(F.abs("moved") > precision))
 
 
 def is_due(precision: float = PRECISION):
@@ -84,10 +103,9 @@ def pass_on(moves: DataFrame, graph: DataFrame, precision: float = PRECISION) ->
 def refreshed_ranks(ranks: DataFrame, moves: DataFrame, urls: DataFrame) -> DataFrame:
     """``url, old_rank, rank`` for every URL with an old or a new rank.
 
-    ``urls`` are those of the new crawl. URLs that nothing moved keep their rank exactly.
+    ``moves`` has ``url, moved`` and ``urls`` are those of the new crawl. URLs that nothing moved keep their rank exactly.
     """
-    moved = moves.where(F.col("moved") != 0).select("url", "moved")
     both = (urls.select("url", F.lit(True).alias("ranked"))
-            .join(ranks.withColumnRenamed("rank", "old_rank"), "url", "full").join(moved, "url", "left"))
+            .join(ranks.withColumnRenamed("rank", "old_rank"), "url", "full").join(moves, "url", "left"))
     rank = F.coalesce("old_rank", F.lit(0.0)) + F.coalesce("moved", F.lit(0.0))
     return both.select("url", "old_rank", F.when(F.col("ranked"), rank).alias("rank"))

@@ -33,6 +33,8 @@ from webcells.sources.tables import search_log, webtable
 
 DEFAULT_STEPS = 3
 INDEXED_FAMILIES = ("f", "p", "il", "ol")
+# All that ranks rest on.
+RANKED_FAMILIES = ("f", "ol")
 TOLERANCE = 1e-6
 MAX_STEPS = 200
 SEARCH_K = 10
@@ -64,29 +66,56 @@ def edges_from(links: DataFrame) -> DataFrame:
 class RankRun:
     """Staged state of one rank computation: links, seed, graph and step ranks."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, run: JobRun, before: int | None = None):
-        """With ``before``, the crawl is taken as it stood at that time, in epoch milliseconds."""
+    def __init__(self, spark: SparkSession, tables_dir: str, run: JobRun, before: int | None = None,
+                 ranks_only: bool = False):
+        """With ``before``, the crawl is taken as it stood at that time, in epoch milliseconds.
+
+        With ``ranks_only``, titles, inlinks and anchors are not read.
+        """
         self.spark = spark
         self.run = run
         # The newest-version aggregation is the widest shuffle of the indexer;
         # it is committed once and every later stage reads it. Score cells are
         # never read by the indexer, so the scan skips them.
-        crawl = webtable(spark, tables_dir).where(F.col("family").isin(*INDEXED_FAMILIES))
+        crawl = webtable(spark, tables_dir).where(F.col("family").isin(*(RANKED_FAMILIES if ranks_only else INDEXED_FAMILIES)))
+        if ranks_only:
+            crawl = crawl.withColumn("value", F.when(F.col("family") == "f", F.col("value")))
         if before is not None:
             crawl = crawl.where(F.col("ts") < before)
-        self.newest = run.stage("newest", lambda: C.from_newest(C.dealt_by_row(crawl)))
-        self.pages = run.stage("pages", lambda: W.typed_pages(W.page_summary(self.newest)))
+        kind = "-for-ranks" if ranks_only else ""
+        self.newest = run.stage(f"newest{kind}", lambda: C.from_newest(C.dealt_by_row(crawl)))
+        self.pages = run.stage(f"pages{kind}", lambda: W.typed_pages(W.page_summary(self.newest)))
         self.links = run.stage("links", lambda: outlinks_of_fetched(self.newest, self.pages))
         self._graph = None
 
-    def seed(self) -> DataFrame:
+    def seed_table(self) -> DataFrame:
+        """Seed ranks by URL."""
         return self.run.stage("ranks-0", lambda: seed_from(self.links, self.pages))
 
     def trimmed_seed(self) -> DataFrame:
         return self.run.stage("ranks-0-trimmed", lambda: seed_from(self.links, self.pages, trim_targets=True))
 
+    def lists(self) -> DataFrame:
+        return self.run.stage("lists", lambda: G.numbered_lists(senders(self.pages)))
+
+    def numbered_links(self) -> DataFrame:
+        return self.run.stage("numbered-links", lambda: G.numbered_senders(self.links, self.lists()))
+
+    def nodes(self) -> DataFrame:
+        """Numbers that stand for URLs in the rank steps, with seed ranks."""
+        return self.run.stage("nodes", lambda: G.rank_nodes(self.numbered_links(), senders(self.pages), self.lists()))
+
+    def seed(self) -> DataFrame:
+        """Seed ranks for the steps, which have numbers in column ``url``."""
+        seeded = self.nodes().where(F.col("rank").isNotNull())
+        return seeded.groupBy(F.col("node").alias("url")).agg(F.max("rank").alias("rank"))
+
+    def by_url(self, ranks: DataFrame) -> DataFrame:
+        """The ranks of a step with its URLs instead of numbers."""
+        return self.nodes().select("url", "node").join(ranks.withColumnRenamed("url", "node"), "node").drop("node")
+
     def graph(self) -> DataFrame:
-        """The static rank graph (edges with list lengths, plus self rows).
+        """The static rank graph (edges with list lengths, plus self rows), with numbers for URLs.
 
         Hash-partitioned by sender into the session's shuffle partitions and
         kept in memory and on disk. Every step joins it with the ranks on that
@@ -95,11 +124,12 @@ class RankRun:
         """
         if self._graph is None:
             parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self._graph = G.dealt_graph(edges_from(self.links), parts).persist(StorageLevel.MEMORY_AND_DISK)
+            self._graph = G.numbered_graph(self.numbered_links(), self.nodes(), self.lists(), parts).persist(
+                StorageLevel.MEMORY_AND_DISK)
         return self._graph
 
     def stored_graph(self) -> DataFrame:
-        """The committed rank graph, for jobs that read it only once."""
+        """The committed rank graph by URL, for jobs that read it only once."""
         edges = edges_from(self.links)
         return self.run.stage("graph", lambda: G.rank_graph(edges, G.adjacency(edges)))
 
@@ -134,28 +164,26 @@ class RankRun:
         return k, stored.select("url", "rank"), stored.agg(F.max("change")).first()[0]
 
     def step(self, k: int, damped: bool = True) -> DataFrame:
-        """Ranks after ``k`` steps; each step reads the committed previous one.
+        """Ranks by URL after ``k`` steps; each step reads the committed previous one.
 
         Starts from the last step a previous run committed, so a stopped job
         resumes where it left off.
         """
+        if k == 0:
+            return self.seed_table()
         label = "ranks" if damped else "undamped"
-
-        def name(i: int) -> str:
-            return f"{label}-{i}" if i else "ranks-0"
-
         start = k
-        while start > 0 and not self.run.done(name(start)):
+        while start > 0 and not self.run.done(f"{label}-{start}"):
             start -= 1
-        ranks = self.seed() if start == 0 else self.run.read(name(start))
+        ranks = self.seed() if start == 0 else self.run.read(f"{label}-{start}")
         for i in range(start + 1, k + 1):
             previous = ranks
-            ranks = self.run.stage(name(i), lambda: G.rank_step(previous, self.graph(), damped=damped))
-        return ranks
+            ranks = self.run.stage(f"{label}-{i}", lambda: G.rank_step(previous, self.graph(), damped=damped))
+        return self.run.stage(f"{label}-{k}-by-url", lambda: self.by_url(ranks))
 
 
-def _rank_run(spark: SparkSession, tables_dir: str, job: str, run: JobRun | None) -> RankRun:
-    return RankRun(spark, tables_dir, run or JobRun(spark, job))
+def _rank_run(spark: SparkSession, tables_dir: str, job: str, run: JobRun | None, ranks_only: bool = False) -> RankRun:
+    return RankRun(spark, tables_dir, run or JobRun(spark, job), ranks_only=ranks_only)
 
 
 def _stepped(rr: RankRun, steps: int, damped: bool) -> DataFrame:
@@ -167,40 +195,40 @@ def _stepped(rr: RankRun, steps: int, damped: bool) -> DataFrame:
 
 def seed_page_ranks(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """First damped rank pass from rank 10, written as the rank table."""
-    return _rank_run(spark, tables_dir, "seed_page_ranks", run).seed()
+    return _rank_run(spark, tables_dir, "seed_page_ranks", run, ranks_only=True).seed_table()
 
 
 def seed_page_ranks_trimmed(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """The seed pass with outlink targets trimmed of surrounding white space."""
-    return _rank_run(spark, tables_dir, "seed_page_ranks_trimmed", run).trimmed_seed()
+    return _rank_run(spark, tables_dir, "seed_page_ranks_trimmed", run, ranks_only=True).trimmed_seed()
 
 
 def write_outlink_lists(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """Adjacency list per URL of fetched pages, written beside the ranks."""
-    rr = _rank_run(spark, tables_dir, "write_outlink_lists", run)
+    rr = _rank_run(spark, tables_dir, "write_outlink_lists", run, ranks_only=True)
     return rr.run.stage("outlinks", lambda: G.outlink_lists(edges_from(rr.links)))
 
 
 def rank_step_damped(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """Seed ranks followed by one damped step."""
-    return _stepped(_rank_run(spark, tables_dir, "rank_step_damped", run), 1, True)
+    return _stepped(_rank_run(spark, tables_dir, "rank_step_damped", run, ranks_only=True), 1, True)
 
 
 def rank_step_undamped(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """Seed ranks followed by one undamped step."""
-    return _stepped(_rank_run(spark, tables_dir, "rank_step_undamped", run), 1, False)
+    return _stepped(_rank_run(spark, tables_dir, "rank_step_undamped", run, ranks_only=True), 1, False)
 
 
 def pagerank_iterated(spark: SparkSession, tables_dir: str, steps: int = DEFAULT_STEPS,
                       run: JobRun | None = None) -> DataFrame:
     """Seed ranks, then ``steps`` damped steps, persisted after every step."""
-    return _stepped(_rank_run(spark, tables_dir, "pagerank_iterated", run), steps, True)
+    return _stepped(_rank_run(spark, tables_dir, "pagerank_iterated", run, ranks_only=True), steps, True)
 
 
 def pagerank_undamped_iterated(spark: SparkSession, tables_dir: str, steps: int = DEFAULT_STEPS,
                                run: JobRun | None = None) -> DataFrame:
     """Seed ranks, then ``steps`` undamped steps, persisted after every step."""
-    return _stepped(_rank_run(spark, tables_dir, "pagerank_undamped_iterated", run), steps, False)
+    return _stepped(_rank_run(spark, tables_dir, "pagerank_undamped_iterated", run, ranks_only=True), steps, False)
 
 
 def pagerank_converged(spark: SparkSession, tables_dir: str, tol: float = TOLERANCE, max_steps: int = MAX_STEPS,
@@ -211,15 +239,15 @@ def pagerank_converged(spark: SparkSession, tables_dir: str, tol: float = TOLERA
     A stopped run goes on from the last step committed in its folder. With
     ``before``, the crawl is taken as it stood at that time.
     """
-    rr = RankRun(spark, tables_dir, run or JobRun(spark, "pagerank_converged"), before)
-    steps, before, delta = rr.last_observed(max_steps)
+    rr = RankRun(spark, tables_dir, run or JobRun(spark, "pagerank_converged"), before, ranks_only=True)
+    steps, ranks, delta = rr.last_observed(max_steps)
     try:
         while steps < max_steps and delta is not None and delta > tol:
             steps += 1
-            before, delta = rr.step_observed(steps, before)
+            ranks, delta = rr.step_observed(steps, ranks)
     finally:
         rr.close()
-    return before.select("url", "rank", F.lit(steps).cast("int").alias("steps"))
+    return rr.by_url(ranks).select("url", "rank", F.lit(steps).cast("int").alias("steps"))
 
 
 def rank_refresh(spark: SparkSession, tables_dir: str, since: int = COMPARED_WITH, precision: float = R.PRECISION,
@@ -232,15 +260,17 @@ def rank_refresh(spark: SparkSession, tables_dir: str, since: int = COMPARED_WIT
     run = run or JobRun(spark, "rank_refresh")
     then = JobRun(spark, "rank_refresh", f"{run.run_id}-until-{since}")
     ranks = run.stage("old-ranks", lambda: pagerank_converged(spark, tables_dir, run=then, before=since).select("url", "rank"))
-    old, new = RankRun(spark, tables_dir, then, before=since), RankRun(spark, tables_dir, run)
+    old = RankRun(spark, tables_dir, then, before=since, ranks_only=True)
+    new = RankRun(spark, tables_dir, run, ranks_only=True)
     bases = run.stage("bases", lambda: R.rank_bases(new.links, senders(new.pages)))
     recrawled = webtable(spark, tables_dir).where(F.col("family").isin("f", "ol") & (F.col("ts") >= since)).select("row_key").distinct()
     # Pages with one URL share a list of outlinks, so changes are looked up by URL.
     touched = (old.pages.unionByName(new.pages).where(F.col("url").isNotNull()).join(recrawled, "row_key", "left_semi")
                .select(F.col("url").alias("src")).distinct())
     changed = lambda graph: graph.join(touched, "src", "left_semi")
-    moves = run.stage("moves-0", lambda: R.pending_ranks(
+    first = run.stage("pending", lambda: R.pending_ranks(
         ranks, R.rank_bases(old.links, senders(old.pages)), bases, changed(old.stored_graph()), changed(new.stored_graph())))
+    moves = run.stage("moves-0", lambda: R.first_moves(first, new.nodes()))
     passes = 0
     try:
         while not moves.where(R.is_due(precision)).isEmpty():
@@ -248,7 +278,7 @@ def rank_refresh(spark: SparkSession, tables_dir: str, since: int = COMPARED_WIT
             moves = run.stage(f"moves-{passes}", lambda: R.pass_on(before, new.graph(), precision))
     finally:
         new.close()
-    return run.stage("ranks", lambda: R.refreshed_ranks(ranks, moves, bases))
+    return run.stage("ranks", lambda: R.refreshed_ranks(ranks, R.moves_by_url(first, moves, new.nodes(), precision), bases))
 
 
 def host_rank_rollup(spark: SparkSession, tables_dir: str, steps: int = DEFAULT_STEPS,
@@ -273,7 +303,7 @@ def keyword_rank_postings(spark: SparkSession, tables_dir: str, run: JobRun | No
     """Keywords joined with seed ranks, written in the result-table cell layout."""
     rr = _rank_run(spark, tables_dir, "keyword_rank_postings", run)
     keywords = rr.run.stage("keywords", lambda: keywords_from(rr.pages))
-    posts = rr.run.stage("postings", lambda: X.postings(keywords, rr.seed()))
+    posts = rr.run.stage("postings", lambda: X.postings(keywords, rr.seed_table()))
     rr.run.stage("result", lambda: X.postings_as_cells(posts).drop("rank"))
     return posts
 
@@ -323,7 +353,7 @@ def top_ranked_pages(spark: SparkSession, tables_dir: str, k: int = TOP_K,
 def union_tagged(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """Keyword rows tagged ``k`` stacked on seed-rank rows tagged ``p``."""
     rr = _rank_run(spark, tables_dir, "union_tagged", run)
-    return X.union_tagged(keywords_from(rr.pages), rr.seed())
+    return X.union_tagged(keywords_from(rr.pages), rr.seed_table())
 
 
 def postings_as_cells(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
@@ -339,9 +369,9 @@ def rank_table_as_cells(spark: SparkSession, tables_dir: str, run: JobRun | None
     The ``info:outlinks`` cell holds the list as a JSON array, so entries that
     contain commas stay whole.
     """
-    rr = _rank_run(spark, tables_dir, "rank_table_as_cells", run)
+    rr = _rank_run(spark, tables_dir, "rank_table_as_cells", run, ranks_only=True)
     lists = rr.run.stage("outlinks", lambda: G.outlink_lists(edges_from(rr.links)))
-    table = rr.run.stage("rank_table", lambda: X.rank_table(rr.seed(), lists))
+    table = rr.run.stage("rank_table", lambda: X.rank_table(rr.seed_table(), lists))
     rr.run.stage("cells", lambda: table.select(
         F.col("url").alias("row_key"),
         F.explode(F.array(
@@ -398,7 +428,7 @@ def search_titles_then(spark: SparkSession, tables_dir: str, k: int = SEARCH_K,
 
 def crawl_frontier(spark: SparkSession, tables_dir: str, run: JobRun | None = None) -> DataFrame:
     """URLs the next crawl should fetch, with the pages that link to them and their rank as priority."""
-    rr = _rank_run(spark, tables_dir, "crawl_frontier", run)
+    rr = _rank_run(spark, tables_dir, "crawl_frontier", run, ranks_only=True)
     return W.crawl_frontier(rr.links, rr.pages, rr.trimmed_seed())
 
 
