@@ -64,3 +64,9 @@ def test_first_crawl_after_the_stored_ranks(spark, crawl):
 def test_stored_crawls(spark, data_root, folder):
     rows = refreshed(spark, f"{data_root}/{folder}", X.COMPARED_WITH)
     assert any(row.rank != row.old_rank for row in rows.values())
+
+
+def test_passes_work_with_numbers_for_urls(spark, crawl):
+    run = X.JobRun(spark, "refresh-numbers-test")
+    X.rank_refresh(spark, crawl(*BEFORE, page("a", "a", 2000, "new")), SINCE, run=run)
+    assert run.done("moves-1") and dict(run.read("moves-1").dtypes)["url"] == "bigint"

@@ -109,16 +109,16 @@ def numbered_lists(senders: DataFrame) -> DataFrame:
     return listed.groupBy("url").agg(F.sum("out_degree").alias("n")).withColumn("node", F.monotonically_increasing_id() * 4)
 
 
-def numbered_senders(links: DataFrame, lists: DataFrame) -> DataFrame:
-    """``src, n, out_degree, dst`` per stored outlink, ``src`` being the number of its page's URL, if it has one."""
-    numbers = lists.select("url", F.col("node").alias("src"), "n")
-    return links.select("url", "out_degree", "dst").join(numbers, "url", "left").select("src", "n", "out_degree", "dst")
+def numbered_senders(pages: DataFrame, lists: DataFrame) -> DataFrame:
+    """``pages`` with ``src``, the number of their URL, and ``n``, the length of its list, where it has one."""
+    return pages.join(lists.select("url", F.col("node").alias("src"), "n"), "url", "left")
 
 
 def rank_nodes(links: DataFrame, senders: DataFrame, lists: DataFrame) -> DataFrame:
     """``url, node, n, rank``: a number for every URL that the steps rank, and its seed rank, if any.
 
-    ``links`` comes from :func:`numbered_senders`. URLs without a list that
+    ``links`` holds ``src, n, out_degree, dst`` per stored outlink, with the
+    columns that :func:`numbered_senders` adds to its page. URLs without a list that
     have a single link, from the same page, always rank alike. They share the
     number after that of their page, with its list length ``n``, and are
     ranked once.
@@ -139,11 +139,11 @@ def rank_nodes(links: DataFrame, senders: DataFrame, lists: DataFrame) -> DataFr
 def numbered_graph(links: DataFrame, nodes: DataFrame, lists: DataFrame, parts: int) -> DataFrame:
     """The graph of :func:`rank_graph` with numbers for URLs, hash-partitioned and sorted by sender.
 
-    ``links``, ``nodes`` and ``lists`` come from the functions above.
+    ``links`` are those of :func:`rank_nodes`, from which ``nodes`` come.
     """
     shared = F.col("n").isNotNull()
     single = nodes.where(~shared).select(F.col("url").alias("dst"), "node")
-    edges = links.where(F.col("src").isNotNull()).join(single, "dst").select("src", F.col("node").alias("dst"), "n")
+    edges = links.where(F.col("src").isNotNull()).select("src", "dst", "n").join(single, "dst").select("src", F.col("node").alias("dst"), "n")
     once = nodes.where(shared).select((F.col("node") - 1).alias("src"), F.col("node").alias("dst"), "n").distinct()
     selves = lists.select(F.col("node").alias("src"), F.lit(None).cast("long").alias("dst"), "n")
     return edges.unionByName(once).unionByName(selves).repartition(parts, "src").sortWithinPartitions("src")

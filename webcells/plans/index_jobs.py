@@ -43,11 +43,11 @@ TOP_K = 100
 COMPARED_WITH = 1782864000000
 
 
-def outlinks_of_fetched(newest: DataFrame, pages: DataFrame) -> DataFrame:
-    """``row_key, url, out_degree, dst`` for every stored outlink of a fetched page."""
-    senders = W.fetched(pages).select("row_key", "url", "out_degree")
+def outlinks_of_fetched(newest: DataFrame, pages: DataFrame, *kept: str) -> DataFrame:
+    """``row_key, url, out_degree, dst`` and columns ``kept`` of the page for every stored outlink of a fetched page."""
+    senders = W.fetched(pages).select("row_key", "url", "out_degree", *kept)
     targets = newest.where(F.col("family") == "ol").select("row_key", F.col("qualifier").alias("dst"))
-    return targets.join(senders, "row_key").select("row_key", "url", "out_degree", "dst")
+    return targets.join(senders, "row_key").select("row_key", "url", "out_degree", "dst", *kept)
 
 
 def senders(pages: DataFrame) -> DataFrame:
@@ -85,7 +85,9 @@ class RankRun:
         kind = "-for-ranks" if ranks_only else ""
         self.newest = run.stage(f"newest{kind}", lambda: C.from_newest(C.dealt_by_row(crawl)))
         self.pages = run.stage(f"pages{kind}", lambda: W.typed_pages(W.page_summary(self.newest)))
-        self.links = run.stage("links", lambda: outlinks_of_fetched(self.newest, self.pages))
+        self.lists = run.stage("lists", lambda: G.numbered_lists(senders(self.pages)))
+        self.links = run.stage("links", lambda: outlinks_of_fetched(
+            self.newest, G.numbered_senders(self.pages, self.lists), "src", "n"))
         self._graph = None
 
     def seed_table(self) -> DataFrame:
@@ -95,15 +97,9 @@ class RankRun:
     def trimmed_seed(self) -> DataFrame:
         return self.run.stage("ranks-0-trimmed", lambda: seed_from(self.links, self.pages, trim_targets=True))
 
-    def lists(self) -> DataFrame:
-        return self.run.stage("lists", lambda: G.numbered_lists(senders(self.pages)))
-
-    def numbered_links(self) -> DataFrame:
-        return self.run.stage("numbered-links", lambda: G.numbered_senders(self.links, self.lists()))
-
     def nodes(self) -> DataFrame:
         """Numbers that stand for URLs in the rank steps, with seed ranks."""
-        return self.run.stage("nodes", lambda: G.rank_nodes(self.numbered_links(), senders(self.pages), self.lists()))
+        return self.run.stage("nodes", lambda: G.rank_nodes(self.links, senders(self.pages), self.lists))
 
     def seed(self) -> DataFrame:
         """Seed ranks for the steps, which have numbers in column ``url``."""
@@ -124,15 +120,10 @@ class RankRun:
         """
         if self._graph is None:
             parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self._graph = G.numbered_graph(self.numbered_links(), self.nodes(), self.lists(), parts).persist(
+            self._graph = G.numbered_graph(self.links, self.nodes(), self.lists, parts).persist(
                 StorageLevel.MEMORY_AND_DISK)
         return self._graph
 
-    def stored_graph(self) -> DataFrame:
-        """The committed rank graph by URL, for jobs that read it only once."""
-        edges = edges_from(self.links)
-        return self.run.stage("graph", lambda: G.rank_graph(edges, G.adjacency(edges)))
-
     def close(self) -> None:
         """Release the in-memory graph; committed stages stay."""
         if self._graph is not None:
@@ -267,9 +258,10 @@ def rank_refresh(spark: SparkSession, tables_dir: str, since: int = COMPARED_WIT
     # Pages with one URL share a list of outlinks, so changes are looked up by URL.
     touched = (old.pages.unionByName(new.pages).where(F.col("url").isNotNull()).join(recrawled, "row_key", "left_semi")
                .select(F.col("url").alias("src")).distinct())
-    changed = lambda graph: graph.join(touched, "src", "left_semi")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    changed = lambda links: G.dealt_graph(edges_from(links), parts).join(touched, "src", "left_semi")
     first = run.stage("pending", lambda: R.pending_ranks(
-        ranks, R.rank_bases(old.links, senders(old.pages)), bases, changed(old.stored_graph()), changed(new.stored_graph())))
+        ranks, R.rank_bases(old.links, senders(old.pages)), bases, changed(old.links), changed(new.links)))
     moves = run.stage("moves-0", lambda: R.first_moves(first, new.nodes()))
     passes = 0
     try:
