@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows
 from webcells.functions.text import text_terms
@@ -145,3 +146,17 @@ def test_call_keys_and_months(spark):
     assert found.where("caller IS NULL").count() == 5
     got = {(r.caller, str(r.month), *r[2:]) for r in U.usage_by_month(found.where("caller IS NOT NULL")).collect()}
     assert got == {("a_b", "2026-03-01", 2, 1, 70_000, 1), ("a_b", "2026-04-01", 1, 0, -5, 1)}
+
+
+def test_texts_are_looked_up_by_runs_of_their_words(spark):
+    runs = spark.createDataFrame([("a b a b",), ("a",)], "line string").select(X.word_runs(F.split("line", " "), [1, 2, 9]).alias("runs"))
+    assert [sorted(r.runs) for r in runs.collect()] == [["a", "a b", "b", "b a"], ["a"]]
+
+
+def test_phrases_in_several_texts_of_a_page_count_once(spark):
+    texts = spark.createDataFrame([("a", "Red blue green"), ("b", "red BLUE"), ("b", "red, blue x"), ("c", "blue red"), ("d", "red")],
+                                  "url string, text string")
+    ranks = spark.createDataFrame([("a", 2.0), ("b", 3.0), ("c", 1.0), ("d", 9.0)], "url string, rank double")
+    asked = spark.createDataFrame([(1, "red blue"), (2, "Red"), (3, None), (4, "a b c d e f g")], "query_id long, query_text string")
+    got = X.search_phrases(texts, ranks, asked, 2).collect()
+    assert not diff(got, [(1, 1, "b", 3.0), (1, 2, "a", 2.0), (2, 1, "d", 9.0), (2, 2, "b", 3.0)])
