@@ -71,12 +71,12 @@ def first_moves(first: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def moves_by_url(first: DataFrame, moves: DataFrame, nodes: DataFrame, precision: float = PRECISION) -> DataFrame:
-    """``url, moved`` of all URLs whose rank moves by more than ``precision``, after the last pass."""
+    """``url, moved`` of all URLs whose rank moves, after the last pass."""
     reached = nodes.select("url", "node").join(
-        moves.select(F.col("url").alias("node"), (F.col("pending") + F.col("moved")).alias("moved")), "node").select("url", "moved")
-    alone = first.join(nodes.where(F.col("n").isNotNull()), "url", "left_semi").select("url", F.col("pending").alias("moved"))
-    return (reached.unionByName(alone).groupBy("url").agg(F.sum("moved").alias("moved"))
-            .where(F.abs("moved") > precision))
+        moves.where(F.col("moved") != 0).select(F.col("url").alias("node"), "moved"), "node").select("url", "moved")
+    alone = (first.where(is_due(precision)).join(nodes.where(F.col("n").isNotNull()), "url", "left_semi")
+             .select("url", F.col("pending").alias("moved")))
+    return reached.unionByName(alone).groupBy("url").agg(F.sum("moved").alias("moved"))
 
 
 def is_due(precision: float = PRECISION):
